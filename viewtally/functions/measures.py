@@ -17,14 +17,14 @@ def finished(share: float = FINISHED_SHARE) -> Column:
     return F.expr(f"coalesce(duration > {float(share)}D * runtime, false)")
 
 
-def additive_measures() -> list[Column]:
-    """Aggregates of views, named as in ``ADDITIVE``. Seconds are null if no duration is known."""
-    return [
-        F.expr("count(*) AS started_views"),
-        F.expr("sum(duration) AS total_seconds"),
-        F.count_if(finished()).alias("completed_views"),
-        F.expr("count(runtime) AS views_with_runtime"),
-    ]
+def own_counts() -> dict[str, Column]:
+    """What a single view adds to each of the ``ADDITIVE`` counts."""
+    return {
+        "started_views": F.expr("1L"),
+        "total_seconds": F.expr("duration"),
+        "completed_views": finished().cast("bigint"),
+        "views_with_runtime": F.expr("bigint(runtime IS NOT NULL)"),
+    }
 
 
 def totals_of(*columns: str) -> list[Column]:

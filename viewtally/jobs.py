@@ -33,10 +33,13 @@ def plain_sql(job: Job) -> str | None:
     """
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared = (resources.files("viewtally.sources") / "inputs.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_inputs(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_inputs(query: str) -> str:
+    """Put the definitions of the cleaned inputs, such as ``views``, in front of a DuckDB query."""
+    definitions = (resources.files("viewtally.sources") / "inputs.sql").read_text("utf-8")
+    return f"{definitions}SELECT * FROM (\n{query}\n)"
 
 
 def _is_job(member: object, module: str) -> bool:

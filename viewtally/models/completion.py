@@ -87,7 +87,7 @@ def _rates(outcomes: DataFrame) -> DataFrame:
 
 
 def _with_signals(rows: DataFrame, rates: DataFrame, own: Column | None = None) -> DataFrame:
-    """Add the log-odds of finishing under each factor, leaving out one view with outcome ``own``."""
+    """Add each factor's log-odds of finishing, leaving out one view with the outcome ``own``."""
 
     def smoothed(count: str, outcome: bool) -> Column:
         others = F.expr(f"coalesce({count}, 0) + {_PRIOR_VIEWS}")

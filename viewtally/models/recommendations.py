@@ -124,7 +124,8 @@ def _hits(lists: dict[str, DataFrame], later_views: DataFrame) -> DataFrame:
     """Per method, how many titles it recommended and how many of them were then watched."""
     watched = later_views.selectExpr("user_id", "title", "true AS watched").distinct()
     offered = union_all(
-        rows.selectExpr(f"'{method}' AS method", "user_id", "title") for method, rows in lists.items()
+        rows.selectExpr(f"'{method}' AS method", "user_id", "title")
+        for method, rows in lists.items()
     )
     return (
         offered.join(watched, ["user_id", "title"], "left")

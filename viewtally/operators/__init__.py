@@ -3,6 +3,7 @@
 Most take ``by``, a list of grouping columns, so that "for every day and every title" is one plan
 however many days and titles there are. None of them knows where its input is kept.
 
-``views`` always means rows of the interactions table with the calendar columns that
-``Inputs.views`` and ``with_calendar`` add.
+``views`` means rows of the interactions table as ``Inputs.views`` and ``as_views`` return them:
+with calendar columns and additive counts. Figures are sums of those counts, so views that were
+already added up by ``kpis.condense`` give the same results as single ones.
 """

@@ -26,7 +26,8 @@ def peak_concurrency(views: DataFrame, span: Period) -> DataFrame:
     """Per channel and day, the largest audience at a whole minute and the sum over all minutes.
 
     A viewer's presence in an hour is a mask with one bit per minute. Combining the masks with
-    ``bit_or`` counts overlapping views once, before the shuffle and without sorting anything.
+    ``bit_or`` counts overlapping views once, before the shuffle and without sorting anything. The
+    audience is then the running sum of arrivals and departures, over at most a row per minute.
     """
     minutes = _stretches(views, span).selectExpr(
         "channel_id",
@@ -36,24 +37,33 @@ def peak_concurrency(views: DataFrame, span: Period) -> DataFrame:
     )
     up_to_last = "shiftleft(2L, int(least(last_minute - clock_hour * 60, 59)))"
     before_first = "shiftleft(1L, int(greatest(first_minute - clock_hour * 60, 0)))"
-    audiences = ", ".join(f"sum(shiftright(present, {minute}) & 1)" for minute in range(60))
-    hours = (
+    presence = (
         minutes.where("first_minute <= last_minute")
         .selectExpr("*", "explode(sequence(first_minute DIV 60, last_minute DIV 60)) AS clock_hour")
         .groupBy("channel_id", "clock_hour", "user_id")
         .agg(F.expr(f"bit_or({up_to_last} - {before_first}) AS present"))
-        .groupBy("channel_id", "clock_hour")
-        .agg(F.expr(f"array({audiences}) AS audiences"), F.expr("sum(bit_count(present)) AS total"))
-        .withColumn("peak", F.array_max("audiences"))
-        .withColumn("minute", F.expr("clock_hour * 60 + array_position(audiences, peak) - 1"))
     )
-    peak_minute = "min_by(minute, (-peak, minute))"
-    return hours.groupBy(
-        "channel_id", F.expr(f"DATE '{span.start}' + int(clock_hour DIV 24) AS day")
-    ).agg(
-        F.expr("max(peak) AS peak_viewers"),
-        F.expr(f"TIMESTAMP_NTZ '{span.start}' + {peak_minute} * INTERVAL 1 MINUTE AS peak_at"),
-        F.expr("sum(total) AS viewer_minutes"),
+    changes = (
+        presence.withColumn("n", F.expr("explode(sequence(0, 60))"))
+        .withColumn("change", F.expr("getbit(present, n) - getbit(shiftleft(present, 1), n)"))
+        .where("change != 0")
+        .groupBy(
+            "channel_id",
+            F.expr(f"DATE '{span.start}' + int(clock_hour DIV 24) AS day"),
+            F.expr("clock_hour % 24 * 60 + n AS minute"),
+        )
+        .agg(F.expr("sum(change) AS change"))
+    )
+    in_day = "PARTITION BY channel_id, day ORDER BY minute"
+    audiences = changes.where("change != 0").selectExpr(
+        "*",
+        f"sum(change) OVER ({in_day} ROWS UNBOUNDED PRECEDING) AS audience",
+    )
+    peak_minute = "min_by(minute, minute - audience * 1441)"
+    return audiences.groupBy("channel_id", "day").agg(
+        F.expr("max(audience) AS peak_viewers"),
+        F.expr(f"CAST(day AS TIMESTAMP_NTZ) + {peak_minute} * INTERVAL 1 MINUTE AS peak_at"),
+        F.expr("sum(-change * minute) AS viewer_minutes"),
     )
 
 

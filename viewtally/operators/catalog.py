@@ -21,7 +21,7 @@ def asset_genre_counts(assets: DataFrame) -> DataFrame:
 
 
 def guide_genre_counts(guide: DataFrame) -> DataFrame:
-    """As ``asset_genre_counts`` for the guide, whose entries count once under each of their genres."""
+    """As ``asset_genre_counts`` for the guide, where an entry counts once for each genre."""
     return _genre_counts(guide, F.expr("explode(array_distinct(category.value))"))
 
 

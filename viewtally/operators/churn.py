@@ -17,12 +17,14 @@ from viewtally.operators.grids import fill_grid, week_grid
 from viewtally.operators.tags import stack_tags
 from viewtally.periods import Period, Weeks
 
+_WEEKS_PER_MASK = 63
+
 
 def presence(
     views: DataFrame, current: Period, previous: Period, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and viewer of either period, whether they watched in each."""
-    in_current, in_previous = current.contains("first_event"), previous.contains("first_event")
+    in_current, in_previous = current.contains("day"), previous.contains("day")
     return (
         views.where("user_id IS NOT NULL")
         .where(in_current | in_previous)
@@ -50,28 +52,37 @@ def segment_churn(views: DataFrame, dimensions: Sequence[str], weeks: Weeks) ->
     """Weekly churn of every value of the ``dimensions``, from the second of ``weeks`` on.
 
     Of a segment's viewers in the week before, ``lapsed`` did not come back to the segment and
-    ``left_service`` did not watch anything at all.
+    ``left_service`` did not watch anything at all. A viewer's weeks in a segment are the bits of
+    one number, so they take a single row and are compared without being sorted.
     """
-    known = views.where("user_id IS NOT NULL")
-    members = stack_tags(known, dimensions, keep=["user_id", "week_end"]).distinct()
-    next_seen = "lead(week_end) OVER (PARTITION BY user_id, tag, tag_value ORDER BY week_end)"
-    expected = members.selectExpr(
-        "user_id",
-        "date_add(week_end, 7) AS week_end",
-        "tag AS dimension",
-        "tag_value AS segment",
-        f"{next_seen} <=> date_add(week_end, 7) AS stayed",
+    count = (weeks.last_end - weeks.first_end).days // 7 + 1
+    # Bit n + 1 of a block stands for its week n, and bit 0 for the last week of the block before.
+    blocks = f"explode(sequence(week DIV {_WEEKS_PER_MASK}, (week + 1) DIV {_WEEKS_PER_MASK}))"
+    marked = (
+        views.where("user_id IS NOT NULL")
+        .withColumn("week", F.expr(f"datediff(week_end, DATE '{weeks.first_end}') DIV 7"))
+        .withColumn("block", F.expr(blocks))
+        .withColumn("bit", F.expr(f"shiftleft(1L, int(week + 1 - block * {_WEEKS_PER_MASK}))"))
+    )
+    viewer = ["user_id", "block"]
+    in_service = marked.groupBy(*viewer).agg(F.expr("bit_or(bit) AS in_service"))
+    in_segment = (
+        stack_tags(marked, dimensions, keep=[*viewer, "bit"])
+        .groupBy(*viewer, F.expr("tag AS dimension"), F.expr("tag_value AS segment"))
+        .agg(F.expr("bit_or(bit) AS in_segment"))
     )
-    active = _viewer_weeks(views).withColumn("active", F.lit(True))
+    reported = f"DATE '{weeks.first_end}' + 7 * int(block * {_WEEKS_PER_MASK} + n) AS week_end"
     return (
-        expected.where(f"week_end <= DATE '{weeks.last_end}'")
-        .join(active, ["user_id", "week_end"], "left")
-        .groupBy("week_end", "dimension", "segment")
+        in_segment.join(in_service, viewer)
+        .withColumn("n", F.expr(f"explode(sequence(0, {min(count, _WEEKS_PER_MASK) - 1}))"))
+        .where("getbit(in_segment, n) = 1")
+        .groupBy(F.expr(reported), "dimension", "segment")
         .agg(
             F.expr("count(*) AS previous_viewers"),
-            F.expr("count_if(NOT stayed) AS lapsed"),
-            F.expr("count_if(active IS NULL) AS left_service"),
+            F.expr("count_if(getbit(in_segment, n + 1) = 0) AS lapsed"),
+            F.expr("count_if(getbit(in_service, n + 1) = 0) AS left_service"),
         )
+        .where(f"week_end <= DATE '{weeks.last_end}'")
         .withColumn("hibernation", ratio("lapsed", "previous_viewers"))
     )
 

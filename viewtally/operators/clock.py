@@ -46,8 +46,8 @@ def views_by_weekday(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _slot_counts(column: str, slots: int) -> Column:
-    counts = ", ".join(f"sum(if({column} = {slot}, 1, 0))" for slot in range(slots))
-    return F.expr(f"transform(array({counts}), views -> coalesce(views, 0))")
+    counts = (f"coalesce(sum(if({column} = {slot}, started_views, 0)), 0)" for slot in range(slots))
+    return F.expr(f"array({', '.join(counts)})")
 
 
 def _total(counts: str) -> Column:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.bands import FINISHED_VIEW_BANDS, VIEWING_TIME_BANDS, Bands
-from viewtally.functions.measures import additive_measures, ratio, totals_of
-from viewtally.operators.filters import only_finished
-from viewtally.operators.kpis import viewer_totals, with_view_ratios
+from viewtally.functions.measures import ADDITIVE, ratio, totals_of
+from viewtally.operators.kpis import condense, with_view_ratios
 from viewtally.operators.rankings import count_views, top_k
 from viewtally.operators.tags import stack_tags
 
@@ -24,17 +23,18 @@ def viewer_activity(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         views.where("user_id IS NOT NULL")
         .groupBy(*by, "user_id")
         .agg(
-            *additive_measures(),
+            *totals_of(*ADDITIVE),
             F.expr("int(count(DISTINCT day)) AS active_days"),
             F.expr("max(first_event) AS last_view_at"),
         )
     )
-    return with_view_ratios(totals.fillna(0, ["total_seconds"]))
+    return with_view_ratios(totals)
 
 
 def favourites(views: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Each viewer's most viewed value of some tags; ``tags`` maps result columns to tags."""
-    tagged = stack_tags(views.where("user_id IS NOT NULL"), list(tags.values()), keep=["user_id"])
+    known = views.where("user_id IS NOT NULL")
+    tagged = stack_tags(known, list(tags.values()), keep=["user_id", "started_views"])
     best = [
         F.expr(f"min_by(tag_value, (-views, tag_value)) FILTER (WHERE tag = '{tag}') AS `{name}`")
         for name, tag in tags.items()
@@ -44,14 +44,14 @@ def favourites(views: DataFrame, tags: Mapping[str, str]) -> DataFrame:
 
 def users_by_completions(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Viewers per band of finished views. Those who finished nothing are left out."""
-    totals = viewer_totals(only_finished(views), by)
-    return _histogram(totals, "started_views", FINISHED_VIEW_BANDS, by)
+    totals = condense(views.where("completed_views > 0"), [*by, "user_id"])
+    return _histogram(totals, "completed_views", FINISHED_VIEW_BANDS, by)
 
 
 def users_by_viewtime(views: DataFrame, days: int = 7, by: Sequence[str] = ()) -> DataFrame:
     """Viewers per band of daily viewing time, where the views cover ``days`` days."""
     daily = F.expr(f"coalesce(total_seconds, 0) / {days}")
-    totals = viewer_totals(views, by).withColumn("daily_seconds", daily)
+    totals = condense(views, [*by, "user_id"]).withColumn("daily_seconds", daily)
     return _histogram(totals, "daily_seconds", VIEWING_TIME_BANDS, by)
 
 

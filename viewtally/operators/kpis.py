@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import HOURS
-from viewtally.functions.measures import (
-    ADDITIVE,
-    additive_measures,
-    minutes_per,
-    ratio,
-    totals_of,
-    whole_minutes,
-)
+from viewtally.functions.measures import ADDITIVE, minutes_per, ratio, totals_of, whole_minutes
+from viewtally.operators.grids import each_of
+
+
+def condense(views: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``ADDITIVE`` counts per group. Seconds stay null where no duration is known."""
+    return views.groupBy(*by).agg(*(F.expr(f"sum({count}) AS {count}") for count in ADDITIVE))
 
 
 def view_totals(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -24,13 +24,7 @@ def view_totals(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Returns the ``ADDITIVE`` counts, ``total_minutes`` and ``completion_ratio``: finished views
     over views with a known runtime.
     """
-    totals = views.groupBy(*by).agg(*additive_measures())
-    return with_view_ratios(totals.fillna(0, ["total_seconds"]))
-
-
-def viewer_totals(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``ADDITIVE`` counts per group and ``user_id``. Views without a user share one row."""
-    return views.groupBy(*by, "user_id").agg(*additive_measures())
+    return with_view_ratios(views.groupBy(*by).agg(*totals_of(*ADDITIVE)))
 
 
 def audience_kpis(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +34,7 @@ def audience_kpis(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``minutes_per_user`` in using only the views whose user and duration are both known.
     """
     totals = (
-        viewer_totals(views, by)
+        condense(views, [*by, "user_id"])
         .groupBy(*by)
         .agg(
             *totals_of(*ADDITIVE),
@@ -93,19 +87,21 @@ def subtotals(views: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Totals and exact viewers for every subset of ``dimensions``.
 
     ``level`` has one digit per dimension, 1 where the row is grouped by it; this tells a subtotal
-    from a null value. Views are reduced per viewer before the cube multiplies them.
+    from a null value. Views are condensed and gathered by viewer before they are copied to every
+    level, so the copies are counted where they are made and never shuffled.
     """
-    level = ", ".join(f"if(grouping(`{column}`) = 0, '1', '0')" for column in dimensions)
-    cube = (
-        viewer_totals(views, dimensions)
-        .cube(*dimensions)
-        .agg(
-            F.expr(f"concat({level}) AS level"),
-            F.expr("count(DISTINCT user_id) AS viewers"),
-            *totals_of(*ADDITIVE),
-        )
+    levels = ["".join(digits) for digits in product("01", repeat=len(dimensions))]
+    blanked = {
+        column: F.expr(f"if(substring(level, {digit}, 1) = '1', `{column}`, NULL)")
+        for digit, column in enumerate(dimensions, start=1)
+    }
+    cells = (
+        condense(views, [*dimensions, "user_id"])
+        .repartition("user_id")
+        .withColumn("level", each_of(levels))
+        .withColumns(blanked)
     )
-    return with_view_ratios(cube)
+    return audience_kpis(cells, ["level", *dimensions])
 
 
 def roll_up_days(daily: DataFrame, by: Sequence[str]) -> DataFrame:

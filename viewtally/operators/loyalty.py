@@ -34,7 +34,7 @@ def loyal_audience(views: DataFrame, loyalty: Loyalty = Loyalty()) -> DataFrame:
 
 
 def overlap_with(pools: DataFrame, target: DataFrame) -> DataFrame:
-    """For every title in ``pools``, the share of its loyal viewers who are among ``target``'s users."""
+    """For every title in ``pools``, the share of its viewers who are also in ``target``."""
     members = target.selectExpr("user_id", "true AS in_target").distinct()
     return (
         pools.join(members, "user_id", "left")

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,5 +92,6 @@ def greedy_lineup(views: DataFrame, item: str, size: int) -> DataFrame:
         reached += best.added
         lineup.append((step, best.name, best.added, reached))
         baskets = baskets.where(~F.array_contains("basket", best.name))
-    schema = f"step int, `{item}` string, added_viewers bigint, total_viewers bigint"
-    return views.sparkSession.createDataFrame(lineup, schema)
+    columns = {"step": "int32", item: "string", "added_viewers": "int64", "total_viewers": "int64"}
+    steps = [dict(zip(columns, step)) for step in lineup]
+    return views.sparkSession.createDataFrame(pa.Table.from_pylist(steps, pa.schema(columns)))

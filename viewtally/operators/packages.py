@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.measures import minutes_per, totals_of
 from viewtally.functions.text import ADDON_SEPARATOR, NO_ADDON, addon_label
-from viewtally.operators.kpis import viewer_totals
+from viewtally.operators.kpis import condense
 from viewtally.operators.skew import lookup_join
 from viewtally.settings import TIERS
 
@@ -48,7 +48,7 @@ class PackageRules:
 
 
 def classify_packages(codes: DataFrame, rules: PackageRules = PackageRules()) -> DataFrame:
-    """From rows of ``user_id`` and ``code`` to each user's ``tier``, ``addon`` and ``line_count``."""
+    """Each user's ``tier``, ``addon`` and ``line_count``, from their rows with a ``code``."""
     code = F.col("code")
     tiers = [F.when(F.bool_or(code.contains(tier)), tier) for tier in reversed(rules.tiers[1:])]
     addons = [F.when(F.bool_or(addon.granted_by(code)), addon.name) for addon in rules.addons]
@@ -80,7 +80,7 @@ def minutes_per_package(
     viewer before the join, so a busy account is a single row by then.
     """
     cells = (
-        viewer_totals(views, by)
+        condense(views, [*by, "user_id"])
         .join(packages, "user_id", "left")
         .fillna(rules.defaults)
         .groupBy(*by, "tier", "addon")

@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.measures import ratio, whole_minutes
+from viewtally.functions.measures import ADDITIVE, ratio, whole_minutes
 from viewtally.operators.kpis import audience_kpis, view_totals, with_share
 from viewtally.operators.tags import Tags, stack_tags
 from viewtally.sources.schemas import require_known
@@ -49,7 +49,8 @@ def rank_all(rows: DataFrame, value: str, ties: Sequence[str], by: Sequence[str]
     in earlier ranges. The cut is saved, because it would differ if it were made again.
     """
     order = [F.desc(value), *map(F.asc_nulls_last, ties)]
-    cut = materialize(rows.repartitionByRange(*by, *order).withColumn("part", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*by, *order)
+    cut = materialize(in_ranges.withColumn("part", F.spark_partition_id()))
     through_part = F.sum("count").over(Window.partitionBy(*by).orderBy("part"))
     offsets = cut.groupBy(*by, "part").count().withColumn("earlier", through_part - F.col("count"))
     in_part = F.row_number().over(Window.partitionBy(*by, "part").orderBy(*order))
@@ -58,7 +59,7 @@ def rank_all(rows: DataFrame, value: str, ties: Sequence[str], by: Sequence[str]
 
 
 def count_views(views: DataFrame, *columns: str) -> DataFrame:
-    return views.groupBy(*columns).agg(F.expr("count(*) AS views"))
+    return views.groupBy(*columns).agg(F.expr("sum(started_views) AS views"))
 
 
 def rank_tags(
@@ -80,8 +81,9 @@ def rank_tags(
     """
     require_known("metrics", metrics, METRICS)
     key = [*by, "tag", "tag_value"]
-    tagged = stack_tags(views, tags, keep=[*by, "user_id", "duration", "runtime"])
-    figures = (audience_kpis if "user_minutes" in metrics else view_totals)(tagged, key)
+    viewer = ["user_id"] if "user_minutes" in metrics else []
+    tagged = stack_tags(views, tags, keep=[*by, *viewer, *ADDITIVE])
+    figures = audience_kpis(tagged, key) if viewer else view_totals(tagged, key)
     scores = _scores(figures, key, metrics, min_finished)
     ranked = top_k(scores, "score", ["tag_value"], limit, by=[*by, "tag", "metric"])
     columns = [*by, "tag", "metric", "rank", "tag_value", "value"]
@@ -98,7 +100,7 @@ def rank_tags(
         totals = totals.select(whole.alias("whole"), F.expr("value AS total"))
         ranked = ranked.withColumn("whole", whole).join(totals, "whole", "left")
         ranked = ranked.withColumn("share", ratio("value", "total"))
-    return ranked.select(*columns, F.expr("if(metric IN ('views', 'minutes'), share, NULL) AS share"))
+    return ranked.selectExpr(*columns, "if(metric IN ('views', 'minutes'), share, NULL) AS share")
 
 
 def _scores(
@@ -170,7 +172,7 @@ def chart_moves(views: DataFrame, tag: str, limit: int = 10) -> DataFrame:
     No week is sorted whole: an entry's earlier rank is one plus the number of values that beat
     it then, and only the ``limit`` entries per week are compared with the rest.
     """
-    counts = count_views(views.dropna(subset=[tag]), "week_end", tag)
+    counts = materialize(count_views(views.dropna(subset=[tag]), "week_end", tag))
     chart = top_k(counts, "views", [tag], limit, by=["week_end"])
     week_before = counts.selectExpr(
         "date_add(week_end, 7) AS week_end", f"`{tag}`", "views AS previous_views"

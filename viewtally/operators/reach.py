@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ratio, totals_of
 from viewtally.operators.grids import day_grid, fill_grid
-from viewtally.operators.kpis import viewer_totals, with_view_ratios, with_viewer_ratios
+from viewtally.operators.kpis import condense, with_view_ratios, with_viewer_ratios
 from viewtally.periods import Period
 
 # How many days of views before a reported day its figures draw on.
@@ -87,9 +87,9 @@ def weekly_churn(viewer_days: DataFrame, days: Period) -> DataFrame:
 def daily_audience(views: DataFrame, days: Period) -> DataFrame:
     """Each day's audience figures with its ``weekly_churn``, from one pass over the views."""
     is_viewer = F.expr("if(user_id IS NULL, 0, 1)")
-    figures = weekly_churn(viewer_totals(views, ["day"]).withColumn("viewers", is_viewer), days)
-    with_ratios = with_viewer_ratios(with_view_ratios(figures))
-    return with_ratios.withColumnRenamed("viewers", "daily_active_users")
+    viewer_days = condense(views, ["day", "user_id"]).withColumn("viewers", is_viewer)
+    figures = with_viewer_ratios(with_view_ratios(weekly_churn(viewer_days, days)))
+    return figures.withColumnRenamed("viewers", "daily_active_users")
 
 
 def stickiness(views: DataFrame, days: Period) -> DataFrame:

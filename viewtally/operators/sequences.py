@@ -1,7 +1,7 @@
 """What viewers watch next.
 
 A viewer's views are never sorted in one task, since one account may hold a large share of all
-views. They are ordered within clock hours, and only a row or two per hour link the hours.
+views. They are ordered within blocks of time, which only a row or two per block link.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def title_moves(views: DataFrame, within: int = MOVE_SECONDS) -> DataFrame:
 
 
 def transitions(views: DataFrame, within: int = MOVE_SECONDS) -> DataFrame:
-    """Per pair of titles: ``moves``, ``viewers`` and the ``share`` of all moves out of the first."""
+    """Per pair of titles: ``moves``, ``viewers`` and the ``share`` of the first one's moves."""
     counts = (
         title_moves(views, within)
         .groupBy("from_title", "to_title")
@@ -81,33 +81,26 @@ def episode_continuation(views: DataFrame) -> DataFrame:
 def catch_ups(starts: DataFrame, within_days: int = CATCH_UP_DAYS) -> DataFrame:
     """Match every live start with the same viewer's next on-demand start of that title.
 
-    ``starts`` has ``user_id``, ``title``, ``first_event`` and ``is_live``, and may repeat rows.
-    This is an as-of join done with running minima, so live and on-demand starts are never paired
-    off with each other.
+    ``starts`` has ``user_id``, ``title``, ``first_event`` and ``is_live``. This is an as-of join
+    done with a running minimum, so the two kinds are never paired off with each other. Time is cut
+    into blocks as long as a match may take, and each block borrows the next one's first catch-up.
     """
-    hour = ["user_id", "title", "clock_hour"]
-    marked = starts.distinct().withColumns(
-        {
-            "clock_hour": elapsed("first_event", "1 HOUR"),
-            "on_demand_at": F.expr("if(is_live, NULL, first_event)"),
-        }
+    block = ["user_id", "title", "block"]
+    placed = starts.withColumn("block", elapsed("first_event", f"{within_days} DAYS"))
+    borrowed = (
+        placed.where("NOT is_live")
+        .groupBy("user_id", "title", F.expr("block - 1 AS block"), "is_live")
+        .agg(F.expr("min(first_event) AS first_event"))
     )
-    later_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    later_hours = f"PARTITION BY user_id, title ORDER BY clock_hour DESC {later_rows}"
-    later_in_hour = (
-        f"PARTITION BY {', '.join(hour)} ORDER BY first_event DESC, is_live DESC {later_rows}"
-    )
-    after_hour = (
-        marked.groupBy(*hour)
-        .agg(F.expr("min(on_demand_at) AS earliest"))
-        .selectExpr(*hour, f"min(earliest) OVER ({later_hours}) AS after_hour")
-        .where("after_hour IS NOT NULL")
+    later = (
+        Window.partitionBy(*block)
+        .orderBy(F.desc("first_event"), F.desc("is_live"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        marked.withColumn("in_hour", F.expr(f"min(on_demand_at) OVER ({later_in_hour})"))
-        .where("is_live")
-        .join(after_hour, hour, "left")
-        .withColumn("caught_up_at", F.coalesce("in_hour", "after_hour"))
-        .where(f"caught_up_at <= first_event + INTERVAL {within_days} DAYS")
+        placed.unionByName(borrowed)
+        .withColumn("caught_up_at", F.expr("min(if(is_live, NULL, first_event))").over(later))
+        .where(f"is_live AND caught_up_at <= first_event + INTERVAL {within_days} DAYS")
         .selectExpr("user_id", "title", "first_event AS live_at", "caught_up_at")
+        .distinct()
     )

@@ -131,6 +131,8 @@ def similar_audiences(
 
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**_HASHES_PER_BAND))
     proposals = _bucket_mates(_band_buckets(titles.select("title", "minima"), bands, seed))
+    # Proposals are small rows that take long to measure, so they must not be merged by size.
+    proposals = proposals.repartition(views.sparkSession.sparkContext.defaultParallelism)
     for side in "ab":
         sketches = titles.selectExpr(f"title AS title_{side}", f"audience AS {side}")
         proposals = proposals.join(sketches, f"title_{side}")

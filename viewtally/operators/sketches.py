@@ -27,7 +27,8 @@ def audience_sketches(views: DataFrame, by: Sequence[str], precision: int = 14)
     A sketch has at most 2^precision bytes and a standard error of 1.04 / sqrt(2^precision).
     """
     return views.groupBy(*by).agg(
-        F.expr("count(*) AS started_views"), F.hll_sketch_agg(_viewer(), precision).alias("audience")
+        F.expr("sum(started_views) AS started_views"),
+        F.hll_sketch_agg(_viewer(), precision).alias("audience"),
     )
 
 
@@ -71,9 +72,8 @@ def estimated_churn(views: DataFrame, tag: str, weeks: Weeks, precision: int = 1
     return (
         audiences.withColumn("following", F.expr(following))
         .withColumn("previous_viewers", F.theta_sketch_estimate("audience"))
-        .selectExpr(
-            "week_end + 7 AS week_end", f"`{tag}`", "previous_viewers", f"{lapsed} AS lapsed_viewers"
-        )
+        .withColumn("lapsed_viewers", F.expr(lapsed))
+        .select(F.expr("week_end + 7 AS week_end"), tag, "previous_viewers", "lapsed_viewers")
         .where(f"week_end <= DATE '{weeks.last_end}'")
         .withColumn("hibernation", ratio("lapsed_viewers", "previous_viewers"))
     )
@@ -82,7 +82,7 @@ def estimated_churn(views: DataFrame, tag: str, weeks: Weeks, precision: int = 1
 def duration_percentiles(
     views: DataFrame, by: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per group, the number of valid durations and estimated percentiles of them, as ``p50`` etc."""
+    """Per group, the number of valid durations and their estimated percentiles: ``p50`` etc."""
     estimates = F.percentile_approx(
         "duration", [percent / 100 for percent in percents], math.ceil(1 / rank_error)
     )
@@ -110,6 +110,8 @@ def heavy_hitters(views: DataFrame, tag: str, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(`{tag}`, {counters}) AS summary"),
             F.expr("count(*) AS views"),
         )
+        # Without a group, Spark would try to combine no summaries at all when there are no views.
+        .groupBy(F.lit(tag))
         .agg(F.expr(f"{leaders} AS leaders"), F.expr("sum(views) AS total_views"))
         .selectExpr(f"inline(leaders) AS (`{tag}`, views)", "total_views")
         .where(f"views >= {0.75 * share} * total_views")

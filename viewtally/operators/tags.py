@@ -28,12 +28,9 @@ def stack_tags(views: DataFrame, tags: Tags, keep: Sequence[str]) -> DataFrame:
     require_known("tags", names, views.columns)
 
     arrays = [name for name in names if isinstance(views.schema[name].dataType, ArrayType)]
-    generators = [
-        f"inline(transform(array_distinct(`{name}`), item -> struct('{name}', string(item))))"
-        for name in arrays
-    ]
-    pairs = [f"'{name}', string(`{name}`)" for name in names if name not in arrays]
-    if pairs:
-        generators.append(f"stack({len(pairs)}, {', '.join(pairs)})")
-    parts = [views.select(*keep, F.expr(f"{rows} AS (tag, tag_value)")) for rows in generators]
+    elements = {name: f"explode(array_distinct(`{name}`)) AS tag_value" for name in arrays}
+    parts = [views.selectExpr(*keep, f"'{name}' AS tag", elements[name]) for name in arrays]
+    plain = [F.expr(f"string(`{name}`) AS `{name}`") for name in names if name not in arrays]
+    if plain:
+        parts.append(views.unpivot(list(keep), plain, "tag", "tag_value"))
     return reduce(DataFrame.union, parts).where("tag_value IS NOT NULL")

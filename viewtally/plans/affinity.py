@@ -78,8 +78,9 @@ def title_overlap_matrix(
 ) -> DataFrame:
     """The loyal viewers shared by any two tracked titles, as a share of the second one's."""
     inputs = Inputs(spark, data_dir, span)
-    views = inputs.views().join(inputs.table("tracked_titles"), "title", "left_semi")
-    return shared_viewers(loyal_audience(views, loyalty), "title").selectExpr(
+    pools = loyal_audience(inputs.views(), loyalty)
+    tracked = pools.join(inputs.table("tracked_titles"), "title", "left_semi")
+    return shared_viewers(tracked, "title").selectExpr(
         "item_a AS target",
         "item_b AS candidate",
         "viewers_b AS candidate_users",

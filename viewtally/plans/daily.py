@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.measures import ADDITIVE
 from viewtally.functions.text import slug
 from viewtally.operators.clock import time_profile
 from viewtally.operators.grids import fill_grid
@@ -141,7 +142,7 @@ def daily_tag_kpis(
     require_known("tags", tags, TAGS)
     days, out_dir = report_days(span, first_day, last_day), output_folder(spark, out_dir)
     views = Inputs(spark, data_dir, span).views(days)
-    tagged = stack_tags(views, tags, keep=["day", "hour", "user_id", "duration", "runtime"])
+    tagged = stack_tags(views, tags, keep=["day", "hour", "user_id", *ADDITIVE])
     key = ["tag", "day", "tag_value"]
     report = (
         audience_kpis(tagged, key)
@@ -193,11 +194,10 @@ def _dashboard(inputs: Inputs, days: Period, lists: Mapping[str, str], share_of:
         value="views",
     )
     ranked = rank_tags(views, list(lists.values()), ["views"], by=by, share_of=share_of)
-    tags = [
-        nest(ranked.where(f"tag = '{tag}'"), by, column, label="tag_value", value="share")
-        for column, tag in lists.items()
-    ]
-    return fill_grid(_headlines(inputs, days), by, actions, programs, *tags)
+    nested = nest(ranked, [*by, "tag"], "top", label="tag_value", value="share")
+    picked = [f"first(top) FILTER (WHERE tag = '{tag}') AS {name}" for name, tag in lists.items()]
+    tags = nested.groupBy(*by).agg(*map(F.expr, picked))
+    return fill_grid(_headlines(inputs, days), by, actions, programs, tags)
 
 
 def _dashboard_rows(records: DataFrame, sections: Mapping[str, str]) -> DataFrame:

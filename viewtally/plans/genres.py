@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.measures import ratio, totals_of
+from viewtally.functions.measures import ratio
 from viewtally.functions.text import genre_names
 from viewtally.operators.catalog import supply_and_demand, utilisation
-from viewtally.operators.kpis import viewer_totals
+from viewtally.operators.kpis import audience_kpis, condense
 from viewtally.periods import Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
@@ -31,15 +31,10 @@ def multi_genre_kpis(
     after the views have been summed per category and viewer.
     """
     views = Inputs(spark, data_dir, span).views()
+    listed = condense(views, ["category", "user_id"]).withColumn("genre", F.explode(genre_names()))
     return (
-        viewer_totals(views, ["category"])
-        .withColumn("genre", F.explode(genre_names()))
-        .groupBy("genre")
-        .agg(
-            F.expr("sum(started_views) AS views"),
-            F.expr("count(DISTINCT user_id) AS viewers"),
-            *totals_of("total_seconds"),
-        )
+        audience_kpis(listed, ["genre"])
+        .selectExpr("genre", "started_views AS views", "viewers", "total_seconds")
         .withColumn("view_share", ratio("views", views.selectExpr("count(*)").scalar()))
     )
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import month_label, start_month
+from viewtally.functions.dates import month_label
 from viewtally.operators.catalog import asset_genre_counts, guide_genre_counts
 from viewtally.operators.kpis import audience_kpis
 from viewtally.operators.packages import classify_packages
@@ -17,7 +17,7 @@ from viewtally.periods import Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.archive import ACCEPTED, ViewArchive
 from viewtally.sources.documents import read_documents, require_unique_key, write_documents
-from viewtally.sources.inputs import Inputs
+from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.line_files import (
     channel_names,
     parse_channel_lines,
@@ -56,7 +56,7 @@ def load_monthly_interactions(
     archive = ViewArchive(spark, out_dir, span)
     archive.load(Inputs(spark, data_dir).checked("interactions"))
     written = union_all([archive.read(), archive.quarantine.read()]).fillna(ACCEPTED, ["status"])
-    dated = written.withColumn("month", F.when(span.contains("first_event"), start_month()))
+    dated = as_views(written).withColumn("month", F.when(span.contains("day"), F.col("month")))
     return audience_kpis(dated, ["status", "month"]).select(
         "status",
         month_label().alias("month"),

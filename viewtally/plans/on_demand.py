@@ -7,7 +7,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import whole_minutes
@@ -16,7 +16,7 @@ from viewtally.operators.churn import hibernation
 from viewtally.operators.clock import as_shares, time_profile
 from viewtally.operators.filters import in_segment
 from viewtally.operators.grids import fill_grid, value_grid
-from viewtally.operators.kpis import audience_kpis
+from viewtally.operators.kpis import audience_kpis, condense
 from viewtally.operators.rankings import rank_tags
 from viewtally.operators.records import long_form, nest, union_all
 from viewtally.operators.subscribers import conform_subscribers, tier_mix
@@ -25,7 +25,9 @@ from viewtally.plans.sections import TIME_SECTIONS, store_sections
 from viewtally.settings import CHANNEL_PROFILE, ON_DEMAND, REPORTING_SPAN, TIERS
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.tables import TableSpec
-from viewtally.workspace import materialize, output_folder, side_by_side
+from viewtally.workspace import cached, materialize, output_folder, side_by_side
+
+_MODE = ("action_type",)
 
 # The sections of a delivery mode's report, and the columns of its record that hold them.
 _SECTIONS = {
@@ -61,9 +63,7 @@ def vod_overview(
     All modes are computed together; each then goes to its own table, one record per section.
     """
     out_dir = output_folder(spark, out_dir)
-    records = _mode_records(Inputs(spark, data_dir, span), action_types, anchor)
-    details = ["label", "provider", "title"]
-    rows = materialize(long_form(records, ["action_type"], _SECTIONS, details))
+    rows = _mode_rows(Inputs(spark, data_dir, span), action_types, anchor)
 
     def store(mode: str) -> DataFrame:
         own = rows.where(F.col("action_type") == mode).drop("action_type")
@@ -74,34 +74,54 @@ def vod_overview(
     return union_all(side_by_side(spark, [partial(store, mode) for mode in modes]))
 
 
-def _mode_records(inputs: Inputs, action_types: Sequence[str], anchor: date) -> DataFrame:
-    def views_of(period: Period) -> DataFrame:
-        return in_segment(inputs.views(period), "action_type", action_types)
+def _mode_rows(inputs: Inputs, action_types: Sequence[str], anchor: date) -> DataFrame:
+    """All modes' sections in long form. The figures on viewers share one pass over the views."""
+    modes = value_grid(inputs.spark, *_MODE, action_types)
+    views = in_segment(inputs.views(), *_MODE, action_types)
+    recent_day = F.when(Period.week(anchor).widened(before=7).contains("day"), F.col("day"))
+    people = condense(views.withColumn("day", recent_day), [*_MODE, "day", "user_id"])
+    with cached(people):
+        records = fill_grid(
+            modes,
+            _MODE,
+            *_audience_figures(people, anchor),
+            _tier_lists(people, modes, conform_subscribers(inputs.table("subscribers"))),
+            *_top_lists(views, inputs.table("asset_metadata")),
+            time_profile(views, _MODE),
+        )
+        details = ["label", "provider", "title"]
+        return materialize(long_form(as_shares(records), _MODE, _SECTIONS, details))
+
+
+def _audience_figures(views: DataFrame, anchor: date) -> list[DataFrame]:
+    week, minutes = Period.week(anchor), whole_minutes("total_seconds").alias("minutes")
+    weekly = audience_kpis(views.where(week.contains("day")), _MODE)
+    return [
+        audience_kpis(views, _MODE).select(*_MODE, "started_views", "viewers", minutes),
+        weekly.selectExpr(*_MODE, "viewers AS weekly_viewers", "minutes_per_user"),
+        hibernation(views, week, Period.previous_week(anchor), _MODE),
+    ]
+
+
+def _tier_lists(views: DataFrame, modes: DataFrame, users: DataFrame) -> DataFrame:
+    # A mode that nobody used has non-viewers too, so every mode gets a row without a user.
+    mix = tier_mix(union_all([views, modes]), users, _MODE)
+    position = F.array_position(F.lit(list(TIERS)), F.col("tier"))
 
-    by, modes = ["action_type"], value_grid(inputs.spark, "action_type", action_types)
-    views, week = views_of(inputs.span), Period.week(anchor)
-    totals = audience_kpis(views, by).withColumn("minutes", whole_minutes("total_seconds"))
-    weekly = audience_kpis(views_of(week), by)
-    churn = hibernation(views_of(week.widened(before=7)), week, Period.previous_week(anchor), by)
-    providers = rank_tags(views, ["channel_name"], ["views"], by=by, share_of="all")
-    assets = top_assets(views, inputs.table("asset_metadata"), by=by)
-    asset_fields = {"label": "inventory_id", "provider": "provider", "title": "title"}
+    def shares(column: str) -> Column:
+        entry = F.struct(position, F.expr("tier AS label"), F.expr(f"{column} AS value"))
+        return F.sort_array(F.collect_list(entry))
 
-    # A mode that nobody used has non-viewers too, so every mode gets a row without a user.
-    users = conform_subscribers(inputs.table("subscribers"))
-    tiers = tier_mix(union_all([views.select(*by, "user_id"), modes]), users, by)
-    tiers = tiers.withColumn("rank", F.array_position(F.lit(list(TIERS)), F.col("tier")))
-
-    records = fill_grid(
-        modes,
-        by,
-        totals.select(*by, "started_views", "viewers", "minutes"),
-        weekly.selectExpr(*by, "viewers AS weekly_viewers", "minutes_per_user"),
-        churn.select(*by, "hibernation"),
-        time_profile(views, by),
-        nest(providers, by, "top_providers", label="tag_value", value="share"),
-        nest(assets, by, "top_assets", **asset_fields, value="views"),
-        nest(tiers, by, "tiers_of_viewers", label="tier", value="audience_share"),
-        nest(tiers, by, "tiers_of_others", label="tier", value="others_share"),
+    return mix.groupBy(*_MODE).agg(
+        shares("audience_share").alias("tiers_of_viewers"),
+        shares("others_share").alias("tiers_of_others"),
     )
-    return as_shares(records)
+
+
+def _top_lists(views: DataFrame, assets: DataFrame) -> list[DataFrame]:
+    providers = rank_tags(views, ["channel_name"], ["views"], by=_MODE, share_of="all")
+    asset = {"label": "inventory_id", "provider": "provider", "title": "title"}
+    return [
+        nest(providers, _MODE, "top_providers", label="tag_value", value="share"),
+        nest(top_assets(views, assets, by=_MODE), _MODE, "top_assets", **asset, value="views"),
+    ]

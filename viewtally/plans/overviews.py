@@ -16,6 +16,7 @@ from viewtally.operators.kpis import audience_kpis, lifetime_totals
 from viewtally.operators.rankings import rank_tags
 from viewtally.operators.records import long_form, nest
 from viewtally.periods import Period
+from viewtally.plans.sections import cached_week
 from viewtally.plans.weekly import (
     CHANNEL_WEEKS,
     TITLE_WEEKS,
@@ -60,17 +61,18 @@ def title_overview(
     if refresh:
         weekly_title_kpis(spark, data_dir, out_dir, span=span)
     tracked, key = inputs.table("tracked_titles"), TITLE_OVERVIEW.key
-    week = inputs.views(Period.week(anchor)).join(tracked, "title", "left_semi")
-    devices = rank_tags(week, ["device"], ["views"], by=key)
-    records = fill_grid(
-        tracked,
-        key,
-        lifetime_totals(TITLE_WEEKS.at(spark, out_dir).read(), key, TITLE_PROFILE.week_ends_on),
-        _week_figures(week, key),
-        time_profile(week, key),
-        nest(devices, key, "top_devices", label="tag_value", value="value"),
-    )
-    stored = TITLE_OVERVIEW.at(spark, out_dir).upsert(as_shares(records)).read()
+    weekly = TITLE_WEEKS.at(spark, out_dir).read()
+    with cached_week(inputs, anchor, ["title", "device"]) as week:
+        devices = rank_tags(week, ["device"], ["views"], by=key)
+        records = fill_grid(
+            tracked,
+            key,
+            lifetime_totals(weekly, key, TITLE_PROFILE.week_ends_on),
+            _week_figures(week, key),
+            time_profile(week, key),
+            nest(devices, key, "top_devices", label="tag_value", value="value"),
+        )
+        stored = TITLE_OVERVIEW.at(spark, out_dir).upsert(as_shares(records)).read()
     return long_form(stored, ["title", "title_id"], _TITLE_SECTIONS)
 
 

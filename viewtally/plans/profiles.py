@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.jobs import Job
-from viewtally.periods import Period
+from viewtally.periods import Period, Weeks
 from viewtally.plans import daily, discovery, on_demand, overviews, plots, service, weekly
-from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE
+from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE, Profile
 from viewtally.sources.filesystem import Location
 from viewtally.sources.schemas import require_known
 from viewtally.workspace import output_folder, side_by_side
@@ -37,7 +37,7 @@ STAGES: dict[str, list[list[Job]]] = {
     ],
 }
 
-_ANCHORS = {profile.name: profile.anchor for profile in (TITLE_PROFILE, CHANNEL_PROFILE)}
+_PROFILES = {profile.name: profile for profile in (TITLE_PROFILE, CHANNEL_PROFILE)}
 _RECEIPT = "profile string, anchor date, stage int, job string, stored_rows bigint"
 
 
@@ -54,15 +54,18 @@ def run_profile_reports(
     """Store every report of the given profiles for an anchor day, and list what was stored.
 
     Each finished job leaves a receipt. After a stop, the same call runs only the jobs without one.
-    ``first_day`` limits how far back the daily reports are recomputed.
+
+    With an ``anchor``, the reports are as of that day, so no unfinished week is published. Without
+    one, each profile's own anchor is used and the whole span is backfilled. ``first_day`` limits
+    how far back the daily and weekly reports are recomputed.
     """
     require_known("profiles", profiles, STAGES)
     out_dir = output_folder(spark, out_dir)
 
     def run_profile(profile: str) -> str:
-        day = anchor or _ANCHORS[profile]
+        options = _job_options(_PROFILES[profile], anchor, first_day, span)
+        day = options["anchor"]
         receipts = Location(spark, f"{out_dir}/{profile}/runs/{day}")
-        options = {"anchor": day, "first_day": first_day, "refresh": False, "span": span}
 
         def run_job(stage: int, job: Job) -> None:
             accepted = inspect.signature(job).parameters.keys() & options.keys()
@@ -81,5 +84,22 @@ def run_profile_reports(
     return spark.read.schema(_RECEIPT).json(folders)
 
 
+def _job_options(
+    profile: Profile, anchor: date | None, first_day: date | None, span: Period
+) -> dict[str, object]:
+    """The arguments of a profile's jobs; each job gets those that it takes."""
+    if anchor:
+        span &= Period(end=Period.day(anchor).end)
+    recomputed = span & Period(Period.week(first_day).start) if first_day else span
+    return {
+        "anchor": anchor or profile.anchor,
+        "first_day": first_day,
+        "last_day": anchor,
+        "first_week_end": Weeks.ending_in(recomputed, profile.week_ends_on).first_end,
+        "refresh": False,
+        "span": span,
+    }
+
+
 def _receipt_name(job: Job) -> str:
     return f"{job.__name__}.json"

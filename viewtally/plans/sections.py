@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.measures import ADDITIVE
 from viewtally.operators.clock import as_shares, time_profile
 from viewtally.operators.rankings import MIN_FINISHED, rank_tags
 from viewtally.operators.records import from_sections, long_form, to_sections
+from viewtally.periods import Period
+from viewtally.sources.inputs import Inputs
 from viewtally.sources.tables import StoredTable
+from viewtally.workspace import cached
 
 TIME_SECTIONS = {"hour-of-day": "hour_of_day", "day-of-week": "day_of_week"}
 
@@ -24,6 +30,14 @@ class Ranking(NamedTuple):
     limit: int = 10
 
 
+def cached_week(
+    inputs: Inputs, anchor: date, tags: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    """The anchor's week with only the given tags, read once for all the sections that use it."""
+    columns = dict.fromkeys(["day", "hour", "user_id", *tags, *ADDITIVE])
+    return cached(inputs.views(Period.week(anchor)).select(*columns))
+
+
 def time_sections(views: DataFrame) -> DataFrame:
     """The views' shares by hour and by weekday, in long form."""
     return long_form(as_shares(time_profile(views)), [], TIME_SECTIONS)

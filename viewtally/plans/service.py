@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from viewtally.plans.sections import (
     TIME_SECTIONS,
     Ranking,
     as_section,
+    cached_week,
     ranking_sections,
     store_sections,
     time_sections,
@@ -73,11 +75,11 @@ def title_service_overview(
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Store the week's twelve sections on hours, genres, devices, cities and viewer habits."""
-    week = Inputs(spark, data_dir, span).views(Period.week(anchor))
-    rankings = ranking_sections(week, _TITLE_RANKINGS, min_finished, share_of="all")
-    rows = union_all([rankings, _habit_sections(week)])
     table = TITLE_SERVICE_OVERVIEW.at(spark, out_dir)
-    return store_sections(table, rows, [*_TITLE_RANKINGS, *_HABIT_SECTIONS])
+    with cached_week(Inputs(spark, data_dir, span), anchor, _tags_of(_TITLE_RANKINGS)) as week:
+        rankings = ranking_sections(week, _TITLE_RANKINGS, min_finished, share_of="all")
+        rows = union_all([rankings, _habit_sections(week)])
+        return store_sections(table, rows, [*_TITLE_RANKINGS, *_HABIT_SECTIONS])
 
 
 def channel_service_overview(
@@ -95,21 +97,20 @@ def channel_service_overview(
     genre's share of ``views`` and of the guide's ``titles``, and ``user-package-overview`` has an
     add-on combination's subscribers in each tier.
     """
-    inputs = Inputs(spark, data_dir, span)
-    week = inputs.views(Period.week(anchor))
-    genres = supply_and_demand(week, inputs.table("guide_entries")).selectExpr(
-        "rank", "genre", "stack(2, 'views', view_share, 'titles', guide_share) AS (series, share)"
-    )
-    rows = union_all(
-        [
-            ranking_sections(week, _CHANNEL_RANKINGS, min_finished, share_of="all"),
-            as_section(genres, "genre-overview", "genre", "share", "series"),
-            _habit_sections(week),
-            _package_sections(week, inputs),
-        ]
-    ).select("section", "position", "label", "series", "value")
+    inputs, table = Inputs(spark, data_dir, span), CHANNEL_SERVICE_OVERVIEW.at(spark, out_dir)
     sections = [*_CHANNEL_RANKINGS, "genre-overview", *_HABIT_SECTIONS, *_PACKAGE_SECTIONS]
-    return store_sections(CHANNEL_SERVICE_OVERVIEW.at(spark, out_dir), rows, sections)
+    both_shares = "stack(2, 'views', view_share, 'titles', guide_share) AS (series, share)"
+    with cached_week(inputs, anchor, _tags_of(_CHANNEL_RANKINGS)) as week:
+        genres = supply_and_demand(week, inputs.table("guide_entries")).selectExpr("*", both_shares)
+        rows = union_all(
+            [
+                ranking_sections(week, _CHANNEL_RANKINGS, min_finished, share_of="all"),
+                as_section(genres, "genre-overview", "genre", "share", "series"),
+                _habit_sections(week),
+                _package_sections(week, inputs),
+            ]
+        ).select("section", "position", "label", "series", "value")
+        return store_sections(table, rows, sections)
 
 
 def library_overview(
@@ -139,6 +140,10 @@ def library_overview(
     return stored.selectExpr("section", "bigint(value) AS value")
 
 
+def _tags_of(rankings: Mapping[str, Ranking]) -> list[str]:
+    return ["action_type", *(ranking.tag for ranking in rankings.values())]
+
+
 def _habit_sections(week: DataFrame) -> DataFrame:
     actions = {"action-type-overview": Ranking("action_type", "minutes")}
     return union_all(

@@ -19,7 +19,7 @@ from viewtally.plans.daily import daily_tag_kpis, tag_table
 from viewtally.plans.weekly import TITLE_WEEKS, weekly_title_kpis
 from viewtally.settings import REPORTING_SPAN, TITLE_PROFILE
 from viewtally.sources.archive import ViewArchive
-from viewtally.sources.inputs import Inputs
+from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.tables import StoredTable, TableSpec
 from viewtally.workspace import output_folder
 
@@ -153,6 +153,6 @@ def archived_period_summary(
     }
     figures = ["started_views", "viewers", "minutes_per_user", "completion_ratio"]
     return union_all(
-        audience_kpis(archive.read(period)).selectExpr(f"'{name}' AS period", *figures)
+        audience_kpis(as_views(archive.read(period))).selectExpr(f"'{name}' AS period", *figures)
         for name, period in periods.items()
     )

@@ -48,7 +48,8 @@ bands AS (
         if(edge > 60, 'more than 60', edge::TEXT) AS label
     FROM viewers WHERE finished > 0
     UNION ALL
-    SELECT 'user-by-viewtime', if(daily < 3600, 1, least(floor(daily / 7200)::BIGINT * 2 + 2, 22)) AS edge,
+    SELECT 'user-by-viewtime',
+        if(daily < 3600, 1, least(floor(daily / 7200)::BIGINT * 2 + 2, 22)) AS edge,
         if(edge > 20, 'more than 20 h', edge || ' h')
     FROM viewers
 ),
@@ -91,7 +92,7 @@ SELECT section, position, label, if(section = 'genre-overview', 'views', NULL) A
 FROM entries
 UNION ALL
 SELECT section, position, label, 'titles', coalesce((
-    SELECT avg(coalesce(list_contains(list_transform(category, lambda c: c.value), label), false)::INT)
+    SELECT avg(if(list_contains(list_transform(category, lambda c: c.value), label), 1, 0))
     FROM guide_entries
 ), 0)
 FROM entries WHERE section = 'genre-overview'

@@ -2,8 +2,9 @@ SELECT * EXCLUDE (by_hour),
     list_transform(range(24), lambda h: coalesce(by_hour[h::INT], 0)::BIGINT) AS hour_of_day
 FROM (
     SELECT tag, day, tag_value,
-        replace(lower(regexp_replace(translate(tag_value, '()', ''), '^\s+|\s+$', '', 'g')), ' ', '-')
-            AS slug,
+        replace(
+            lower(regexp_replace(translate(tag_value, '()', ''), '^\s+|\s+$', '', 'g')), ' ', '-'
+        ) AS slug,
         count(*) AS started_views,
         count(DISTINCT user_id) AS daily_active_users,
         count(*) FILTER (finished) AS completed_views,

@@ -1,6 +1,8 @@
 WITH counts AS (
     SELECT action_type, day, count(first_event) AS n
-    FROM (SELECT day, unnest((SELECT list(DISTINCT action_type) FROM views)) AS action_type FROM days)
+    FROM (
+        SELECT day, unnest((SELECT list(DISTINCT action_type) FROM views)) AS action_type FROM days
+    )
     LEFT JOIN views USING (action_type, day)
     WHERE action_type IS NOT NULL
     GROUP BY ALL

@@ -19,6 +19,7 @@ SELECT 'top-channel-by-user-viewtime',
 FROM engagement LEFT JOIN channels USING (channel_id)
 QUALIFY position <= 20
 UNION ALL
-SELECT 'users-by-action', row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, action_type)::INT,
+SELECT 'users-by-action',
+    row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, action_type)::INT,
     action_type, count(*), count(DISTINCT user_id)
 FROM week GROUP BY action_type

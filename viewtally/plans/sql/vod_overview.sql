@@ -35,12 +35,14 @@ FROM (UNPIVOT figures ON COLUMNS(* EXCLUDE (action_type)) INTO NAME section VALU
 UNION ALL
 SELECT action_type, section, position, label, NULL, NULL, coalesce(count(total) / max(total), 0)
 FROM (SELECT *, unnest(['vod', 'svod', 'tvod']) AS action_type FROM slots)
-LEFT JOIN (SELECT action_type, total, unnest([hour::TEXT, strftime(day, '%a')]) AS label FROM marked)
-    USING (action_type, label)
+LEFT JOIN (
+    SELECT action_type, total, unnest([hour::TEXT, strftime(day, '%a')]) AS label FROM marked
+) USING (action_type, label)
 GROUP BY ALL
 UNION ALL
 SELECT action_type, 'top-provider',
-    row_number() OVER (PARTITION BY action_type ORDER BY count(*) DESC, channel_name)::INT AS position,
+    row_number() OVER (PARTITION BY action_type ORDER BY count(*) DESC, channel_name)::INT
+        AS position,
     channel_name, NULL, NULL, count(*) / max(total)
 FROM marked WHERE channel_name IS NOT NULL
 GROUP BY action_type, channel_name

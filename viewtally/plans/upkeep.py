@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import week_end
-from viewtally.operators.kpis import audience_kpis, viewer_totals
+from viewtally.operators.kpis import audience_kpis, condense
 from viewtally.operators.reach import Trailing, trailing_reach
 from viewtally.periods import DaySet, Period
 from viewtally.plans.daily import report_days
@@ -127,7 +127,7 @@ def backfill_daily_reach(
     windows = {"daily_active_users": Trailing(1), "weekly_active_users": Trailing(7)}
     for first in range(0, len(missing), days_per_step):
         step = DaySet(frozenset(missing[first : first + days_per_step]))
-        viewer_days = viewer_totals(inputs.views(step.widened(before=6)), ["day"])
+        viewer_days = condense(inputs.views(step.widened(before=6)), ["day", "user_id"])
         reach = trailing_reach(viewer_days, step.bounds, windows)
         rows = reach.where(step.contains("day")).select("day", "started_views", *windows)
         table.append(rows.withColumn("attempt", F.lit(attempt)))

@@ -48,10 +48,10 @@ def weekly_title_kpis(
     inputs = Inputs(spark, data_dir, span)
     weeks = TITLE_PROFILE.weeks(span, first_week_end, last_week_end)
     tracked, key = inputs.table("tracked_titles"), TITLE_WEEKS.key
-    views = inputs.weekly_views(weeks).join(tracked, "title", "left_semi")
+    # Spark moves this filter ahead of the aggregation if the list is small enough to broadcast.
+    figures = _figures(inputs.weekly_views(weeks), key).join(tracked, "title", "left_semi")
     grid = tracked.select(each_week_end(weeks).alias("week_end"), "title", "title_id")
-    table = TITLE_WEEKS.at(spark, out_dir).upsert(fill_grid(grid, key, _figures(views, key)))
-    return table.read(weeks.ends)
+    return TITLE_WEEKS.at(spark, out_dir).upsert(fill_grid(grid, key, figures)).read(weeks.ends)
 
 
 def weekly_channel_kpis(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.functions.dates import start_day, start_hour, start_month, week_end
+from viewtally.functions.measures import own_counts
 from viewtally.periods import DaySet, Period, Weeks
 from viewtally.settings import REPORTING_SPAN, WEEK_ENDS_ON
 from viewtally.sources.schemas import INPUT_TABLES, require_schema
@@ -49,7 +50,7 @@ class Inputs:
                 rows = rows.where(self.span.contains(column)).where(days.contains(column))
         if not include_start:
             rows = rows.where(f"first_event > DATE '{(days & self.span).start}'")
-        return with_calendar(rows.drop(DATE_PARTITION))
+        return as_views(rows.drop(DATE_PARTITION))
 
     def weekly_views(self, weeks: Weeks) -> DataFrame:
         """The views of the given weeks, with ``week_end`` following those weeks."""
@@ -68,13 +69,14 @@ class Inputs:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
 
-def with_calendar(views: DataFrame) -> DataFrame:
-    """Add the day, hour, month and week in which each view starts."""
-    return views.withColumns(
+def as_views(interactions: DataFrame) -> DataFrame:
+    """Add what the operators work with: calendar columns and each view's additive counts."""
+    return interactions.withColumns(
         {
             "day": start_day(),
             "hour": start_hour(),
             "month": start_month(),
             "week_end": week_end("first_event", WEEK_ENDS_ON),
+            **own_counts(),
         }
     )

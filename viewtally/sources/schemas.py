@@ -96,7 +96,8 @@ def require_schema(name: str, found: StructType, declared: StructType) -> None:
     have = {column.simpleString() for column in found}
     want = {column.simpleString() for column in declared}
     if have != want:
-        raise SchemaError(f"{name}: missing {sorted(want - have)}, unexpected {sorted(have - want)}")
+        missing, unexpected = sorted(want - have), sorted(have - want)
+        raise SchemaError(f"{name}: missing {missing}, unexpected {unexpected}")
 
 
 def require_known(kind: str, asked: Iterable[str], known: Iterable[str]) -> None:

@@ -123,7 +123,10 @@ class StoredTable:
         return self.append(rows)
 
     def upsert(self, rows: DataFrame) -> StoredTable:
-        """Replace whole rows by key and add new keys, rewriting only the partitions touched."""
+        """Replace whole rows by key and add new keys, rewriting only the partitions touched.
+
+        No key may occur twice in ``rows``.
+        """
         if self.spec.dated_by not in (None, *self.spec.key):
             raise ValueError(f"{self.spec.name} must have {self.spec.dated_by} in its key")
         current = self._current(fitting=rows)

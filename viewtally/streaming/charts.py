@@ -13,7 +13,7 @@ from viewtally.sources.tables import TableSpec
 from viewtally.streaming.deliveries import Deliveries
 from viewtally.workspace import cached
 
-HOURLY_CHARTS = TableSpec("live/hourly_top_titles", key=["hour_start", "rank"], dated_by="hour_start")
+HOURLY_CHARTS = TableSpec("live/hourly_charts", key=["hour_start", "rank"], dated_by="hour_start")
 
 
 def stream_hourly_top_titles(
@@ -42,6 +42,6 @@ def stream_hourly_top_titles(
 
     deliveries = Deliveries(Inputs(spark, data_dir, span), f"{charts.path}/stream", ["title"])
     hour_start = F.expr("CAST(day AS TIMESTAMP_NTZ) + hour(first_event) * INTERVAL 1 HOUR")
-    views = deliveries.views().where("title IS NOT NULL").withColumn("hour_start", hour_start)
-    deliveries.drain(count_views(views, "hour_start", "title"), absorb)
+    views = deliveries.views("started_views").withColumn("hour_start", hour_start)
+    deliveries.drain(count_views(views.where("title IS NOT NULL"), "hour_start", "title"), absorb)
     return charts.read()

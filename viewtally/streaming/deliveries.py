@@ -9,20 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from viewtally.sources.filesystem import Location
-from viewtally.sources.inputs import Inputs, with_calendar
+from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.schemas import INTERACTIONS
 
 # A backlog is worked off in at least this many micro-batches, of at most this many files.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+_ROWS_PER_CUT_FILE = 50_000
+
 
 class Deliveries:
     """One job's stream of the given ``columns``, with its checkpoint in ``folder``.
 
     Where the interactions table is a folder, every file that lands in it is a delivery. A table
     that is a single file cannot be streamed in parts, so on the first run it is cut into
-    deliveries in the order of its load dates.
+    deliveries in the order of its rows, which is the order in which they arrived.
     """
 
     def __init__(self, inputs: Inputs, folder: str, columns: Sequence[str]) -> None:
@@ -32,18 +34,12 @@ class Deliveries:
 
     def rows(self) -> DataFrame:
         """All delivered rows."""
-        spark = self.inputs.spark
-        inbox = Location(spark, self.inputs.path("interactions"))
-        if inbox.is_file():
-            inbox = self._cut_into_deliveries()
-        files_per_batch = min(max(inbox.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-        reader = spark.readStream.schema(INTERACTIONS).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(inbox.path).select(*self.columns)
+        return self._read().select(*self.columns)
 
-    def views(self) -> DataFrame:
-        """The delivered views that start in the reporting span, with their ``day``."""
-        in_span = self.rows().where(self.inputs.span.contains("first_event"))
-        return with_calendar(in_span).select(*self.columns, "day")
+    def views(self, *derived: str) -> DataFrame:
+        """The delivered views of the reporting span, with their ``day`` and other such columns."""
+        in_span = self._read().where(self.inputs.span.contains("first_event"))
+        return as_views(in_span).select(*self.columns, "day", *derived)
 
     def drain(self, stream: DataFrame, absorb: Callable[[DataFrame, int], object]) -> None:
         """Pass each micro-batch of ``stream`` and its number to ``absorb`` until none is left.
@@ -63,15 +59,25 @@ class Deliveries:
         finally:
             query.stop()
 
+    def _read(self) -> DataFrame:
+        spark = self.inputs.spark
+        inbox = Location(spark, self.inputs.path("interactions"))
+        if inbox.is_file():
+            inbox = self._cut_into_deliveries()
+        files_per_batch = min(max(inbox.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        # By default Spark would skip a file that arrives with a modification time a week old.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(INTERACTIONS).options(**options).parquet(inbox.path)
+
     def _cut_into_deliveries(self) -> Location:
         inbox = self.folder / "deliveries"
         if inbox.exists():
             return inbox
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        files_each = max(self.inputs.spark.sparkContext.defaultParallelism // MIN_BATCHES, 1)
-        rows = self.inputs.table("interactions").select("load_date", *self.columns)
-        in_order = rows.repartitionByRange(MIN_BATCHES * files_each, "load_date", "first_event")
-        in_order.write.parquet(draft.path)
+        rows = self.inputs.table("interactions").select(*self.columns)
+        total, cores = rows.count(), self.inputs.spark.sparkContext.defaultParallelism
+        files = MIN_BATCHES * min(total // (MIN_BATCHES * _ROWS_PER_CUT_FILE) + 1, cores)
+        rows.write.option("maxRecordsPerFile", total // files + 1).parquet(draft.path)
         # The file source takes files in the order of their modification times.
         now = int(time.time())
         for position, name in enumerate(draft.names()):

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.measures import totals_of
-from viewtally.operators.kpis import viewer_totals
+from viewtally.functions.measures import ADDITIVE, totals_of
+from viewtally.operators.kpis import audience_kpis, condense
 from viewtally.operators.reach import CHURN_LOOKBACK, active_days, weekly_churn
 from viewtally.operators.subscribers import UNKNOWN_TIER, conform_subscribers
 from viewtally.periods import DaySet, Period
@@ -41,21 +41,20 @@ def stream_daily_tag_kpis(
 
     def absorb(views: DataFrame, batch: int) -> None:
         days = DaySet.of(views)
-        ledger.append(viewer_totals(views, key), batch)
-        figures = (
-            ledger.read(days)
-            .groupBy(*key)
-            .agg(
-                *totals_of("started_views"),
-                F.expr("count(DISTINCT user_id) AS daily_active_users"),
-                *totals_of("completed_views", "views_with_runtime", "total_seconds"),
-            )
+        ledger.append(condense(views, [*key, "user_id"]), batch)
+        figures = audience_kpis(ledger.read(days), key).selectExpr(
+            *key,
+            "started_views",
+            "viewers AS daily_active_users",
+            "completed_views",
+            "views_with_runtime",
+            "total_seconds",
         )
         report.replace(days, figures)
 
     columns = [tag, "user_id", "duration", "runtime"]
     deliveries = Deliveries(Inputs(spark, data_dir, span), f"{report.path}/stream", columns)
-    deliveries.drain(deliveries.views().dropna(subset=[tag]), absorb)
+    deliveries.drain(deliveries.views(*ADDITIVE).dropna(subset=[tag]), absorb)
     return report.read()
 
 

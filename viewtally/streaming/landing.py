@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtally.operators.kpis import audience_kpis
 from viewtally.periods import DaySet, Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.archive import time_status
-from viewtally.sources.inputs import Inputs, with_calendar
+from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.schemas import VIEW
 from viewtally.sources.tables import TableSpec
 from viewtally.streaming.deliveries import Deliveries
 from viewtally.workspace import output_folder, side_by_side
 
-# A view has no id, so all its columns together are its key.
-LANDED_VIEWS = TableSpec("landed_views", key=VIEW.names, dated_by="first_event", grain="day")
+LANDED_VIEWS = TableSpec("landed_views", key=["view_id"], dated_by="first_event", grain="day")
 UNLANDED_ROWS = TableSpec("quarantine/landed_views")
 
 
+def view_id() -> Column:
+    """A 128-bit digest of all of a view's columns, in which a null differs from any value."""
+    content = ", ".join(f"{column} IS NULL, {column}" for column in VIEW.names)
+    return F.expr(f"(xxhash64(1, {content}) AS high, xxhash64(2, {content}) AS low)")
+
+
 def stream_ingest_dedup(
     spark: SparkSession,
     data_dir: str,
@@ -28,8 +34,8 @@ def stream_ingest_dedup(
 ) -> DataFrame:
     """Land delivered views by start day, dropping rows sent twice, and count what has landed.
 
-    Copies of a view start on the same day, so a delivery is compared only with the landed views
-    of its own days. No state is kept besides the table, and copies may arrive any time apart.
+    Copies of a view start on the same day, so a delivery is compared only with the ids landed for
+    its own days. No state is kept besides the table, and copies may arrive any time apart.
     """
     out_dir = output_folder(spark, out_dir)
     landed, quarantine = LANDED_VIEWS.at(spark, out_dir), UNLANDED_ROWS.at(spark, out_dir)
@@ -37,7 +43,8 @@ def stream_ingest_dedup(
     def absorb(rows: DataFrame, batch: int) -> None:
         def land() -> None:
             views = rows.where("status IS NULL").select(*VIEW.names)
-            landed.insert_new(views.distinct(), DaySet.of(views, "first_event"))
+            once_each = views.distinct().withColumn("view_id", view_id())
+            landed.insert_new(once_each, DaySet.of(views, "first_event"))
 
         def set_aside() -> None:
             quarantine.append(rows.where("status IS NOT NULL"), batch)
@@ -46,6 +53,6 @@ def stream_ingest_dedup(
 
     deliveries = Deliveries(Inputs(spark, data_dir, span), f"{landed.path}/stream", VIEW.names)
     deliveries.drain(deliveries.rows().withColumn("status", time_status(span)), absorb)
-    return audience_kpis(with_calendar(landed.read()), ["day"]).selectExpr(
+    return audience_kpis(as_views(landed.read()), ["day"]).selectExpr(
         "day", "started_views AS views", "viewers", "total_seconds"
     )

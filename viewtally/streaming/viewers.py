@@ -18,7 +18,7 @@ from viewtally.settings import LIVE, ON_DEMAND, REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.tables import TableSpec
 from viewtally.streaming.deliveries import Deliveries
-from viewtally.workspace import output_folder
+from viewtally.workspace import materialize, output_folder
 
 # Sessions are filed by their end: a view can only join those that had not long ended.
 SESSIONS = TableSpec("live/sessions", ["user_id", "session_start"], "session_end", grain="week")
@@ -75,7 +75,7 @@ def stream_engaged_audience(
     ledger, members = LOYALTY_LEDGER.at(spark, out_dir), LOYAL_VIEWERS.at(spark, out_dir)
 
     def absorb(views: DataFrame, batch: int) -> None:
-        counts = views.groupBy(*key).agg(F.expr("count(*) AS long_views"))
+        counts = materialize(views.groupBy(*key).agg(F.expr("count(*) AS long_views")))
         first_few = top_k(views, "first_event", (), needed, by=key, ascending=True)
         earliest = first_few.groupBy(*key).agg(F.expr("collect_list(first_event) AS earliest"))
         ledger.append(counts.join(earliest, key), batch)
@@ -139,18 +139,18 @@ def stream_live_to_demand(
 ) -> DataFrame:
     """Match live views with the same viewer's earliest on-demand catch-up of that title.
 
-    Either side may arrive first, so both are kept in a ledger. A delivery redoes only its own
-    viewers and titles, and only for live views up to ``within_days`` before its days.
+    Either side may arrive first, so both are kept in a ledger. A delivery redoes only the live
+    views of its own days and of the ``within_days`` before them.
     """
     out_dir, pair = output_folder(spark, out_dir), ["user_id", "title"]
     ledger, matches = TITLE_STARTS.at(spark, out_dir), CATCH_UPS.at(spark, out_dir)
 
     def absorb(starts: DataFrame, batch: int) -> None:
         days = DaySet.of(starts, "first_event")
-        ledger.append(starts, batch)
-        nearby = ledger.read(days.widened(within_days, within_days))
-        found = catch_ups(nearby.join(starts.select(*pair).distinct(), pair, "left_semi"), within_days)
-        matches.upsert(found.where(days.widened(before=within_days).contains("live_at")))
+        ledger.append(starts.distinct(), batch)
+        found = catch_ups(ledger.read(days.widened(within_days, within_days)), within_days)
+        affected = days.widened(before=within_days)
+        matches.replace(affected, found.where(affected.contains("live_at")))
 
     columns = [*pair, "action_type"]
     deliveries = Deliveries(Inputs(spark, data_dir, span), f"{matches.path}/stream", columns)
