@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from viewtally.jobs import with_inputs
 from viewtally.sources.schemas import INPUT_TABLES
 
 # DuckDB's names for the types that jobs return, and Spark's.
@@ -35,6 +36,17 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of all rows, sorted with nulls last."""
+    rows = map(tuple, result.select(*(columns or result.columns)).collect())
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def ask(data_dir: str | Path, sql: str) -> list[tuple]:
+    """DuckDB's answer to a query that may use the cleaned inputs, such as ``views``."""
+    return connect(data_dir).sql(with_inputs(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
     """Check column names, types and rows, and return the number of rows."""
     expected = connect(data_dir).sql(sql)
@@ -47,7 +59,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
 
 def assert_same_rows(actual: list, expected: list) -> None:
     """Rows may come in any order, and floats may differ in their last digits."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
