@@ -1,5 +1,7 @@
 """Every job whose result can be stated in plain SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -8,13 +10,23 @@ from viewtally.jobs import all_jobs, plain_sql
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    job = STATED[name]
-    assert assert_matches_sql(job(spark, sample_dir), plain_sql(job), sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, messy_dir):
+    """The selected comparisons, run a few at a time because one small job leaves cores idle."""
+    folders = {"sample": sample_dir, "messy": messy_dir}
+
+    def compare(name, inputs):
+        job, data_dir = STATED[name], folders[inputs]
+        return assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["inputs"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("inputs", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables(spark, messy_dir, name):
-    job = STATED[name]
-    assert assert_matches_sql(job(spark, messy_dir), plain_sql(job), messy_dir) > 0
+def test_job_returns_the_rows_of_its_sql(comparisons, name, inputs):
+    matching_rows = comparisons[name, inputs].result()
+    assert matching_rows > 0

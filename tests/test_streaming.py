@@ -81,6 +81,15 @@ def test_a_title_pushed_out_of_a_chart_can_come_back_with_all_its_views(after):
     assert chart("A") == [("A", 2)]
 
 
+def test_a_closed_hour_ignores_views_that_come_too_late(after):
+    def counts(*starts):
+        rows = [view("u1", start, title="A") for start in starts]
+        return [row[3] for row in after(charts.stream_hourly_top_titles, *rows, close_after_days=2)]
+
+    assert counts("2017-05-01 20:15", "2017-05-09 20:15") == [1, 1]
+    assert counts("2017-05-01 20:20", "2017-05-09 20:20") == [1, 2]
+
+
 def test_an_alert_is_closed_by_a_return_and_withdrawn_by_a_late_view(after):
     def alerts(start):
         job = viewers.stream_hibernation_alerts

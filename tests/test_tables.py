@@ -6,6 +6,7 @@ import pytest
 from tests.building import frame
 from tests.comparing import rows_of
 from viewtally.periods import DaySet, Period
+from viewtally.plans.serving import Lookup
 from viewtally.sources.tables import StoredTable, TableSpec
 
 APRIL_1, APRIL_2, MAY_1 = date(2017, 4, 1), date(2017, 4, 2), date(2017, 5, 1)
@@ -92,3 +93,10 @@ def test_a_table_can_be_opened_by_its_path(spark, table):
 def test_rows_of_another_shape_are_refused(table, rows):
     with pytest.raises(ValueError, match="holds"):
         table.upsert(rows(*STORED).drop("n"))
+
+
+def test_lookups_combine_their_conditions(table):
+    april = Period(end=MAY_1)
+    assert rows_of(Lookup(days=april, fields=["name"]).rows(table)) == [STORED[0], STORED[2]]
+    assert rows_of(Lookup({"name": None}, days=april, time_column="day").count(table)) == [(1,)]
+    assert rows_of(Lookup(predicate="n > 1").count(table)) == [(0,)]

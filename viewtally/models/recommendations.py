@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.operators.rankings import count_views, rank_all, top_k
@@ -42,10 +42,8 @@ def title_recommendations(
     """
     inputs, out_dir = Inputs(spark, data_dir, span), output_folder(spark, out_dir)
     training = inputs.views(Period(end=cutoff)).dropna(subset=["user_id", "title"])
-    # Interest grows slowly with repeated views, so that a venue's loop does not set the fashion.
-    seen = materialize(
-        count_views(training, "user_id", "title").withColumn("interest", F.log1p("views"))
-    )
+    counts = count_views(training, "user_id", "title")
+    seen = materialize(counts.withColumn("interest", _interest()))
     shelves = _shelves(training, seen)
     table = RECOMMENDATIONS.at(spark, out_dir).overwrite(_by_taste(seen, shelves, limit))
 
@@ -54,6 +52,15 @@ def title_recommendations(
     return table.read()
 
 
+def _interest() -> Column:
+    """Grows only slowly with repeated views, so that a venue's loop does not set the fashion.
+
+    It is a whole number of 1024ths. Such numbers add up exactly in any order, which keeps ties
+    between titles the same from run to run.
+    """
+    return F.expr("floor(log1p(views) * 1024) / 1024")
+
+
 def _shelves(views: DataFrame, seen: DataFrame) -> DataFrame:
     """Every title's ``rank`` on three shelves: its usual genre's, ``all`` and ``popular``.
 

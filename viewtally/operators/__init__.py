@@ -4,6 +4,6 @@ Most take ``by``, a list of grouping columns, so that "for every day and every t
 however many days and titles there are. None of them knows where its input is kept.
 
 ``views`` means rows of the interactions table as ``Inputs.views`` and ``as_views`` return them:
-with calendar columns and additive counts. Figures are sums of those counts, so views that were
-already added up by ``kpis.condense`` give the same results as single ones.
+with calendar columns and additive counts. Audience figures, time profiles and rankings are sums of
+those counts, so they can also be taken from views that ``kpis.condense`` has already added up.
 """

@@ -61,9 +61,9 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    count = max(nodes.count(), 1)
+    count, cores = max(nodes.count(), 1), nodes.sparkSession.sparkContext.defaultParallelism
     # The walk stays partitioned by source, so a step shuffles only partial sums of scores.
-    with cached(_walk(nodes, edges, damping, count).repartition("source")) as walk:
+    with cached(_walk(nodes, edges, damping, count).repartition(cores, "source")) as walk:
         state = nodes.sparkSession.range(1).selectExpr("'' AS source", "1D AS mass")
         change = 1.0
         while change >= tolerance:

@@ -49,6 +49,7 @@ def audience_kpis(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_view_ratios(totals: DataFrame) -> DataFrame:
+    """Add the figures that follow from the ``ADDITIVE`` counts alone."""
     return totals.withColumns(
         {
             "total_minutes": F.expr("total_seconds / 60"),
@@ -58,6 +59,7 @@ def with_view_ratios(totals: DataFrame) -> DataFrame:
 
 
 def with_viewer_ratios(totals: DataFrame) -> DataFrame:
+    """Add the averages over the number of ``viewers``."""
     return totals.withColumns(
         {
             "minutes_per_user": minutes_per("total_seconds", "viewers"),
@@ -72,15 +74,13 @@ def genre_count(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return views.groupBy(*by).agg(F.expr("count(DISTINCT category) AS genres"))
 
 
-def with_share(
-    counts: DataFrame, value: str, by: Sequence[str] = (), name: str = "share"
-) -> DataFrame:
-    """Add each row's share of its group's total. Meant for rows that are already aggregated."""
+def with_share(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``share`` of its group's total. Meant for rows that are already aggregated."""
     if by:
         total = F.sum(value).over(Window.partitionBy(*by))
     else:
         total = counts.select(F.sum(value)).scalar()
-    return counts.withColumn(name, ratio(value, total))
+    return counts.withColumn("share", ratio(value, total))
 
 
 def subtotals(views: DataFrame, dimensions: Sequence[str]) -> DataFrame:

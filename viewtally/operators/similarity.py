@@ -130,9 +130,10 @@ def similar_audiences(
     titles = materialize(audiences.join(minima, "title"))
 
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**_HASHES_PER_BAND))
-    proposals = _bucket_mates(_band_buckets(titles.select("title", "minima"), bands, seed))
+    buckets = materialize(_band_buckets(titles.select("title", "minima"), bands, seed))
     # Proposals are small rows that take long to measure, so they must not be merged by size.
-    proposals = proposals.repartition(views.sparkSession.sparkContext.defaultParallelism)
+    cores = views.sparkSession.sparkContext.defaultParallelism
+    proposals = _bucket_mates(buckets).repartition(cores, "title_a", "title_b")
     for side in "ab":
         sketches = titles.selectExpr(f"title AS title_{side}", f"audience AS {side}")
         proposals = proposals.join(sketches, f"title_{side}")
@@ -165,12 +166,20 @@ def _band_buckets(titles: DataFrame, bands: int, seed: int) -> DataFrame:
 
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs of titles that share a bucket. A crowded bucket is cut into tiles."""
-    tiled = (
-        buckets.withColumn("mates", F.expr("count(*) OVER (PARTITION BY bucket)"))
+    """The distinct pairs of titles that share a bucket.
+
+    Titles with one audience meet in every band, so of the buckets with the same members only one
+    is used. A crowded bucket is cut into tiles that different tasks work on.
+    """
+    shared = (
+        buckets.groupBy("bucket")
+        .agg(F.expr("count(*) AS mates"), F.expr("bit_xor(xxhash64(title)) AS members"))
         .where("mates > 1")
-        .withColumn("tiles", F.expr(f"mates DIV {_TITLES_PER_TILE} + 1"))
+        .groupBy("mates", "members")
+        .agg(F.expr("min(bucket) AS bucket"))
+        .selectExpr("bucket", f"mates DIV {_TITLES_PER_TILE} + 1 AS tiles")
     )
+    tiled = buckets.join(shared, "bucket")
     own, every = "pmod(xxhash64(title), tiles)", "explode(sequence(0, tiles - 1))"
     left = tiled.selectExpr("bucket", f"{own} AS tile_a", f"{every} AS tile_b", "title AS title_a")
     right = tiled.selectExpr("bucket", f"{every} AS tile_a", f"{own} AS tile_b", "title AS title_b")

@@ -56,7 +56,8 @@ def approx_tag_reach(
 
     Only the views of the days to ``summarise`` are read; other days' sketches are reused.
     """
-    tagged = stack_tags(Inputs(spark, data_dir, span).views(summarise), tags, ["day", "user_id"])
+    views = Inputs(spark, data_dir, span).views(summarise)
+    tagged = stack_tags(views, tags, keep=["day", "user_id", "started_views"])
     sketches = audience_sketches(tagged, TAG_SKETCHES.key, precision=13)
     stored = TAG_SKETCHES.at(spark, out_dir).upsert(sketches).read(span)
     periods = stored.where(F.col("tag").isin(*tags)).withColumn(

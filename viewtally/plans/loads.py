@@ -27,7 +27,7 @@ from viewtally.sources.line_files import (
 )
 from viewtally.sources.schemas import INPUT_TABLES
 from viewtally.sources.tables import TableSpec
-from viewtally.workspace import fresh_folder, output_folder, side_by_side
+from viewtally.workspace import output_folder, scratch_path, side_by_side
 
 USERS = TableSpec("users", key=["user_id"])
 USER_PACKAGES = TableSpec("user_packages", key=["user_id"])
@@ -81,7 +81,7 @@ def load_package_file(
     Without ``text_path``, the files are first restored from the ``package_lines`` table.
     """
     if text_path is None:
-        text_path = fresh_folder(spark, "package-lines")
+        text_path = scratch_path(spark)
         write_lines(Inputs(spark, data_dir).table("package_lines"), text_path)
     lines = parse_package_lines(read_lines(spark, text_path))
     return _store(USER_PACKAGES, out_dir, classify_packages(lines.accepted), lines.rejected)
@@ -102,7 +102,7 @@ def load_catalog_exports(
     tables are exported first. A collection with a missing or repeated key is not stored.
     """
     out_dir = output_folder(spark, out_dir)
-    exports = export_dir or fresh_folder(spark, "documents")
+    exports = export_dir or scratch_path(spark)
 
     def load(table: TableSpec) -> DataFrame:
         path = f"{exports}/{table.name}"

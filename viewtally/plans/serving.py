@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import month_label
 from viewtally.functions.text import dated_id
-from viewtally.operators.filters import matching, with_fields, with_values
+from viewtally.operators.filters import between, matching, with_fields, with_values
 from viewtally.operators.kpis import audience_kpis, lifetime_totals, roll_up_days, view_totals
 from viewtally.operators.records import union_all
 from viewtally.periods import Period
@@ -30,18 +30,23 @@ ASSET_DAYS = TableSpec("asset_by_day", key=["day", "id"], dated_by="day")
 class Lookup:
     """A question to any stored table. A row must meet all the conditions that are given.
 
-    ``values`` are required values, such as a key or an asset. ``days`` bounds the table's date
-    column, with either end open, and decides which partitions are read. ``fields`` must be present.
+    ``values`` are required values, such as a key or an asset, and ``fields`` must be present.
+    ``days``, with either end open, bounds ``time_column``. By default that is the column which the
+    table is dated by, and only those days' partitions are read.
     """
 
     values: Mapping[str, object] = field(default_factory=dict)
-    days: Period | None = None
     fields: Sequence[str] = ()
+    days: Period | None = None
+    time_column: str | None = None
     predicate: Column | str = "true"
 
     def rows(self, table: StoredTable) -> DataFrame:
-        found = with_values(table.read(self.days), self.values)
-        return matching(with_fields(found, self.fields), self.predicate)
+        if self.days and self.time_column:
+            found = between(table.read(), self.time_column, self.days.start, self.days.end)
+        else:
+            found = table.read(self.days)
+        return matching(with_fields(with_values(found, self.values), self.fields), self.predicate)
 
     def count(self, table: StoredTable) -> DataFrame:
         """One row with the number of ``matches``."""

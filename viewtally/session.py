@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report has more generated classes than the default cache holds, so reruns would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

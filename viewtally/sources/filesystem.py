@@ -61,6 +61,9 @@ class Location:
     def set_modified(self, milliseconds: int) -> None:
         self._system.setTimes(self._path, milliseconds, -1)
 
-    def remove_at_exit(self) -> None:
-        """Remove a scratch folder, which the caller has just made, when the application ends."""
+    def make_temporary(self) -> None:
+        """Make this folder, which must not exist yet, and remove it when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from viewtally.sources.filesystem import Location
 from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.schemas import INTERACTIONS
+from viewtally.sources.tables import StoredTable, TableSpec
 
 # A backlog is worked off in at least this many micro-batches, of at most this many files.
 MIN_BATCHES = 3
@@ -20,16 +21,19 @@ _ROWS_PER_CUT_FILE = 50_000
 
 
 class Deliveries:
-    """One job's stream of the given ``columns``, with its checkpoint in ``folder``.
+    """The stream of the given ``columns`` that feeds one table.
+
+    Its checkpoint and ledger are kept inside that table's folder, since each is valid only
+    together with the others.
 
     Where the interactions table is a folder, every file that lands in it is a delivery. A table
     that is a single file cannot be streamed in parts, so on the first run it is cut into
     deliveries in the order of its rows, which is the order in which they arrived.
     """
 
-    def __init__(self, inputs: Inputs, folder: str, columns: Sequence[str]) -> None:
+    def __init__(self, inputs: Inputs, table: StoredTable, columns: Sequence[str]) -> None:
         self.inputs = inputs
-        self.folder = Location(inputs.spark, folder)
+        self.folder = Location(inputs.spark, f"{table.path}/stream")
         self.columns = list(dict.fromkeys(["first_event", *columns]))
 
     def rows(self) -> DataFrame:
@@ -41,6 +45,10 @@ class Deliveries:
         in_span = self._read().where(self.inputs.span.contains("first_event"))
         return as_views(in_span).select(*self.columns, "day", *derived)
 
+    def ledger(self, dated_by: str | None = None) -> StoredTable:
+        """A table for what the job must remember of earlier deliveries."""
+        return TableSpec("ledger", (), dated_by, "week").at(self.inputs.spark, self.folder.path)
+
     def drain(self, stream: DataFrame, absorb: Callable[[DataFrame, int], object]) -> None:
         """Pass each micro-batch of ``stream`` and its number to ``absorb`` until none is left.
 

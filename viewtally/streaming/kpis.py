@@ -15,9 +15,7 @@ from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import TAGS, require_known
 from viewtally.sources.tables import TableSpec
 from viewtally.streaming.deliveries import Deliveries
-from viewtally.workspace import output_folder
 
-ACTIVE_DAYS = TableSpec("live/active_days", dated_by="day", grain="week")
 WEEKLY_AUDIENCE = TableSpec("live/weekly_audience", key=["day"], dated_by="day")
 TIER_DAYS = TableSpec("live/by_tier", key=["day", "tier"], dated_by="day")
 
@@ -35,9 +33,11 @@ def stream_daily_tag_kpis(
     Each delivery is summed per viewer into a ledger, from which the days it touches are redone.
     """
     require_known("tags", [tag], TAGS)
-    out_dir, key = output_folder(spark, out_dir), ["day", tag]
-    ledger = TableSpec(f"live/viewers_by_{tag}", dated_by="day", grain="week").at(spark, out_dir)
+    key = ["day", tag]
     report = TableSpec(f"live/by_{tag}", key, dated_by="day").at(spark, out_dir)
+    columns = [tag, "user_id", "duration", "runtime"]
+    deliveries = Deliveries(Inputs(spark, data_dir, span), report, columns)
+    ledger = deliveries.ledger(dated_by="day")
 
     def absorb(views: DataFrame, batch: int) -> None:
         days = DaySet.of(views)
@@ -52,8 +52,6 @@ def stream_daily_tag_kpis(
         )
         report.replace(days, figures)
 
-    columns = [tag, "user_id", "duration", "runtime"]
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{report.path}/stream", columns)
     deliveries.drain(deliveries.views(*ADDITIVE).dropna(subset=[tag]), absorb)
     return report.read()
 
@@ -69,8 +67,9 @@ def stream_weekly_audience(
 
     A view bears on its own day and the 13 after it, so only those are redone.
     """
-    out_dir = output_folder(spark, out_dir)
-    ledger, report = ACTIVE_DAYS.at(spark, out_dir), WEEKLY_AUDIENCE.at(spark, out_dir)
+    report = WEEKLY_AUDIENCE.at(spark, out_dir)
+    deliveries = Deliveries(Inputs(spark, data_dir, span), report, ["user_id"])
+    ledger = deliveries.ledger(dated_by="day")
 
     def absorb(views: DataFrame, batch: int) -> None:
         changed = DaySet.of(views).widened(after=CHURN_LOOKBACK)
@@ -79,7 +78,6 @@ def stream_weekly_audience(
         figures = weekly_churn(viewer_days, span.widened(after=1)).where(changed.contains("day"))
         report.replace(changed, figures.where("weekly_active_users + previous_users > 0"))
 
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{report.path}/stream", ["user_id"])
     deliveries.drain(deliveries.views(), absorb)
     return report.read()
 
@@ -113,6 +111,6 @@ def stream_tier_viewing(
         totals = parts.groupBy(*TIER_DAYS.key).agg(*totals_of("started_views", "total_seconds"))
         report.replace(days, totals, batch)
 
-    deliveries = Deliveries(inputs, f"{report.path}/stream", ["user_id", "duration"])
+    deliveries = Deliveries(inputs, report, ["user_id", "duration"])
     deliveries.drain(deliveries.views(), absorb)
     return report.read()

@@ -51,7 +51,7 @@ def stream_ingest_dedup(
 
         side_by_side(spark, [land, set_aside])
 
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{landed.path}/stream", VIEW.names)
+    deliveries = Deliveries(Inputs(spark, data_dir, span), landed, VIEW.names)
     deliveries.drain(deliveries.rows().withColumn("status", time_status(span)), absorb)
     return audience_kpis(as_views(landed.read()), ["day"]).selectExpr(
         "day", "started_views AS views", "viewers", "total_seconds"

@@ -18,14 +18,12 @@ from viewtally.settings import LIVE, ON_DEMAND, REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.tables import TableSpec
 from viewtally.streaming.deliveries import Deliveries
-from viewtally.workspace import materialize, output_folder
+from viewtally.workspace import materialize
 
 # Sessions are filed by their end: a view can only join those that had not long ended.
 SESSIONS = TableSpec("live/sessions", ["user_id", "session_start"], "session_end", grain="week")
-LOYALTY_LEDGER = TableSpec("live/long_views")
 LOYAL_VIEWERS = TableSpec("live/engaged_audience", key=["title", "user_id"])
 ALERTS = TableSpec("live/hibernation_alerts", key=["user_id"])
-TITLE_STARTS = TableSpec("live/title_starts", dated_by="first_event", grain="week")
 CATCH_UPS = TableSpec("live/catch_ups", key=["user_id", "title", "live_at"], dated_by="live_at")
 
 
@@ -53,7 +51,7 @@ def stream_viewing_sessions(
         sessions.replace(still_open, merge_pieces(pieces, pause), batch)
 
     columns = ["user_id", "duration"]
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{sessions.path}/stream", columns)
+    deliveries = Deliveries(Inputs(spark, data_dir, span), sessions, columns)
     deliveries.drain(deliveries.views(), absorb)
     return sessions.read()
 
@@ -71,8 +69,9 @@ def stream_engaged_audience(
     For every title and viewer in it, a delivery adds to a ledger their number of long views and
     only the earliest few starts, since no later one can be the view that qualifies them.
     """
-    out_dir, key, needed = output_folder(spark, out_dir), LOYAL_VIEWERS.key, loyalty.views + 1
-    ledger, members = LOYALTY_LEDGER.at(spark, out_dir), LOYAL_VIEWERS.at(spark, out_dir)
+    members, key, needed = LOYAL_VIEWERS.at(spark, out_dir), LOYAL_VIEWERS.key, loyalty.views + 1
+    deliveries = Deliveries(Inputs(spark, data_dir, span), members, [*key, "duration"])
+    ledger = deliveries.ledger()
 
     def absorb(views: DataFrame, batch: int) -> None:
         counts = materialize(views.groupBy(*key).agg(F.expr("count(*) AS long_views")))
@@ -88,8 +87,6 @@ def stream_engaged_audience(
         )
         members.upsert(progress.where(f"long_views >= {needed}"))
 
-    columns = [*key, "duration"]
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{members.path}/stream", columns)
     deliveries.drain(long_views(deliveries.views(), loyalty), absorb)
     return members.read()
 
@@ -116,7 +113,7 @@ def stream_hibernation_alerts(
     ))"""
     absences = f"filter({after_each_day}, gap -> (gap.returned_on > gap.alert_day) IS NOT FALSE)"
 
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{alerts.path}/stream", ["user_id"])
+    deliveries = Deliveries(Inputs(spark, data_dir, span), alerts, ["user_id"])
     records = (
         deliveries.views()
         .where("user_id IS NOT NULL")
@@ -142,8 +139,9 @@ def stream_live_to_demand(
     Either side may arrive first, so both are kept in a ledger. A delivery redoes only the live
     views of its own days and of the ``within_days`` before them.
     """
-    out_dir, pair = output_folder(spark, out_dir), ["user_id", "title"]
-    ledger, matches = TITLE_STARTS.at(spark, out_dir), CATCH_UPS.at(spark, out_dir)
+    matches, pair = CATCH_UPS.at(spark, out_dir), ["user_id", "title"]
+    deliveries = Deliveries(Inputs(spark, data_dir, span), matches, [*pair, "action_type"])
+    ledger = deliveries.ledger(dated_by="first_event")
 
     def absorb(starts: DataFrame, batch: int) -> None:
         days = DaySet.of(starts, "first_event")
@@ -152,8 +150,6 @@ def stream_live_to_demand(
         affected = days.widened(before=within_days)
         matches.replace(affected, found.where(affected.contains("live_at")))
 
-    columns = [*pair, "action_type"]
-    deliveries = Deliveries(Inputs(spark, data_dir, span), f"{matches.path}/stream", columns)
     views = in_segment(deliveries.views().dropna(), "action_type", [LIVE, *ON_DEMAND])
     starts = views.selectExpr(*pair, "first_event", f"action_type = '{LIVE}' AS is_live")
     deliveries.drain(starts, absorb)

@@ -32,27 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The caller's folder for a job's tables, or else a new one in the shared folder."""
+    return str(out_dir).rstrip("/") if out_dir else _unused_path(spark, "tables")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's folder for a job's tables, or else a fresh one."""
-    return str(out_dir).rstrip("/") if out_dir else fresh_folder(spark, "tables")
+def scratch_path(spark: SparkSession) -> str:
+    """A free path in a shared folder that is made here and removed when the application ends."""
+    folder = Location(spark, _unused_path(spark, "scratch"))
+    folder.make_temporary()
+    return f"{folder.path}/files"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and return a scan of the result.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
-    The folder made here is removed when the application ends.
     """
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "step")
+    path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
-    Location(spark, path).remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
@@ -69,3 +68,7 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
