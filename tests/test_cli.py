@@ -5,10 +5,23 @@ import pytest
 from tests.comparing import rows_of
 from viewtally.cli import build_parser, main
 from viewtally.jobs import all_jobs
+from viewtally.operators.loyalty import Loyalty
 from viewtally.periods import Period
 from viewtally.plans.discovery import title_discovery
 
 
+@pytest.fixture
+def run(spark, capsys, monkeypatch):
+    """Runs a command in the tests' session and returns what it printed."""
+    monkeypatch.setattr("viewtally.cli.build_session", lambda master: spark)
+
+    def command(*arguments):
+        main(arguments)
+        return capsys.readouterr().out
+
+    return command
+
+
 def test_options_become_the_jobs_arguments():
     line = "title_discovery in --anchor 2017-06-01 --genres a b --no-refresh --span 2017-05-01.."
     options = build_parser().parse_args(line.split())
@@ -16,6 +29,8 @@ def test_options_become_the_jobs_arguments():
     assert (options.genres, options.refresh) == (["a", "b"], False)
     assert (options.anchor, options.span) == (date(2017, 6, 1), Period(date(2017, 5, 1)))
     assert "popular_views" not in options
+    options = build_parser().parse_args(["engaged_audience", "in", "--loyalty", "5,600"])
+    assert options.loyalty == Loyalty(views=5, seconds=600)
 
 
 def test_every_job_has_help(capsys):
@@ -26,9 +41,14 @@ def test_every_job_has_help(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
-def test_a_job_runs_prints_and_saves(spark, messy_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("viewtally.cli.build_session", lambda master: spark)
-    main(["subscribers_by_tier", messy_dir, "--save", str(tmp_path / "tiers")])
-    assert "unknown" in capsys.readouterr().out
+def test_a_job_runs_prints_and_saves(spark, run, messy_dir, tmp_path):
+    assert "unknown" in run("subscribers_by_tier", messy_dir, "--save", str(tmp_path / "tiers"))
     saved = spark.read.parquet(str(tmp_path / "tiers"))
     assert rows_of(saved, "tier") == [("T1",), ("T2",), ("T3",), ("unknown",)]
+
+
+def test_a_stored_table_can_be_looked_up(run, messy_dir, out_dir):
+    assert run("load_channel_file", messy_dir, "--out-dir", out_dir, "--show", "0") == ""
+    question = ("lookup", f"{out_dir}/channels", "--where", "channel_id = 'ch4'")
+    assert "|ch4|X|" in run(*question).replace(" ", "")
+    assert "|1|" in run(*question, "--count").replace(" ", "")

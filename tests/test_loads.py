@@ -10,9 +10,10 @@ from viewtally.periods import Period
 from viewtally.plans import loads
 from viewtally.sources.archive import ViewArchive
 from viewtally.sources.documents import DocumentKeyError
-from viewtally.sources.exports import read_subscriber_export, read_view_exports
+from viewtally.sources.exports import import_exports, read_subscriber_export, read_view_exports
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import VIEW, SchemaError
+from viewtally.streaming.kpis import stream_tier_viewing
 
 
 def test_views_are_clamped_to_the_span(spark, tmp_path):
@@ -120,3 +121,18 @@ def test_a_subscriber_export_may_list_tiers(spark, tmp_path):
         ("u1", "T3", ["FILM", "SPORT"]),
         ("u2", None, []),
     ]
+
+
+def test_imported_exports_feed_loads_and_streams(spark, tmp_path):
+    views, users = str(tmp_path / "views"), str(tmp_path / "users")
+    rows = [("u1", "a", datetime(2017, 4, day), 60) for day in (3, 4)] + [("u1", "a", None, 60)]
+    columns = "userID string, inventoryID string, firstEvent timestamp_ntz, duration int"
+    frame(spark, columns, rows).write.parquet(views)
+    frame(spark, "userID string, basicPackage string", [("u1", "T2")]).write.parquet(users)
+    data_dir = str(tmp_path / "inputs")
+    import_exports(Inputs(spark, data_dir), [views], users, load_date=date(2017, 5, 1))
+
+    loaded = loads.load_monthly_interactions(spark, data_dir)
+    assert rows_of(loaded) == [("no_time", "none", 1, 1, 60), ("ok", "2017-04", 2, 1, 120)]
+    by_tier = [(date(2017, 4, day), "T2", 1, 60) for day in (3, 4)]
+    assert rows_of(stream_tier_viewing(spark, data_dir)) == by_tier

@@ -56,6 +56,13 @@ def test_title_weeks_are_corrected_but_channel_weeks_stay_as_published(spark, tm
     assert rows_of(channels.where("section = 'started-views'"), "value") == [(1.0,)]
 
 
+def test_channel_weeks_that_are_missing_are_filled_in(spark, messy_dir, out_dir):
+    some = {"first_week_end": date(2017, 6, 3), "last_week_end": date(2017, 6, 24)}
+    weekly.weekly_channel_kpis(spark, messy_dir, out_dir, **some)
+    everything = weekly.weekly_channel_kpis(spark, messy_dir, out_dir)
+    assert_matches_sql(everything, plain_sql(weekly.weekly_channel_kpis), messy_dir)
+
+
 def test_differently_cut_weeks_do_not_count_a_day_twice(spark, messy_dir, out_dir):
     weekly.weekly_title_kpis(spark, messy_dir, out_dir, first_week_end=date(2017, 4, 11))
     overview = overviews.title_overview(spark, messy_dir, out_dir)

@@ -1,20 +1,26 @@
 """The command line: ``python -m viewtally JOB DATA_DIR [--out-dir DIR] [options]``.
 
-A job's options are its keyword arguments, so the command line never drifts from the library.
+A command's options are its function's keyword arguments, so they never drift from the library.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
+from pyspark.sql import DataFrame, SparkSession
+
 from viewtally.jobs import Job, all_jobs
+from viewtally.operators.loyalty import Loyalty
 from viewtally.periods import Period
+from viewtally.plans.serving import Lookup
 from viewtally.session import build_session
+from viewtally.sources.tables import StoredTable
 
 
 def parse_period(text: str) -> Period:
@@ -26,6 +32,29 @@ def parse_period(text: str) -> Period:
     )
 
 
+def parse_loyalty(text: str) -> Loyalty:
+    """``VIEWS,SECONDS``: more than so many views, each longer than so many seconds."""
+    views, seconds = text.split(",")
+    return Loyalty(int(views), int(seconds))
+
+
+def lookup(
+    spark: SparkSession,
+    table: str,
+    *,
+    days: Period | None = None,
+    where: str = "true",
+    having_fields: Sequence[str] = (),
+    count: bool = False,
+) -> DataFrame:
+    """Show or count the rows of a stored table; with --save, export them as plain Parquet."""
+    question = Lookup(fields=having_fields, days=days, predicate=where)
+    stored = StoredTable.open(spark, table)
+    return question.count(stored) if count else question.rows(stored)
+
+
+_FOLDERS = {"data_dir": "folder of the input tables", "table": "folder of the stored table"}
+
 # How an argument of each type is read. Arguments of other types can be given only from Python.
 _READERS = {
     str: {},
@@ -35,6 +64,7 @@ _READERS = {
     Fraction: {"type": Fraction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Period: {"type": parse_period, "metavar": "START..END"},
+    Loyalty: {"type": parse_loyalty, "metavar": "VIEWS,SECONDS"},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
 }
@@ -43,11 +73,10 @@ _READERS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("viewtally", description="Audience reports on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted({**all_jobs(), "lookup": lookup}.items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of the input tables")
-        _add_job_options(command, job)
+        _add_arguments(command, job)
         command.add_argument("--master", help="Spark master, if not started by spark-submit")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
@@ -58,6 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("viewtally").setLevel(logging.INFO)
     spark = build_session(master)
     result = job(spark, **options)
     if save:
@@ -67,9 +98,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+    _, (folder, _), *options = inspect.signature(job).parameters.items()
+    command.add_argument(folder, help=_FOLDERS[folder])
+    for name, parameter in options:
         for kind, reader in _READERS.items():
             if hints[name] in (kind, kind | None):
                 about = None if parameter.default is None else f"default: {parameter.default}"

@@ -36,5 +36,6 @@ class Bands:
         return F.element_at(F.lit(self.labels), F.col(number))
 
 
+# Upper edges of the bands: in finished views, and in hours of viewing per day.
 FINISHED_VIEW_BANDS = Bands(edges=(5, 10, 20, 30, 40, 50, 60))
 VIEWING_TIME_BANDS = Bands(edges=(1, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20), unit=3600, suffix=" h")

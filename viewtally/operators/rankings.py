@@ -20,6 +20,7 @@ METRICS = ("views", "minutes", "completion", "user_minutes")
 # A completion ratio is ranked only if it rests on more finished views than this.
 MIN_FINISHED = 100
 
+# The hours in which a view must start to count as late-night viewing.
 LATE_NIGHT_HOURS = (22, 23, 0)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more than this share of the rows is dealt over this many lanes.
 BUSY_SHARE = 0.02
 LANES = 128
 

@@ -13,7 +13,7 @@ from viewtally.functions.measures import ADDITIVE
 from viewtally.functions.text import slug
 from viewtally.operators.clock import time_profile
 from viewtally.operators.grids import fill_grid
-from viewtally.operators.kpis import audience_kpis
+from viewtally.operators.kpis import audience_kpis, condense
 from viewtally.operators.rankings import rank_tags, top_programs_by_views, views_by_action
 from viewtally.operators.reach import CHURN_LOOKBACK, daily_audience
 from viewtally.operators.records import long_form, nest, union_all
@@ -23,8 +23,8 @@ from viewtally.periods import Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import TAGS, require_known
-from viewtally.sources.tables import TableSpec
-from viewtally.workspace import materialize, output_folder, side_by_side
+from viewtally.sources.tables import StoredTable, TableSpec
+from viewtally.workspace import cached, materialize, output_folder, side_by_side
 
 SERVICE = TableSpec("service", key=["day"], dated_by="day")
 TITLE_DASHBOARD = TableSpec("title/by_day", key=["day"], dated_by="day")
@@ -32,7 +32,7 @@ CHANNEL_DASHBOARD = TableSpec("channel/by_day", key=["day"], dated_by="day")
 
 DAILY_TAGS = ("device", "category", "channel_id", "city", "action_type", "title")
 
-# The sections of a dashboard, and the columns of a day's record that hold them.
+# The sections of every dashboard, and the columns of a day's record that hold them.
 _DASHBOARD_SECTIONS = {
     "started-views": "started_views",
     "daily-active-user": "daily_active_users",
@@ -44,7 +44,6 @@ _DASHBOARD_SECTIONS = {
     "unique-user": "total_users",
     "views-by-action": "views_by_action",
     "top-programs": "top_programs",
-    "top-genres": "top_genres",
 }
 
 
@@ -97,10 +96,8 @@ def daily_title_dashboard(
     A genre's share is of the ten genres shown.
     """
     inputs, days = Inputs(spark, data_dir, span), report_days(span, first_day, last_day)
-    records = _dashboard(inputs, days, {"top_genres": "category"}, share_of="top")
     table = TITLE_DASHBOARD.at(spark, out_dir)
-    table.upsert(records.select("day", *_DASHBOARD_SECTIONS.values()))
-    return _dashboard_rows(table.read(days), _DASHBOARD_SECTIONS)
+    return _store_dashboard(table, inputs, days, {"top_genres": "category"}, share_of="top")
 
 
 def daily_channel_dashboard(
@@ -118,11 +115,8 @@ def daily_channel_dashboard(
     """
     inputs, days = Inputs(spark, data_dir, span), report_days(span, first_day, last_day)
     lists = {"top_genres": "category", "top_channels": "channel_name"}
-    sections = {**_DASHBOARD_SECTIONS, "top-channels": "top_channels"}
-    records = _dashboard(inputs, days, lists, share_of="all")
     table = CHANNEL_DASHBOARD.at(spark, out_dir)
-    table.upsert(records.select("day", *sections.values()))
-    return _dashboard_rows(table.read(days), sections)
+    return _store_dashboard(table, inputs, days, lists, share_of="all")
 
 
 def daily_tag_kpis(
@@ -178,27 +172,28 @@ def _headlines(inputs: Inputs, days: Period) -> DataFrame:
     return audience.join(growth, "day")
 
 
-def _dashboard(inputs: Inputs, days: Period, lists: Mapping[str, str], share_of: str) -> DataFrame:
-    """One record per day; ``lists`` maps the columns of the top lists to the tags they rank."""
+def _store_dashboard(
+    table: StoredTable, inputs: Inputs, days: Period, lists: Mapping[str, str], share_of: str
+) -> DataFrame:
+    """Store one record per day. ``lists`` maps the columns of further top lists to their tags."""
     views, by = inputs.views(days), ["day"]
-    actions = nest(
-        views_by_action(views, by), by, "views_by_action", label="action_type", value="share"
-    )
-    programs = nest(
-        top_programs_by_views(views, by=by),
-        by,
-        "top_programs",
-        label="title",
-        channel_name="channel_name",
-        channel_id="channel_id",
-        value="views",
-    )
-    ranked = rank_tags(views, list(lists.values()), ["views"], by=by, share_of=share_of)
-    nested = nest(ranked, [*by, "tag"], "top", label="tag_value", value="share")
-    picked = [f"first(top) FILTER (WHERE tag = '{tag}') AS {name}" for name, tag in lists.items()]
-    tags = nested.groupBy(*by).agg(*map(F.expr, picked))
-    return fill_grid(_headlines(inputs, days), by, actions, programs, tags)
+    sections = {**_DASHBOARD_SECTIONS, **{name.replace("_", "-"): name for name in lists}}
+    program = {"label": "title", "channel_name": "channel_name", "channel_id": "channel_id"}
+    with cached(condense(views, [*by, "action_type", *lists.values()])) as mix:
+        actions = views_by_action(mix, by)
+        records = fill_grid(
+            _headlines(inputs, days),
+            by,
+            nest(actions, by, "views_by_action", label="action_type", value="share"),
+            nest(top_programs_by_views(views, by=by), by, "top_programs", **program, value="views"),
+            _top_lists(mix, lists, share_of),
+        )
+        table.upsert(records.select(*by, *sections.values()))
+    return long_form(table.read(days), by, sections, details=list(program))
 
 
-def _dashboard_rows(records: DataFrame, sections: Mapping[str, str]) -> DataFrame:
-    return long_form(records, ["day"], sections, details=["label", "channel_name", "channel_id"])
+def _top_lists(views: DataFrame, lists: Mapping[str, str], share_of: str) -> DataFrame:
+    ranked = rank_tags(views, list(lists.values()), ["views"], by=["day"], share_of=share_of)
+    nested = nest(ranked, ["day", "tag"], "top", label="tag_value", value="share")
+    picked = [f"first(top) FILTER (WHERE tag = '{tag}') AS {name}" for name, tag in lists.items()]
+    return nested.groupBy("day").agg(*map(F.expr, picked))

@@ -35,6 +35,7 @@ from viewtally.workspace import output_folder
 TITLE_DISCOVERY = TableSpec("title/discovery", key=["board"])
 CHANNEL_DISCOVERY = TableSpec("channel/discovery", key=["board"])
 
+# The ids of the boards that rank the week's tag values, and what each lists.
 _GENRE_LEADERS = {
     "genre-completion": Ranking("category", "completion"),
     "genre-viewtime": Ranking("category", "user_minutes"),

@@ -33,6 +33,7 @@ from viewtally.sources.tables import TableSpec
 TITLE_SERVICE_OVERVIEW = TableSpec("title/overview", key=["section"])
 CHANNEL_SERVICE_OVERVIEW = TableSpec("channel/overview", key=["section"])
 
+# The ids of the overviews' sections, and what the ranked ones list.
 _GENRE_RANKINGS = {
     "genre-by-viewtime": Ranking("category", "minutes", 20),
     "genre-by-completion-ratio": Ranking("category", "completion", 20),

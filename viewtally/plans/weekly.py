@@ -12,7 +12,7 @@ from viewtally.operators.grids import fill_grid
 from viewtally.operators.kpis import audience_kpis
 from viewtally.operators.rankings import rank_tags, top_programs_by_views
 from viewtally.operators.records import long_form, nest
-from viewtally.periods import Period
+from viewtally.periods import DaySet, Period
 from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.tables import TableSpec
@@ -65,22 +65,29 @@ def weekly_channel_kpis(
 ) -> DataFrame:
     """Store every tracked channel's weekly figures, top programmes and top genres.
 
-    A week that is already stored has been published and is never replaced.
+    A week that is already stored has been published: it is neither replaced nor computed again.
     """
     inputs = Inputs(spark, data_dir, span)
     weeks = CHANNEL_PROFILE.weeks(span, first_week_end, last_week_end)
-    views, key = inputs.weekly_views(weeks), CHANNEL_WEEKS.key
+    table, key = CHANNEL_WEEKS.at(spark, out_dir), CHANNEL_WEEKS.key
+    grid = inputs.tracked_channels().select(each_week_end(weeks).alias("week_end"), "channel_id")
+    due = None
+    if table.exists():
+        grid = grid.join(table.read(weeks.ends), key, "left_anti")
+        due = DaySet.of(grid, "week_end")
+
+    views = inputs.weekly_views(weeks, due)
     programs = top_programs_by_views(views, by=key, channel=["channel_name"])
     program = {"label": "title", "channel_name": "channel_name"}
     genres = rank_tags(views, ["category"], ["views"], by=key, share_of="all")
     records = fill_grid(
-        inputs.tracked_channels().select(each_week_end(weeks).alias("week_end"), "channel_id"),
+        grid,
         key,
         _figures(views, key),
         nest(programs, key, "top_programs", **program, value="views"),
         nest(genres, key, "top_genres", label="tag_value", value="share"),
     )
-    stored = CHANNEL_WEEKS.at(spark, out_dir).insert_new(records, weeks.ends).read(weeks.ends)
+    stored = table.insert_new(records, weeks.ends).read(weeks.ends)
     return long_form(stored, key, _CHANNEL_SECTIONS, details=["label", "channel_name"])
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from viewtally.functions.dates import start_day
+from viewtally.sources.inputs import DATE_PARTITION, Inputs
 from viewtally.sources.schemas import SUBSCRIBERS, VIEW, require_known
 
 # The exports' field names, and the columns they become. Other fields keep their names.
@@ -48,6 +51,21 @@ def read_subscriber_export(spark: SparkSession, path: str) -> DataFrame:
     return _conform(export, SUBSCRIBERS, ["user_id"])
 
 
+def import_exports(
+    inputs: Inputs, view_paths: Sequence[str], subscriber_path: str, load_date: date
+) -> None:
+    """Make the ``interactions`` and ``subscribers`` inputs, which must not exist yet, from exports.
+
+    The views are partitioned by their start date, so that jobs can skip the days they do not need.
+    """
+    views = read_view_exports(inputs.spark, view_paths).withColumns(
+        {"load_date": F.lit(load_date), DATE_PARTITION: start_day()}
+    )
+    by_day = views.hint("rebalance", DATE_PARTITION)
+    by_day.write.parquet(inputs.path("interactions"), partitionBy=DATE_PARTITION)
+    read_subscriber_export(inputs.spark, subscriber_path).write.parquet(inputs.path("subscribers"))
+
+
 def _conform(export: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
     require_known("columns", required, export.columns)
     absent = {name: F.lit(None) for name in schema.names if name not in export.columns}

@@ -52,9 +52,10 @@ class Inputs:
             rows = rows.where(f"first_event > DATE '{(days & self.span).start}'")
         return as_views(rows.drop(DATE_PARTITION))
 
-    def weekly_views(self, weeks: Weeks) -> DataFrame:
-        """The views of the given weeks, with ``week_end`` following those weeks."""
-        return self.views(weeks.period).withColumn("week_end", week_end("day", weeks.weekday))
+    def weekly_views(self, weeks: Weeks, ends: DaySet | None = None) -> DataFrame:
+        """The views of the weeks, or of those with the given ``ends``, under their ``week_end``."""
+        days = weeks.period if ends is None else ends.widened(before=6)
+        return self.views(days).withColumn("week_end", week_end("day", weeks.weekday))
 
     @property
     def weeks(self) -> Weeks:

@@ -14,6 +14,7 @@ expects one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -28,6 +29,8 @@ from viewtally.periods import DaySet, Period
 from viewtally.sources.filesystem import Location
 from viewtally.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 _PARTITION = "period"
 
 
@@ -177,6 +180,7 @@ class StoredTable:
             version = _Version(number, schema, folders, current.batch if batch is None else batch)
             text = json.dumps({"spec": asdict(self.spec), "version": asdict(version)})
             Location(self.spark, f"{self.path}/versions").publish_text(f"{number:08d}.json", text)
+            logger.info("published version %d of %s", number, self.path)
         return self
 
     def _write(self, rows: DataFrame) -> list[str]:
