@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from viewtally.jobs import all_jobs, plain_sql
 from viewtally.operators.rankings import rank_tags
 from viewtally.operators.reach import daily_audience
-from viewtally.operators.skew import lookup_join
+from viewtally.operators.skew import lookup_join, split_busiest
 from viewtally.periods import Period
 from viewtally.plans.summaries import audience_summary
 from viewtally.settings import REPORTING_SPAN
@@ -96,3 +96,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_busiest_keys_are_split_off(spark, monkeypatch):
+    monkeypatch.setattr("viewtally.operators.skew.MAX_SPLIT_KEYS", 1)
+    key = "CASE WHEN id < 3000 THEN 'venue' WHEN id < 5000 THEN 'hotel' ELSE string(id) END"
+    ordinary, busy = split_busiest(spark.range(6000).selectExpr(f"{key} AS user_id"), "user_id")
+    assert (ordinary.count(), rows_of(busy.groupBy("user_id").count())) == (3000, [("venue", 3000)])

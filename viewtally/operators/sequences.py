@@ -1,17 +1,18 @@
 """What viewers watch next.
 
-A viewer's views are never sorted in one task, since one account may hold a large share of all
-views. They are ordered within blocks of time, which only a row or two per block link.
+One account may hold a large share of all views, and must not be sorted in one task. Its views are
+ordered within blocks of time, which only a row or two per block link.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import elapsed
 from viewtally.functions.measures import finished, ratio
 from viewtally.operators.kpis import with_share
+from viewtally.operators.skew import split_busiest
 
 # The next view counts as a move only if it starts within this many seconds of the one before.
 MOVE_SECONDS = 7200
@@ -27,23 +28,39 @@ def title_starts(views: DataFrame) -> DataFrame:
 
 def title_moves(views: DataFrame, within: int = MOVE_SECONDS) -> DataFrame:
     """One row each time a viewer turns from one title straight to a different one."""
-    start = F.struct("first_event", "title")
-    in_hour = Window.partitionBy("user_id", "clock_hour").orderBy("first_event", "title")
-    # The first and last start of every hour meet in one lane; the others stay with their hour.
-    in_lane = Window.partitionBy("user_id", "lane").orderBy("first_event", "title")
+    ordinary, busy = split_busiest(title_starts(views), "user_id")
     return (
-        title_starts(views)
-        .distinct()
-        .withColumn("clock_hour", elapsed("first_event", "1 HOUR"))
-        .withColumns({"next": F.lead(start).over(in_hour), "place": F.row_number().over(in_hour)})
-        .withColumn("lane", F.expr("if(place = 1 OR next IS NULL, NULL, clock_hour)"))
-        .withColumn("next", F.coalesce("next", F.lead(start).over(in_lane)))
+        ordinary.withColumn("next", _next_start("user_id"))
+        .unionByName(_with_next_start_by_hour(busy))
         .where("next.title != title")
         .where(f"next.first_event <= first_event + INTERVAL {within} SECONDS")
         .selectExpr("user_id", "title AS from_title", "next.title AS to_title")
     )
 
 
+def _in_order(*group: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("first_event", "title")
+
+
+def _next_start(*group: str) -> Column:
+    return F.lead(F.struct("first_event", "title")).over(_in_order(*group))
+
+
+def _with_next_start_by_hour(starts: DataFrame) -> DataFrame:
+    """Add each viewer's ``next`` start while sorting no more than one hour of theirs at a time.
+
+    To link the hours, their first and last starts meet in one lane; the rest stay in their hour's.
+    """
+    hour = ("user_id", "clock_hour")
+    return (
+        starts.distinct()
+        .withColumn("clock_hour", elapsed("first_event", "1 HOUR"))
+        .withColumns({"next": _next_start(*hour), "place": F.row_number().over(_in_order(*hour))})
+        .withColumn("lane", F.expr("if(place = 1 OR next IS NULL, NULL, clock_hour)"))
+        .select(*starts.columns, F.coalesce("next", _next_start("user_id", "lane")).alias("next"))
+    )
+
+
 def transitions(views: DataFrame, within: int = MOVE_SECONDS) -> DataFrame:
     """Per pair of titles: ``moves``, ``viewers`` and the ``share`` of the first one's moves."""
     counts = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import elapsed, view_end
+from viewtally.operators.skew import split_busiest
 
 # A view opens a new session if it starts more than this long after all earlier ones have ended.
 PAUSE_SECONDS = 1800
@@ -28,17 +29,20 @@ def merge_pieces(pieces: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
 def sessionize(views: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     """One row per session: its start, end, views, watched seconds and distinct titles.
 
-    A venue's session may last for months, so its titles are counted by aggregation and never
-    gathered in one place.
+    An ordinary viewer's views are simply sorted, which takes one shuffle. The busiest accounts'
+    sessions are found on their slots and handed back to the slots' titles, so that not even a
+    session lasting for months is gathered in one task.
     """
-    slots = _numbered(session_pieces(views, pause), pause).select("user_id", "slot", "session")
-    return (
-        _slotted(views, pause)
-        .join(slots, ["user_id", "slot"])
-        .groupBy("user_id", "session")
-        .agg(*_combined(), F.expr("count(DISTINCT title) AS titles"))
-        .drop("session")
-    )
+    ordinary, busy = split_busiest(_slotted(views, pause), "user_id")
+    titles = busy.groupBy("user_id", "slot", "title").agg(*_combined())
+    slots = _numbered(titles.groupBy("user_id", "slot").agg(*_combined()), pause)
+    placed = titles.join(slots.select("user_id", "slot", "session"), ["user_id", "slot"])
+    return _with_titles(_numbered(ordinary, pause)).union(_with_titles(placed))
+
+
+def _with_titles(numbered: DataFrame) -> DataFrame:
+    titles = F.expr("count(DISTINCT title) AS titles")
+    return numbered.groupBy("user_id", "session").agg(*_combined(), titles).drop("session")
 
 
 def _slotted(views: DataFrame, pause: int) -> DataFrame:

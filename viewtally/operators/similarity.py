@@ -119,7 +119,8 @@ def similar_audiences(
     audiences = (
         hashed.groupBy("title")
         .agg(F.expr("theta_sketch_agg(viewer, 12) AS audience"))
-        .where(f"theta_sketch_estimate(audience) >= {min_viewers}")
+        .withColumn("size", F.theta_sketch_estimate("audience"))
+        .where(f"size >= {min_viewers}")
     )
     minima = (
         hashed.groupBy("title", F.expr(f"pmod(viewer, {_BINS})"))
@@ -133,14 +134,16 @@ def similar_audiences(
     buckets = materialize(_band_buckets(titles.select("title", "minima"), bands, seed))
     # Proposals are small rows that take long to measure, so they must not be merged by size.
     cores = views.sparkSession.sparkContext.defaultParallelism
-    proposals = _bucket_mates(buckets).repartition(cores, "title_a", "title_b")
+    proposals = _bucket_mates(buckets).repartition(cores)
     for side in "ab":
-        sketches = titles.selectExpr(f"title AS title_{side}", f"audience AS {side}")
-        proposals = proposals.join(sketches, f"title_{side}")
-    both, either = "theta_intersection(a, b)", "theta_union(a, b, 13)"
-    similarity = f"least(theta_sketch_estimate({both}) / theta_sketch_estimate({either}), 1)"
-    measured = proposals.selectExpr("title_a", "title_b", f"{similarity} AS similarity")
-    return measured.where(f"similarity >= {0.9 * threshold}")
+        names = [f"{column} AS {column}_{side}" for column in ("title", "audience", "size")]
+        proposals = proposals.join(titles.selectExpr(*names), f"title_{side}")
+    both = F.expr("theta_sketch_estimate(theta_intersection(audience_a, audience_b))")
+    return (
+        proposals.withColumn("shared", F.least(both, "size_a", "size_b"))
+        .selectExpr("title_a", "title_b", "shared / (size_a + size_b - shared) AS similarity")
+        .where(f"similarity >= {0.9 * threshold}")
+    )
 
 
 def _band_buckets(titles: DataFrame, bands: int, seed: int) -> DataFrame:

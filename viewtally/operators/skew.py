@@ -1,4 +1,4 @@
-"""Joining single views to a lookup table when some keys hold a large share of the views."""
+"""Joins and windows over single views when some keys hold a large share of the views."""
 
 from __future__ import annotations
 
@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 BUSY_SHARE = 0.02
 LANES = 128
 
+# At most this many keys are split off, and only those with more than this many rows.
+MAX_SPLIT_KEYS = 10_000
+MIN_SPLIT_ROWS = 1000
+
+
+def split_busiest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary values of a non-null key, and those of its busiest values.
+
+    An ordinary value has at most ``MIN_SPLIT_ROWS`` rows or one in ``MAX_SPLIT_KEYS`` of all
+    rows, so it is safe to sort in one task. The same limit bounds the list that is broadcast.
+    """
+    counts = rows.groupBy(key).count().where(f"count > {MIN_SPLIT_ROWS}")
+    busiest = F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_SPLIT_KEYS).select(key))
+    return rows.join(busiest, key, "left_anti"), rows.join(busiest, key, "left_semi")
+
 
 def busy_keys(rows: DataFrame, keys: Sequence[str], share: float = BUSY_SHARE) -> dict[str, list]:
     """Per key column, up to ``1 / share`` values, among them all that hold more than that share.
