@@ -26,6 +26,11 @@ def test_views_are_clamped_to_the_span(spark, tmp_path):
     assert (outside.count(), outside.dtypes) == (0, inputs.views().dtypes)
 
 
+def test_the_span_must_be_bounded(spark, empty_dir):
+    with pytest.raises(ValueError, match="span"):
+        Inputs(spark, empty_dir, Period(date(2017, 4, 1)))
+
+
 def test_archive_holds_every_row_unchanged_however_often_it_is_loaded(spark, messy_dir, out_dir):
     for _ in range(2):
         loads.load_monthly_interactions(spark, messy_dir, out_dir)

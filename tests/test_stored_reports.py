@@ -1,15 +1,16 @@
 """What reruns, partial runs, late views and stops do to the stored reports."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from tests.building import view, write_inputs
+from tests.building import messy_tables, view, write_inputs
 from tests.comparing import ask, assert_matches_sql, rows_of
 from viewtally.jobs import plain_sql
 from viewtally.periods import DaySet, Period
 from viewtally.plans import daily, discovery, overviews, plots, service, serving, upkeep, weekly
 from viewtally.plans.profiles import STAGES, run_profile_reports
+from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.schemas import SchemaError
 
 
@@ -169,3 +170,16 @@ def test_a_run_for_an_anchor_publishes_no_later_day_and_no_unfinished_week(
     assert DaySet.of(daily.SERVICE.at(spark, out_dir).read()).days == set(days.values())
     weeks = DaySet.of(weekly.CHANNEL_WEEKS.at(spark, out_dir).read(), "week_end")
     assert weeks.days == {date(2017, 6, 24)}
+
+
+def test_reports_follow_another_span(spark, tmp_path):
+    shift, tables = timedelta(weeks=140), messy_tables(size=500)
+    original = write_inputs(tmp_path / "original", **tables)
+    tables["interactions"] = [
+        {**row, "first_event": row["first_event"] and row["first_event"] + shift}
+        for row in tables["interactions"]
+    ]
+    span = Period(REPORTING_SPAN.start + shift, REPORTING_SPAN.end + shift)
+    moved = weekly.weekly_title_kpis(spark, write_inputs(tmp_path / "moved", **tables), span=span)
+    moved_back = moved.withColumn("week_end", moved["week_end"] - shift.days)
+    assert_matches_sql(moved_back, plain_sql(weekly.weekly_title_kpis), original)

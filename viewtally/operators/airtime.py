@@ -25,9 +25,27 @@ _ETERNITY_SECONDS = 10**12
 def peak_concurrency(views: DataFrame, span: Period) -> DataFrame:
     """Per channel and day, the largest audience at a whole minute and the sum over all minutes.
 
-    A viewer's presence in an hour is a mask with one bit per minute. Combining the masks with
-    ``bit_or`` counts overlapping views once, before the shuffle and without sorting anything. The
-    audience is then the running sum of arrivals and departures, over at most a row per minute.
+    The audience is the running sum of arrivals and departures, over at most one row per minute.
+    """
+    so_far = "OVER (PARTITION BY channel_id, day ORDER BY minute ROWS UNBOUNDED PRECEDING)"
+    peak_minute = "min_by(minute, (-audience, minute))"
+    return (
+        _audience_changes(_presence(views, span), span)
+        .withColumn("audience", F.expr(f"sum(change) {so_far}"))
+        .groupBy("channel_id", "day")
+        .agg(
+            F.expr("max(audience) AS peak_viewers"),
+            F.expr(f"CAST(day AS TIMESTAMP_NTZ) + {peak_minute} * INTERVAL 1 MINUTE AS peak_at"),
+            # Every stay adds its minute of departure and takes away its minute of arrival.
+            F.expr("sum(-change * minute) AS viewer_minutes"),
+        )
+    )
+
+
+def _presence(views: DataFrame, span: Period) -> DataFrame:
+    """Per channel, hour and viewer, a mask with a bit for every whole minute that they covered.
+
+    Combining masks counts overlapping views once, before the shuffle and without any sorting.
     """
     minutes = _stretches(views, span).selectExpr(
         "channel_id",
@@ -37,13 +55,17 @@ def peak_concurrency(views: DataFrame, span: Period) -> DataFrame:
     )
     up_to_last = "shiftleft(2L, int(least(last_minute - clock_hour * 60, 59)))"
     before_first = "shiftleft(1L, int(greatest(first_minute - clock_hour * 60, 0)))"
-    presence = (
+    return (
         minutes.where("first_minute <= last_minute")
         .selectExpr("*", "explode(sequence(first_minute DIV 60, last_minute DIV 60)) AS clock_hour")
         .groupBy("channel_id", "clock_hour", "user_id")
         .agg(F.expr(f"bit_or({up_to_last} - {before_first}) AS present"))
     )
-    changes = (
+
+
+def _audience_changes(presence: DataFrame, span: Period) -> DataFrame:
+    """Arrivals less departures per channel, day and minute of the day. All leave at midnight."""
+    return (
         presence.withColumn("n", F.expr("explode(sequence(0, 60))"))
         .withColumn("change", F.expr("getbit(present, n) - getbit(shiftleft(present, 1), n)"))
         .where("change != 0")
@@ -53,17 +75,7 @@ def peak_concurrency(views: DataFrame, span: Period) -> DataFrame:
             F.expr("clock_hour % 24 * 60 + n AS minute"),
         )
         .agg(F.expr("sum(change) AS change"))
-    )
-    in_day = "PARTITION BY channel_id, day ORDER BY minute"
-    audiences = changes.where("change != 0").selectExpr(
-        "*",
-        f"sum(change) OVER ({in_day} ROWS UNBOUNDED PRECEDING) AS audience",
-    )
-    peak_minute = "min_by(minute, minute - audience * 1441)"
-    return audiences.groupBy("channel_id", "day").agg(
-        F.expr("max(audience) AS peak_viewers"),
-        F.expr(f"CAST(day AS TIMESTAMP_NTZ) + {peak_minute} * INTERVAL 1 MINUTE AS peak_at"),
-        F.expr("sum(-change * minute) AS viewer_minutes"),
+        .where("change != 0")
     )
 
 
@@ -71,7 +83,7 @@ def rate_broadcasts(views: DataFrame, guide: DataFrame, span: Period) -> DataFra
     """Per guide entry with a channel and a valid slot, the viewing of its channel during the slot.
 
     A view and an entry that share several hours are matched only in the hour in which their
-    overlap begins, so no pair is counted twice.
+    overlap begins, so no pair is counted twice. Copies on either side are merged before they meet.
     """
     entries = guide.where("channel_id IS NOT NULL AND starts_at < ends_at").select(
         "entry_id",
@@ -95,19 +107,21 @@ def rate_broadcasts(views: DataFrame, guide: DataFrame, span: Period) -> DataFra
         .groupBy("channel_id", "user_id", "view_from", "view_to")
         .agg(F.expr("count(*) AS copies"))
     )
+    slot = ["channel_id", "slot_from", "slot_to"]
+    slots = per_hour(entries.select(*slot).distinct(), "slot_from", "slot_to")
     shared_from, shared_to = "greatest(view_from, slot_from)", "least(view_to, slot_to)"
     ratings = (
         per_hour(stretches, "view_from", "view_to")
-        .join(per_hour(entries, "slot_from", "slot_to"), ["channel_id", "clock_hour"])
+        .join(slots, ["channel_id", "clock_hour"])
         .where(f"{shared_from} < {shared_to} AND clock_hour = {hour_of(shared_from)}")
-        .groupBy("entry_id")
+        .groupBy(*slot)
         .agg(
             F.expr("count(DISTINCT user_id) AS viewers"),
             F.expr(f"sum(({shared_to} - {shared_from}) / {_SECOND} * copies) AS watched_seconds"),
         )
     )
     average = F.expr(f"watched_seconds / ((slot_to - slot_from) / {_SECOND}) AS average_audience")
-    rated = fill_grid(entries, ["entry_id"], ratings)
+    rated = fill_grid(entries, slot, ratings)
     return rated.select("entry_id", "channel_id", "viewers", "watched_seconds", average)
 
 

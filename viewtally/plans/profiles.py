@@ -57,7 +57,8 @@ def run_profile_reports(
 
     With an ``anchor``, the reports are as of that day, so no unfinished week is published. Without
     one, each profile's own anchor is used and the whole span is backfilled. ``first_day`` limits
-    how far back the daily and weekly reports are recomputed.
+    how far back the daily and weekly reports are recomputed; earlier ones must already be stored,
+    as lifetime totals are added up from them.
     """
     require_known("profiles", profiles, STAGES)
     out_dir = output_folder(spark, out_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,10 @@ class Inputs:
     data_dir: str
     span: Period = REPORTING_SPAN
 
+    def __post_init__(self) -> None:
+        if not date.min < self.span.start < self.span.end < date.max:
+            raise ValueError(f"the reporting span needs a start and a later end, not {self.span}")
+
     def path(self, name: str) -> str:
         return f"{str(self.data_dir).rstrip('/')}/{name}.parquet"
 
