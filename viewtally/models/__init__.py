@@ -1 +1 @@
-"""Jobs that learn from past viewing. Each measures itself on data that it did not learn from."""
+"""Jobs that learn from past viewing."""

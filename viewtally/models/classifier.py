@@ -1,4 +1,4 @@
-"""Fitting, storing, applying and measuring the models that answer yes-or-no questions."""
+"""Fitting, storing and applying the models that answer yes-or-no questions."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The ROC curve is traced at this many score levels, however many rows there are.
-_ROC_LEVELS = 10_000
-
 
 def fit(examples: DataFrame, width: int, penalty: float = 0.001) -> LogisticRegressionModel:
     """Fit a logistic regression to ``label``, ``weight`` and ``width`` numbers in ``signals``.
@@ -42,18 +39,3 @@ def predict(model: LogisticRegressionModel | str, rows: DataFrame, name: str) ->
     scored = model.transform(rows.withColumn("features", array_to_vector("signals")))
     kept = rows.drop("signals").columns
     return scored.select(*kept, vector_to_array("probability")[1].alias(name))
-
-
-def quality(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row: the number of ``cases``, ``true_rate``, ``mean_score`` and ``roc_auc``."""
-    levels = scored.groupBy(F.expr(f"floor({score} * {_ROC_LEVELS}) AS level")).agg(
-        F.expr(f"double(count_if({label})) AS yes"),
-        F.expr(f"double(count_if(NOT {label})) AS no"),
-        F.expr(f"sum({score}) AS scores"),
-    )
-    return levels.withColumn("beaten", F.expr("sum(no) OVER (ORDER BY level) - no / 2")).selectExpr(
-        "bigint(coalesce(sum(yes + no), 0)) AS cases",
-        "try_divide(sum(yes), sum(yes + no)) AS true_rate",
-        "try_divide(sum(scores), sum(yes + no)) AS mean_score",
-        "try_divide(sum(yes * beaten), sum(yes) * sum(no)) AS roc_auc",
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import finished
-from viewtally.models import classifier
+from viewtally.models import classifier, evaluation
 from viewtally.operators.skew import lookup_join
 from viewtally.operators.tags import stack_tags
 from viewtally.periods import Period
@@ -56,10 +56,11 @@ def completion_prediction(
 
     later = _with_signals(_cases(inputs.views(Period(cutoff))), rates)
     shown = later.select("user_id", "first_event", "inventory_id", "finished", "signals")
-    table = PREDICTIONS.at(spark, out_dir).overwrite(classifier.predict(path, shown, "probability"))
-    measured = classifier.quality(table.read(), "probability", "finished")
-    COMPLETION_QUALITY.at(spark, out_dir).overwrite(measured.withColumn("model", F.lit(path)))
-    return table.read()
+    predicted = classifier.predict(path, shown, "probability")
+    stored = PREDICTIONS.at(spark, out_dir).overwrite(predicted).read()
+    quality = evaluation.quality(stored, "probability", "finished").withColumn("model", F.lit(path))
+    evaluation.report(COMPLETION_QUALITY.at(spark, out_dir), quality)
+    return stored
 
 
 def _cases(views: DataFrame) -> DataFrame:

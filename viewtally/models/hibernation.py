@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import week_end
-from viewtally.models import classifier
+from viewtally.models import classifier, evaluation
 from viewtally.operators.habits import viewer_activity
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
@@ -65,8 +65,8 @@ def hibernation_risk(
     returned = inputs.views(held_out).selectExpr("user_id", "false AS hibernated").distinct()
     outcomes = risks.join(returned, "user_id", "left").fillna(True, ["hibernated"])
     stored = RISKS.at(spark, out_dir).overwrite(outcomes).read()
-    measured = classifier.quality(stored, "risk", "hibernated").withColumn("model", F.lit(path))
-    RISK_QUALITY.at(spark, out_dir).overwrite(measured)
+    measured = evaluation.quality(stored, "risk", "hibernated").withColumn("model", F.lit(path))
+    evaluation.report(RISK_QUALITY.at(spark, out_dir), measured)
     return stored
 
 

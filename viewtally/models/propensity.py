@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.models import classifier
+from viewtally.models import classifier, evaluation
 from viewtally.models.tastes import MIX_WIDTH, genre_counts, mix_vectors
 from viewtally.operators.records import union_all
 from viewtally.operators.subscribers import conform_subscribers
@@ -54,9 +54,7 @@ def addon_propensity(
         return classifier.predict(model, examples.where(in_fold), "propensity")
 
     scored = union_all(side_by_side(spark, [partial(score_fold, fold) for fold in range(folds)]))
-    outputs = {
-        OFFERS.at(spark, out_dir): scored.where("NOT label").select("user_id", "propensity"),
-        PROPENSITY_QUALITY.at(spark, out_dir): classifier.quality(scored, "propensity", "label"),
-    }
-    side_by_side(spark, [partial(table.overwrite, rows) for table, rows in outputs.items()])
+    OFFERS.at(spark, out_dir).overwrite(scored.where("NOT label").select("user_id", "propensity"))
+    measured = evaluation.quality(scored, "propensity", "label")
+    evaluation.report(PROPENSITY_QUALITY.at(spark, out_dir), measured)
     return scored.withColumnRenamed("label", f"has_{addon.lower()}")

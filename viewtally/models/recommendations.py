@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.models import evaluation
 from viewtally.operators.rankings import count_views, rank_all, top_k
 from viewtally.operators.records import union_all
 from viewtally.periods import Period
@@ -48,7 +49,8 @@ def title_recommendations(
     table = RECOMMENDATIONS.at(spark, out_dir).overwrite(_by_taste(seen, shelves, limit))
 
     lists = {"taste": table.read(), "popularity": _by_popularity(seen, shelves, limit)}
-    RECOMMENDATION_QUALITY.at(spark, out_dir).overwrite(_hits(lists, inputs.views(Period(cutoff))))
+    hits = _hits(lists, inputs.views(Period(cutoff)))
+    evaluation.report(RECOMMENDATION_QUALITY.at(spark, out_dir), hits)
     return table.read()
 
 

@@ -21,14 +21,17 @@ def each_of(values: Sequence[str]) -> Column:
 
 
 def day_grid(spark: SparkSession, days: Period) -> DataFrame:
+    """One row per ``day``."""
     return _one_row(spark).select(each_day(days).alias("day"))
 
 
 def week_grid(spark: SparkSession, weeks: Weeks) -> DataFrame:
+    """One row per ``week_end``."""
     return _one_row(spark).select(each_week_end(weeks).alias("week_end"))
 
 
 def value_grid(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """One row per listed value."""
     return _one_row(spark).select(each_of(values).alias(column))
 
 

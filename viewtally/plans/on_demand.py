@@ -46,6 +46,7 @@ _SECTIONS = {
 
 
 def mode_table(action_type: str) -> TableSpec:
+    """The table of one delivery mode's report."""
     return TableSpec(f"channel/on_demand/{quote(action_type, safe='')}", key=["section"])
 
 
