@@ -31,9 +31,8 @@ def test_ids_match_the_library_and_decode_again(vocabulary, library_encoder, tex
 
 
 def test_every_assigned_character_is_split_as_the_library_does(vocabulary, library_encoder):
-    assigned = [
-        c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) not in ("Cn", "Co", "Cs")
-    ]
+    characters = map(chr, range(sys.maxunicode))
+    assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
     text = "".join(f"{c}'s  {c}" for c in assigned[:14_000] + assigned[14_000::20])
     assert vocabulary.encode([text]).to_pylist() == [library_encoder.encode_ordinary(text)]
 
@@ -64,8 +63,9 @@ def test_sample_digests_match_the_library(spark, sample_dir, library_encoder):
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     rows = [*odd_rows(), (1, " " * 300_000 + "end"), (2, "<|endoftext|>")]
-    decoded = decode_ids(encode_texts(documents(spark, rows, clashing=True), vocabulary), vocabulary)
-    found = [(doc_id, bytes(data)) for doc_id, data in decoded.select("doc_id", "decoded").collect()]
+    docs = documents(spark, rows, clashing=True)
+    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    found = decoded.select("doc_id", "decoded").collect()
     assert bag(found) == bag((doc_id, (text or "").encode()) for doc_id, text in rows)
     assert_others_untouched(decoded, "decoded")
     assert decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary).collect() == []

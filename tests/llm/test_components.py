@@ -69,4 +69,4 @@ def test_fetching_gives_the_same_rows_beyond_the_broadcast_bound(spark, monkeypa
 
 def test_slices_are_bounded_and_cover_every_row():
     texts = pa.array(["aaaa", None, "bb", "c" * 20, "", "dddd", "eeee"])
-    assert [(part.start, part.stop) for part in slices(texts, 6)] == [(0, 3), (3, 4), (4, 6), (6, 7)]
+    assert list(slices(texts, 6)) == [slice(0, 3), slice(3, 4), slice(4, 6), slice(6, 7)]

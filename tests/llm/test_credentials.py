@@ -10,8 +10,9 @@ from viewtally.llm.queries import secret_spans
 ACCESS = "AKIA" + "MADEUP00" * 2
 RANDOM = "MadeUp4Test" * 3
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE = (
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 )
@@ -29,7 +30,8 @@ def base_spans(text):
 
 def test_plain_kinds_match_brute_force(spark, sample_dir, tmp_path):
     rng = random.Random(0)
-    pieces = ["token", "API_KEY", "toKen", "ſecret", "=", ": ", "'", "AKIA", "A1B2C3", "0af" * 4, "😀", " "]
+    pieces = ["token", "API_KEY", "toKen", "ſecret", "=", ": ", "'"]
+    pieces += ["AKIA", "A1B2C3", "0af" * 4, "😀", " "]
     rows = read_rows(sample_dir, "documents", "doc_id", "text") + odd_rows()
     rows += [(-n, "".join(rng.choices(pieces, k=60))) for n in range(1, 600)]
     rows += [(-900, "token=" + "a" * 7), (-901, "token=" + "a" * 8), (-902, "é " * 99_999 + ACCESS)]

@@ -15,7 +15,8 @@ SCHEMA = pa.schema(
 
 
 def table(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, r)) for r in rows], SCHEMA))
+    named = [dict(zip(SCHEMA.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, SCHEMA))
 
 
 def brute_force(rows):
@@ -30,7 +31,8 @@ def brute_force(rows):
         links += [(members[one], members[other]) for one, other in pairs]
     ids = [row[0] for row in rows]
     degrees = np.bincount(np.array(links, int).ravel(), minlength=len(rows))
-    return [(n, d, group, n == group) for n, d, group in zip(ids, degrees, component_ids(ids, links))]
+    groups = component_ids(ids, links)
+    return [(n, degree, group, n == group) for n, degree, group in zip(ids, degrees, groups)]
 
 
 def turned(vectors, cosines, rng):
@@ -66,15 +68,16 @@ def test_crowds_blocks_and_odd_rows_match_brute_force(spark):
     rows += [(300 + n, list(vector), 0) for n, vector in enumerate(rng.normal(size=(200, 8)))]
     rows += [(500 + n, rows[0][1], 0) for n in range(40)]
     plain = [1.0, 2, 3, 4, 5, 6, 7, 8]
-    for n, vector in enumerate([None, [], [0.0] * 8, [None, *plain[1:]], [math.nan] * 8, [math.inf] * 8]):
+    unusable = [None, [], [0.0] * 8, [None, *plain[1:]], [math.nan] * 8, [math.inf] * 8]
+    for n, vector in enumerate(unusable):
         rows += [(600 + n, vector, 2), (610 + n, vector, 2)]
-    rows += [(620, plain, None), (621, plain, None), (622, plain, 2), (622, plain, 2), (None, plain, 2)]
+    rows += [(620, plain, None), (621, plain, None)]
+    rows += [(622, plain, 2), (622, plain, 2), (None, plain, 2)]
     rows += [(623, [x * 1e300 for x in plain], 2), (624, [x * 1e-300 for x in plain], 2)]
     rows += [(625, plain, 3), (630, [1.0, 2, 3], 2), (631, [1.0, 2, 3.1], 2), (None, [5.0], 2)]
     search = CosineSearch(recall=1, block_rows=8)
-    found = near_duplicate_vectors(
-        with_clashing(table(spark, rows).withColumnRenamed("label", "shelf")), search, label_col="shelf"
-    )
+    vectors = with_clashing(table(spark, rows).withColumnRenamed("label", "shelf"))
+    found = near_duplicate_vectors(vectors, search, label_col="shelf")
     assert bag(found.collect()) == bag(brute_force(rows))
 
 

@@ -28,7 +28,8 @@ def textbook_entropy(training, text):
         if not seen:
             return probability(gram[1:])
         rare = Counter(counts.values())
-        discount = min(max(rare[1] / (rare[1] + 2 * rare[2]), 0.1), 0.9) if rare[1] + rare[2] else 0.75
+        estimate = rare[1] / (rare[1] + 2 * rare[2]) if rare[1] + rare[2] else 0.75
+        discount = min(max(estimate, 0.1), 0.9)
         own = max(counts[gram] - discount, 0)
         return (own + discount * len(seen) * probability(gram[1:])) / sum(seen)
 
@@ -80,7 +81,8 @@ def test_unknown_languages_are_rejected_and_odd_rows_defined(spark, sample_dir):
 
 
 def test_ties_tiny_languages_and_no_training(spark):
-    rows = [(1, "abc", "yy"), (None, "abc", "xx"), (3, "где", "ru"), (4, None, "zz"), (5, "q", None)]
+    rows = [(1, "abc", "yy"), (None, "abc", "xx"), (3, "где", "ru")]
+    rows += [(4, None, "zz"), (5, "q", None)]
     docs = documents(spark, rows, clashing=True)
     found = identify_languages(docs, fit_languages(docs)).select("doc_id", "language").collect()
     assert {n: dict(found)[n] for n in (1, 3, 4)} == {1: "xx", 3: "ru", 4: "und"}

@@ -44,10 +44,12 @@ def test_lines_across_batches_boundaries_and_odd_rows(spark, set_conf, rule, bat
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng, pool = random.Random(0), [prose(8, seed) for seed in range(60)]
-    rows = [(n, "\n".join([*rng.choices(pool, k=3), f" {BANNER.upper()}\r", ""])) for n in range(90)]
+    padded = f" {BANNER.upper()}\r"
+    rows = [(n, "\n".join([*rng.choices(pool, k=3), padded, ""])) for n in range(90)]
     rows += [(100 + n, f"{'é' * 39}\n{'é' * 40}\n{'É' * 40 if n else ''}") for n in range(5)]
     rows += [(110, "\n".join(["y" * 50] * 9))] * 6
-    rows += [(120, f"{BANNER}\nown\n{BANNER}"), (None, BANNER), (5, f"{BANNER}\nother"), *odd_rows()]
+    rows += [(120, f"{BANNER}\nown\n{BANNER}"), (None, BANNER), (5, f"{BANNER}\nother")]
+    rows += odd_rows()
     docs = documents(spark, rows, clashing=True)
     found = drop_shared_lines(docs, rule)
     assert found.columns == docs.columns

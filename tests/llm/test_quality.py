@@ -32,7 +32,7 @@ def measured(text):
     lines = [line for line in text.split("\n") if line.encode().strip()]
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {n + i for n, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 

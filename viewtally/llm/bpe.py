@@ -142,9 +142,13 @@ def encode_texts(
 
 
 def decode_ids(
-    rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids", bytes_col: str = "decoded"
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    ids_col: str = "token_ids",
+    bytes_col: str = "decoded",
 ) -> DataFrame:
-    """Every row with the bytes that its ids stand for; null if the list or an id is null or unknown.
+    """Every row with the bytes of its ids, or null if the list or an id is null or unknown.
 
     The result is binary, because a part of a text's ids may end within a character.
     """

@@ -70,6 +70,7 @@ class Detector:
 
 
 _IS = r"""["']? *[:=] *["']?"""
+_ACCOUNT = "user(?:name)?|login|(?:user|client|app|account|key)_?s?id"
 
 BASE_DETECTORS = (
     Detector(
@@ -97,7 +98,7 @@ DETECTORS = (
     Detector(
         "account",
         "identifier",
-        rf"(?i)(?:\b|_)(?:user(?:name)?|login|(?:user|client|app|account|key)_?s?id){_IS}([\w.@-]+)",
+        rf"(?i)(?:\b|_)(?:{_ACCOUNT}){_IS}([\w.@-]+)",
         min_chars=2,
         weak=True,
     ),

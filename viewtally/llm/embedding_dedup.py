@@ -153,9 +153,8 @@ def _cell_links(placed: DataFrame, index: MultiIndex, search: CosineSearch) -> D
     members = join_groups(visits, cells, "group", "node")
     tiled = pair_blocks(members, F.col("loose"), F.col("loose_blocks"), F.col("other_blocks"))
     has_residents = F.expr(f"group.cell < {index.grid_cells} OR tile.high >= loose_blocks")
-    tiled = tiled.where(has_residents).selectExpr(
-        "group", "tile", "node", "size", "vector", "block = tile.low AS low", "block = tile.high AS high"
-    )
+    sides = ["block = tile.low AS low", "block = tile.high AS high"]
+    tiled = tiled.where(has_residents).selectExpr("group", "tile", "node", "size", "vector", *sides)
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         return _verify(tile, search.threshold)

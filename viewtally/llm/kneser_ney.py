@@ -62,7 +62,7 @@ class CharacterModel:
 
 
 def fit_models(texts: DataFrame, classes: int, max_grams: int) -> list[CharacterModel]:
-    """One model for each ``label`` from 0 to ``classes - 1``, from every whole ``text`` that has it.
+    """One model for each ``label`` from 0 to ``classes - 1``, from each whole ``text`` with it.
 
     Counts and discounts cover all texts. The models together then keep the ``max_grams`` n-grams
     that are most frequent within their label and order, which bounds what is collected.

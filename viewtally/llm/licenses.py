@@ -147,9 +147,9 @@ def _score(words: Column, start: Column, entry: Column) -> Column:
 
     def has_phrase(phrase: Column) -> Column:
         def found(at: Column) -> Column:
-            return F.transform(phrase["words"], lambda _, i: F.get(words, at + phrase["offset"] + i))
+            return F.transform(phrase["words"], lambda _, i: F.get(words, at + i))
 
-        return F.exists(starts, lambda at: found(at) == phrase["words"])
+        return F.exists(starts, lambda at: found(at + phrase["offset"]) == phrase["words"])
 
     def weight_found(word: Column, offset: Column) -> Column:
         near = F.exists(starts, lambda at: F.get(words, at + offset) == word)

@@ -115,7 +115,7 @@ def _occurrences(docs: DataFrame, rule: SharedLines, id_col: str, text_col: str)
     hashes = F.transform(
         lines_of(text_of(text_col)), lambda line: bind(F.btrim(line, F.lit(BLANKS)), hash_if_long)
     )
-    keyed = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), hashes.alias("hashes"))
+    keyed = docs.select(row_key(F.col(id_col), F.col(text_col)), hashes).toDF("key", "hashes")
     lines = keyed.select("key.*", F.posexplode_outer("hashes").alias("position", "hash"))
     return lines.where(F.col("hash").isNotNull())
 

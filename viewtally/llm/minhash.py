@@ -156,14 +156,15 @@ def _judge(docs: DataFrame, method: MinHash, id_col: str, text_col: str) -> Data
     nodes = collapse_copies(rows, "n_shingles", "signature")
 
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    clusters = link_within_groups(_bucket_members(nodes, method), signatures, method.match_signatures)
+    buckets = _bucket_members(nodes, method)
+    clusters = link_within_groups(buckets, signatures, method.match_signatures)
     suspects = materialize(
         clusters.join(nodes, "node").selectExpr("component AS group", "node", "key", "n_shingles")
     )
     suspect_texts = materialize(fetch(texts, suspects.select("key", "node"), "key").drop("key"))
-    components = link_within_groups(
-        _cluster_members(suspects, method), suspect_texts.dropDuplicates(["node"]), method.match_texts
-    )
+    one_each = suspect_texts.dropDuplicates(["node"])
+    members = _cluster_members(suspects, method)
+    components = link_within_groups(members, one_each, method.match_texts)
     return with_keepers(rows.drop("signature"), nodes, components)
 
 

@@ -130,13 +130,17 @@ def text_profile(text_col: str = "text", topics: int = 8) -> Column:
 
 def balanced_margins(topic: str | Column = "topic") -> list[Margin]:
     """Targets that damp the largest sources, languages and topics, but keep their order."""
-    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin(topic, exponent=0.7)]
+    return [
+        Margin("source", exponent=0.5),
+        Margin("lang", exponent=0.7),
+        Margin(topic, exponent=0.7),
+    ]
 
 
 def sample_balanced(
     docs: DataFrame, raking: Raking = Raking(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The unchanged rows that ``mix_documents`` samples by ``text_profile`` and balanced margins."""
+    """The rows that ``mix_documents`` samples by ``text_profile`` and balanced margins."""
     profile, probability, sampled = (spare_name(docs, stem) for stem in ("profile", "p", "sampled"))
     mixed = mix_documents(
         docs.withColumn(profile, text_profile(text_col)),

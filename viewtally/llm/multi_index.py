@@ -140,7 +140,8 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centroids = points[:count].copy()
     for _ in range(_LLOYD_STEPS):
-        owners = np.concatenate([_distances(p, centroids).argmin(axis=1) for p in _in_parts(points)])
+        nearest = [_distances(part, centroids).argmin(axis=1) for part in _in_parts(points)]
+        owners = np.concatenate(nearest)
         sums, sizes = np.zeros_like(centroids), np.bincount(owners, minlength=len(centroids))
         np.add.at(sums, owners, points)
         np.divide(sums, sizes[:, None], out=centroids, where=sizes[:, None] > 0)

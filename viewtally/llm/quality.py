@@ -65,7 +65,8 @@ def n_repeat_words(text: Column) -> Column:
 
     def sorted_windows(words: Column) -> Column:
         def window(word: Column, i: Column) -> Column:
-            phrase = F.concat(word, F.lit(" "), F.get(words, i + 1), F.lit(" "), F.get(words, i + 2))
+            blank = F.lit(" ")
+            phrase = F.concat(word, blank, F.get(words, i + 1), blank, F.get(words, i + 2))
             return F.struct(phrase.alias("phrase"), i.alias("start"))
 
         return F.sort_array(F.transform(words, window))

@@ -78,7 +78,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of plain kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -115,7 +115,9 @@ def line_token_counts(
     return lines.select("doc_id", "line", "of.*", F.col("n_tokens").alias("doc_tokens"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.load(RANKS_FILE, tokenizer_dir)
     encoded = encode_texts(read_documents(spark, data_dir), vocabulary)
