@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         # A zone whose clocks change within the span shows up any use of the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more than this share of the rows is dealt over this many lanes.
+from viewtally.workspace import materialize
+
+# A key with more than this share of the rows is dealt over at least this many lanes.
 BUSY_SHARE = 0.02
 LANES = 128
 
@@ -23,10 +25,16 @@ def split_busiest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     rows, so it is safe to sort in one task. The same limit bounds the list that is broadcast.
     """
     counts = rows.groupBy(key).count().where(f"count > {MIN_SPLIT_ROWS}")
-    busiest = F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_SPLIT_KEYS).select(key))
+    largest = counts.orderBy(F.desc("count"), key).limit(MAX_SPLIT_KEYS)
+    busiest = F.broadcast(materialize(largest.select(key)))
     return rows.join(busiest, key, "left_anti"), rows.join(busiest, key, "left_semi")
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """How many tasks a shuffle of the rows is dealt to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str], share: float = BUSY_SHARE) -> dict[str, list]:
     """Per key column, up to ``1 / share`` values, among them all that hold more than that share.
 
@@ -44,12 +52,13 @@ def lookup_join(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "l
     keys' lookup rows are copied to each lane. Spark still broadcasts a lookup that is small.
     ``how`` may be inner, left, left_semi or left_anti.
     """
+    width = max(LANES, shuffle_width(rows))
     # The partition number separates identical rows, yet gives a retried task the same lanes.
-    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(LANES))
+    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(width))
     joined = rows.withColumn("_spread", lane)
     for key, values in busy_keys(rows, list(lookups)).items():
         busy = F.isnull(key) | F.col(key).isin(values)
-        lanes = F.sequence(F.lit(0), F.when(busy, LANES - 1).otherwise(0))
+        lanes = F.sequence(F.lit(0), F.when(busy, width - 1).otherwise(0))
         dealt = joined.withColumn("_lane", F.when(busy, F.col("_spread")).otherwise(0))
         joined = dealt.join(lookups[key].withColumn("_lane", F.explode(lanes)), [key, "_lane"], how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop("_spread", "_lane")

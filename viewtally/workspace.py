@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,11 +18,13 @@ from viewtally.sources.filesystem import Location
 
 Result = TypeVar("Result")
 
+_LOCAL_FOLDER_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a folder that goes when Python ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -28,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="viewtally-"))
-    return context.getCheckpointDir()
+    with _LOCAL_FOLDER_LOCK:
+        return _local_folder().name
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -44,14 +48,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder.path}/files"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage and return a scan of the result.
 
-    This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    This cuts the lineage, survives the loss of executors and tells the optimizer the true size. A
+    filter on the column ``split_by`` opens only the files of its value.
     """
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.parquet(path, partitionBy=split_by)
+    saved = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return saved.select(*frame.columns) if split_by else saved
 
 
 @contextmanager
@@ -70,5 +76,10 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in running]
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="viewtally-", ignore_cleanup_errors=True)
+
+
 def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
