@@ -7,9 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.building import messy_tables, write_inputs
+from tests.building import frame, messy_tables, view, write_inputs
 from tests.comparing import ask, assert_same_rows, rows_of
-from viewtally.models import completion, forecast, hibernation, propensity, segments
+from viewtally.models import completion, evaluation, forecast, hibernation, propensity, segments
 from viewtally.models import recommendations as recommending
 
 
@@ -43,7 +43,7 @@ def test_hibernation_risk_on_the_held_out_week(spark, large_dir, out_dir):
     assert area >= 0.78
     assert abs(scored.risk.mean() - scored.hibernated.mean()) <= 0.03
     reported = stored_quality(spark, hibernation.RISK_QUALITY, out_dir)
-    assert reported.roc_auc == pytest.approx(area, abs=0.001)
+    assert reported.roc_auc == pytest.approx(area, abs=1e-9)
 
 
 def test_hibernation_risk_ignores_the_held_out_week(spark, messy_dir, tmp_path):
@@ -60,7 +60,7 @@ def test_completion_on_held_out_views(spark, large_dir, out_dir):
     area = roc_auc(scored.probability, scored.finished)
     assert area >= 0.71
     reported = stored_quality(spark, completion.COMPLETION_QUALITY, out_dir)
-    assert (reported.cases, reported.roc_auc) == (len(scored), pytest.approx(area, abs=0.001))
+    assert (reported.cases, reported.roc_auc) == (len(scored), pytest.approx(area, abs=1e-9))
 
 
 def test_completion_scores_every_view_without_seeing_its_duration(spark, messy_dir, tmp_path):
@@ -179,3 +179,17 @@ def test_forecast_uses_only_the_past_and_is_zero_without_one(spark, messy_dir, t
     results = [forecast.channel_views_forecast(spark, folder) for folder in (messy_dir, changed)]
     assert_same_rows(*(result.drop("actual_views").collect() for result in results))
     assert set(rows_of(results[1].where("channel_id = 'off'"), "forecast_views")) == {(0.0,)}
+
+
+def test_a_venue_on_many_genres_does_not_hide_the_tastes_of_others(spark, tmp_path):
+    rows = [view("venue", "2017-05-01", category=f"loop{n % 32}") for n in range(32 * 150)]
+    rows += [view(f"u{n}", "2017-05-01", category=f"niche{n % 7}") for n in range(700)]
+    found = segments.viewer_segments(spark, write_inputs(tmp_path, interactions=rows)).collect()
+    assert len({row.segment for row in found}) == 8
+    assert sum(row.distance for row in found) == pytest.approx(0, abs=1e-9)
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spark):
+    cases = frame(spark, "score double, yes boolean", [(0.5, False), (0.5 + 1e-9, True)])
+    assert evaluation.quality(cases, "score", "yes").first().roc_auc == 1
+    assert evaluation.quality(cases.where("yes"), "score", "yes").first().roc_auc is None

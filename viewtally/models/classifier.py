@@ -8,20 +8,20 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def fit(examples: DataFrame, width: int, penalty: float = 0.001) -> LogisticRegressionModel:
     """Fit a logistic regression to ``label``, ``weight`` and ``width`` numbers in ``signals``.
 
-    A faint prior of one example per class keeps the fit defined when a class is missing.
+    The signals are an array or a vector. A faint prior of one example per class keeps the fit
+    defined when a class is missing.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         "id = 1 AS label", "0.001D AS weight", f"array_repeat(0D, {width}) AS signals"
     )
-    rows = examples.select(*prior.columns).union(prior)
-    vectors = rows.select(
-        F.expr("double(label) AS label"), "weight", array_to_vector("signals").alias("features")
-    )
+    rows = _with_features(examples.select(*prior.columns)).union(_with_features(prior))
+    vectors = rows.withColumn("label", F.expr("double(label)"))
     return LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(vectors)
 
 
@@ -36,6 +36,12 @@ def predict(model: LogisticRegressionModel | str, rows: DataFrame, name: str) ->
     """Replace ``signals`` with the probability of yes, from a model or the path of a stored one."""
     if isinstance(model, str):
         model = LogisticRegressionModel.load(model)
-    scored = model.transform(rows.withColumn("features", array_to_vector("signals")))
+    scored = model.transform(_with_features(rows))
     kept = rows.drop("signals").columns
     return scored.select(*kept, vector_to_array("probability")[1].alias(name))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    is_array = isinstance(rows.schema["signals"].dataType, ArrayType)
+    features = array_to_vector("signals") if is_array else F.col("signals")
+    return rows.withColumn("features", features).drop("signals")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +12,20 @@ from viewtally.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
-# The ROC curve is traced at this many score levels, however many rows there are.
-_ROC_LEVELS = 10_000
-
 
 def quality(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row: the number of ``cases``, ``true_rate``, ``mean_score`` and ``roc_auc``."""
-    levels = scored.groupBy(F.expr(f"floor({score} * {_ROC_LEVELS}) AS level")).agg(
-        F.expr(f"double(count_if({label})) AS yes"),
-        F.expr(f"double(count_if(NOT {label})) AS no"),
-        F.expr(f"sum({score}) AS scores"),
-    )
-    return levels.withColumn("beaten", F.expr("sum(no) OVER (ORDER BY level) - no / 2")).selectExpr(
-        "bigint(coalesce(sum(yes + no), 0)) AS cases",
-        "try_divide(sum(yes), sum(yes + no)) AS true_rate",
-        "try_divide(sum(scores), sum(yes + no)) AS mean_score",
-        "try_divide(sum(yes * beaten), sum(yes) * sum(no)) AS roc_auc",
+    """One row: the number of ``cases``, ``true_rate``, ``mean_score`` and the exact ``roc_auc``.
+
+    The last is null unless both classes occur.
+    """
+    cases = scored.selectExpr(f"{score} AS score", f"double({label}) AS label")
+    count, true_rate, mean_score = cases.selectExpr("count(*)", "avg(label)", "avg(score)").first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    roc_auc = evaluator.evaluate(cases) if count and 0 < true_rate < 1 else None
+    figures = {"true_rate": true_rate, "mean_score": mean_score, "roc_auc": roc_auc}
+    return scored.sparkSession.range(1, numPartitions=1).select(
+        F.lit(count).cast("long").alias("cases"),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.models import classifier, evaluation
-from viewtally.models.tastes import MIX_WIDTH, genre_counts, mix_vectors
+from viewtally.models.tastes import genre_counts, genre_mixes
 from viewtally.operators.records import union_all
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
@@ -36,21 +36,20 @@ def addon_propensity(
     into folds, and each fold is scored by a model that learned from the others only.
     """
     inputs, out_dir = Inputs(spark, data_dir, span), output_folder(spark, out_dir)
-    extras = ["ln(views)", *(f"double(tier <=> '{tier}')" for tier in TIERS)]
+    extras = [F.ln("views"), *(F.expr(f"double(tier <=> '{tier}')") for tier in TIERS)]
+    mixes = genre_mixes(genre_counts(inputs.views()))
     examples = materialize(
-        mix_vectors(genre_counts(inputs.views()))
-        .join(conform_subscribers(inputs.table("subscribers")), "user_id")
-        .select(
+        mixes.viewers.join(conform_subscribers(inputs.table("subscribers")), "user_id").select(
             "user_id",
             F.array_contains("addons", addon).alias("label"),
-            F.expr(f"concat(mix, array({', '.join(extras)})) AS signals"),
+            mixes.vector(extras).alias("signals"),
         )
     )
 
     def score_fold(fold: int) -> DataFrame:
         in_fold = F.expr(f"pmod(xxhash64(user_id), {folds}) = {fold}")
         others = examples.where(~in_fold).withColumn("weight", F.lit(1.0))
-        model = classifier.fit(others, MIX_WIDTH + len(extras), penalty=0.02)
+        model = classifier.fit(others, mixes.genres + len(extras), penalty=0.02)
         return classifier.predict(model, examples.where(in_fold), "propensity")
 
     scored = union_all(side_by_side(spark, [partial(score_fold, fold) for fold in range(folds)]))

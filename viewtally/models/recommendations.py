@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from viewtally.models import evaluation
 from viewtally.operators.rankings import count_views, rank_all, top_k
 from viewtally.operators.records import union_all
+from viewtally.operators.skew import lookup_join, shuffle_width
 from viewtally.periods import Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
@@ -87,10 +88,17 @@ def _shelves(views: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _unseen(wanted: DataFrame, seen: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
-    """For each viewer and shelf, at least its first ``limit`` titles that they have not seen."""
+    """For each viewer and shelf, at least its first ``limit`` titles that they have not seen.
+
+    Whoever wants a shelf's nth title wants all before it, so it has at most one in n of the rows.
+    Its lanes are set to match, which leaves no lane more rows than the average task has.
+    """
+    lanes = f"ceil({shuffle_width(wanted)} / greatest(rank, {limit}))"
+    copies = shelves.withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
     return (
         wanted.withColumn("rank", F.expr(f"explode(sequence(1, seen_titles + {limit}))"))
-        .join(shelves, ["shelf", "rank"])
+        .withColumn("lane", F.expr(f"pmod(xxhash64(user_id), {lanes})"))
+        .join(copies, ["shelf", "rank", "lane"])
         .join(seen, ["user_id", "title"], "left_anti")
     )
 
@@ -104,14 +112,14 @@ def _by_taste(seen: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
     shelves = shelves.where("shelf != 'popular'")
     sizes = shelves.groupBy("shelf").agg(F.expr("sum(appeal) AS shelf_appeal"))
     tastes = (
-        seen.join(shelves.select("title", "shelf"), "title")
+        lookup_join(seen, {"title": shelves.select("title", "shelf")}, "inner")
         .groupBy("user_id", "shelf")
         .agg(F.expr("count(*) AS seen_titles"), F.expr("sum(interest) AS interest"))
     )
     general = _GENERAL_TASTE / seen.select(F.sum("interest")).scalar()
     personal = F.expr("max(if(shelf = 'all', 0, interest / shelf_appeal))")
     weighted = (
-        _unseen(tastes.join(sizes, "shelf"), seen, shelves, limit)
+        _unseen(tastes, seen, lookup_join(shelves, {"shelf": sizes}), limit)
         .groupBy("user_id", "title", "appeal")
         .agg(personal.alias("personal"))
         .withColumn("weight", F.col("appeal") * (general + F.col("personal")))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.models.tastes import genre_counts, mix_vectors
+from viewtally.models.tastes import Mixes, genre_counts, genre_mixes
 from viewtally.periods import Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
@@ -28,12 +27,11 @@ def viewer_segments(
 ) -> DataFrame:
     """Give every viewer a taste segment, and store each segment's size and mean genre mix.
 
-    K-means sees rare genres as one, which keeps its vectors short. The stored means and each
-    viewer's squared ``distance`` from their segment's mean are exact over all genres.
+    Every genre counts, both for k-means and for a viewer's squared ``distance`` from the mean.
     """
     views = Inputs(spark, data_dir, span).views().where("category IS NOT NULL")
-    counts = materialize(genre_counts(views))
-    members = _cluster(materialize(mix_vectors(counts)), segments, seed)
+    counts = genre_counts(views)
+    members = _cluster(genre_mixes(counts), segments, seed)
     shares = (
         counts.withColumnRenamed("views", "of_genre")
         .join(members, "user_id")
@@ -59,9 +57,9 @@ def viewer_segments(
     )
 
 
-def _cluster(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
-    if mixes.isEmpty():
-        return mixes.selectExpr("user_id", "views", "0 AS segment")
-    vectors = mixes.withColumn("features", array_to_vector("mix"))
+def _cluster(mixes: Mixes, segments: int, seed: int) -> DataFrame:
+    vectors = materialize(mixes.viewers.withColumn("features", mixes.vector()).drop("mix"))
+    if vectors.isEmpty():
+        return vectors.selectExpr("user_id", "views", "0 AS segment")
     model = KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("user_id", "views", "segment")

@@ -1,31 +1,58 @@
-"""Viewers' genre mixes, as rows and as vectors of a fixed width."""
+"""Viewers' genre mixes, as rows and as sparse vectors with a place for every genre."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewtally.operators.rankings import count_views, rank_all
+from viewtally.operators.skew import lookup_join
+from viewtally.workspace import materialize
+
 
-from viewtally.operators.rankings import count_views, top_k
+class Mixes(NamedTuple):
+    """Per viewer, their ``views`` and their ``mix``: the place and share of each genre watched."""
 
-# A vector has a place for each of the most viewed genres and a last one for all the others.
-MIX_WIDTH = 33
+    viewers: DataFrame
+    genres: int
+
+    def vector(self, extras: Sequence[Column] = ()) -> Column:
+        """A viewer's mix, followed by ``extras``, as a sparse vector.
+
+        Spark has no function that makes one, but it reads one from JSON, which needs no Python.
+        """
+        extra_places = F.lit(list(range(self.genres, self.genres + len(extras))))
+        fields = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.genres + len(extras)).alias("size"),
+            F.concat("mix.place", extra_places).alias("indices"),
+            F.concat("mix.share", F.array(*extras)).alias("values"),
+        )
+        text = F.to_json(F.struct(fields.alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def genre_counts(views: DataFrame) -> DataFrame:
-    """The ``views`` of every ``user_id`` and ``category``."""
-    return count_views(views.where("user_id IS NOT NULL"), "user_id", "category")
+    """The saved ``views`` of every ``user_id`` and ``category``."""
+    return materialize(count_views(views.where("user_id IS NOT NULL"), "user_id", "category"))
 
 
-def mix_vectors(counts: DataFrame) -> DataFrame:
-    """Per viewer, their ``views`` and the shares of those by genre as the array ``mix``."""
+def genre_mixes(counts: DataFrame) -> Mixes:
+    """The mixes from ``genre_counts``. Views without a genre count, but towards no share."""
     totals = counts.dropna().groupBy("category").agg(F.expr("sum(views) AS total"))
-    places = top_k(totals, "total", ["category"], MIX_WIDTH - 1).select("category", "rank")
-    shares = ", ".join(
-        f"sum(if(rank = {place}, views, 0)) / sum(views)" for place in range(1, MIX_WIDTH + 1)
-    )
-    return (
-        counts.join(F.broadcast(places), "category", "left")
-        .fillna(MIX_WIDTH, ["rank"])
+    ranked = rank_all(totals, "total", ["category"], by=())
+    places = materialize(ranked.selectExpr("category", "int(rank) - 1 AS place"))
+    watched = "sort_array(collect_list((place, views)) FILTER (WHERE place IS NOT NULL))"
+    shares = "transform(watched, genre -> (genre.place AS place, genre.views / views AS share))"
+    viewers = (
+        lookup_join(counts, {"category": places})
         .groupBy("user_id")
-        .agg(F.expr(f"array({shares}) AS mix"), F.expr("sum(views) AS views"))
+        .agg(F.expr("sum(views) AS views"), F.expr(f"{watched} AS watched"))
+        .selectExpr("user_id", "views", f"{shares} AS mix")
     )
+    return Mixes(viewers, places.count())
