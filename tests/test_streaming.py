@@ -1,7 +1,9 @@
 """Streams that are stopped, restarted and corrected by late views."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,8 +12,8 @@ from tests.comparing import assert_matches_sql, rows_of
 from viewtally.jobs import all_jobs, plain_sql
 from viewtally.streaming import charts, kpis, landing, viewers
 
-# Every stream, and the table that it writes last in a micro-batch.
-LAST_TABLES = {
+# Every stream, and the table of its result.
+RESULT_TABLES = {
     "stream_ingest_dedup": f"out/{landing.LANDED_VIEWS.name}",
     "stream_daily_tag_kpis": "live/by_device",
     "stream_weekly_audience": kpis.WEEKLY_AUDIENCE.name,
@@ -23,6 +25,16 @@ LAST_TABLES = {
     "stream_live_to_demand": viewers.CATCH_UPS.name,
 }
 
+# The streams whose state grows with the audience.
+PER_VIEWER = (
+    "stream_daily_tag_kpis",
+    "stream_weekly_audience",
+    "stream_viewing_sessions",
+    "stream_engaged_audience",
+    "stream_hibernation_alerts",
+    "stream_live_to_demand",
+)
+
 
 @pytest.fixture
 def after(spark, tmp_path, out_dir):
@@ -35,7 +47,7 @@ def after(spark, tmp_path, out_dir):
     return run
 
 
-@pytest.mark.parametrize("name", LAST_TABLES)
+@pytest.mark.parametrize("name", RESULT_TABLES)
 def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, out_dir, stop_at, name):
     job, tables = all_jobs()[name], messy_tables(seed=1, size=1500)
     rows = [row for row in tables.pop("interactions") if row["load_date"] >= date(2017, 8, 24)]
@@ -43,14 +55,15 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, out_
     deliver(tmp_path, rows[1::2])
     data_dir = write_inputs(tmp_path, **tables)
 
-    stop_at(LAST_TABLES[name], skip=1, published=True)
+    stop_at(RESULT_TABLES[name], skip=1, published=True)
     with pytest.raises(StreamingQueryException):
         job(spark, data_dir, out_dir)
     assert assert_matches_sql(job(spark, data_dir, out_dir), plain_sql(job), data_dir) > 0
 
 
-def test_a_stop_between_ledger_and_report_loses_nothing(after, stop_at):
-    stop_at("live/by_device")
+@pytest.mark.parametrize(("table", "published"), [("live/by_device", False), ("ledger", True)])
+def test_a_stop_around_report_and_ledger_loses_nothing(after, stop_at, table, published):
+    stop_at(table, published=published)
     with pytest.raises(StreamingQueryException):
         after(kpis.stream_daily_tag_kpis, view("u1", "2017-05-01", device="Box", duration=60))
     assert after(kpis.stream_daily_tag_kpis) == [(date(2017, 5, 1), "Box", 1, 1, 0, 0, 60)]
@@ -81,13 +94,38 @@ def test_a_title_pushed_out_of_a_chart_can_come_back_with_all_its_views(after):
     assert chart("A") == [("A", 2)]
 
 
-def test_a_closed_hour_ignores_views_that_come_too_late(after):
-    def counts(*starts):
-        rows = [view("u1", start, title="A") for start in starts]
-        return [row[3] for row in after(charts.stream_hourly_top_titles, *rows, close_after_days=2)]
-
-    assert counts("2017-05-01 20:15", "2017-05-09 20:15") == [1, 1]
-    assert counts("2017-05-01 20:20", "2017-05-09 20:20") == [1, 2]
+def test_a_single_file_may_grow_between_calls_but_not_shrink(spark, tmp_path, out_dir):
+    def views_counted(*starts):
+        data_dir = write_inputs(tmp_path, interactions=[view("u1", start) for start in starts])
+        return rows_of(kpis.stream_tier_viewing(spark, data_dir, out_dir), "started_views")
+
+    assert views_counted("2017-05-02") == [(1,)]
+    assert views_counted("2017-05-01", "2017-05-02", "2017-05-02") == [(1,), (2,)]
+    with pytest.raises(ValueError, match="lacks rows"):
+        views_counted("2017-05-01", "2017-05-02", "2017-05-03")
+
+
+@pytest.mark.parametrize("name", PER_VIEWER)
+def test_a_small_late_delivery_writes_only_a_few_rows(spark, tmp_path, out_dir, name):
+    def watching(user, day, action_type):
+        start = datetime(2017, 5, 1, 20) + timedelta(days=day)
+        return view(user, start, title="A", device=user, duration=2000, action_type=action_type)
+
+    def rows_written():
+        files = Path(out_dir).glob("**/data/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    job, days = all_jobs()[name], [*range(10), *range(30, 60)]
+    modes = {day: "vod" if day % 2 else "live" for day in days}
+    deliver(tmp_path, [watching(f"u{n}", day, modes[day]) for n in range(99) for day in days])
+    data_dir = write_inputs(tmp_path)
+    job(spark, data_dir, out_dir)
+    history = rows_written()
+    deliver(tmp_path, [watching("u1", 60, "vod"), watching("u2", 20, "live")])
+    deliver(tmp_path, [watching("u3", 29, "live"), watching("u3", 59, "vod")])
+    assert_matches_sql(job(spark, data_dir, out_dir), plain_sql(job), data_dir)
+    # The weekly audience has a row per day, and rewrites the months that a view bears on.
+    assert rows_written() - history <= (160 if name == "stream_weekly_audience" else 16)
 
 
 def test_an_alert_is_closed_by_a_return_and_withdrawn_by_a_late_view(after):

@@ -100,3 +100,18 @@ def test_lookups_combine_their_conditions(table):
     assert rows_of(Lookup(days=april, fields=["name"]).rows(table)) == [STORED[0], STORED[2]]
     assert rows_of(Lookup({"name": None}, days=april, time_column="day").count(table)) == [(1,)]
     assert rows_of(Lookup(predicate="n > 1").count(table)) == [(0,)]
+
+
+def test_patches_write_only_differences_and_merge_without_the_history(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("viewtally.sources.tables.MAX_PATCHES", 2)
+    patched, history = TableSpec("patched", ["id"]).at(spark, out_dir), spark.range(5000)
+    history = history.selectExpr("id", "hash(id) AS n")
+    first_files = set(patched.patch(history.limit(0), history, batch=0).read().inputFiles())
+    for batch in (1, 2, 2, 3):
+        fresh = spark.range(2).selectExpr("id", f"if(id = 0, {batch}, hash(id)) AS n")
+        patched.patch(patched.matching(spark.range(3), ["id"]), fresh, batch)
+
+    stored = StoredTable.open(spark, patched.path).read()
+    assert rows_of(stored) == [(0, 3), *rows_of(history.where("id NOT IN (0, 2)"))]
+    (patch_file,) = set(stored.inputFiles()) - first_files
+    assert spark.read.parquet(patch_file).count() == 3

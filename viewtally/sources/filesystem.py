@@ -29,6 +29,14 @@ class Location:
         """The number of files in this folder and below."""
         return self._system.getContentSummary(self._path).getFileCount()
 
+    def size(self) -> int:
+        """The bytes in this file, or in this folder and below."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When this was last changed, in milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -61,9 +69,16 @@ class Location:
     def set_modified(self, milliseconds: int) -> None:
         self._system.setTimes(self._path, milliseconds, -1)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller has made itself in the same run."""
+        self._system.delete(self._path, True)
+
     def make_temporary(self) -> None:
         """Make this folder, which must not exist yet, and remove it when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)

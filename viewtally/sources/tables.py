@@ -7,7 +7,7 @@ step, when a small file listing the table's current folders is published:
     <table>/data/<write id>/period=2017-04-01/part-*.parquet
     <table>/versions/00000003.json
 
-A stopped write is never seen, readers are never disturbed, and nothing is deleted. A table
+A stopped write is never seen, readers are never disturbed, and no write deletes anything. A table
 expects one writer at a time.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -33,6 +34,12 @@ logger = logging.getLogger(__name__)
 
 _PARTITION = "period"
 
+# In a table that is patched, 1 on a row that was added and -1 on one that was taken back.
+_SIGN = "_sign"
+
+# A patched partition's small folders are merged once it has more than this many.
+MAX_PATCHES = 12
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -70,7 +77,7 @@ class _Version:
 class StoredTable:
     """A table at ``path``. It comes into being with its first write.
 
-    ``append`` and ``replace`` take the number of a stream's micro-batch. It is published together
+    ``append``, ``replace`` and ``patch`` take the number of a stream's micro-batch. It is published
     with the rows, and a batch that the table already holds is skipped when a restart repeats it.
     """
 
@@ -78,6 +85,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.spec = spec
+        self._own_folders: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
@@ -96,14 +104,20 @@ class StoredTable:
 
     def read(self, days: Period | DaySet | None = None) -> DataFrame:
         """The stored rows, or only those whose ``dated_by`` falls on ``days``."""
-        current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(current.schema)
-        if days is None:
-            return self._scan(schema, current.folders)
-        rows = self._scan(schema, self._folders_of(current, days))
-        return rows.where(days.contains(self.spec.dated_by))
+        return _standing(self._stored(days))
+
+    def matching(
+        self, rows: DataFrame, on: Sequence[str], days: Period | DaySet | None = None
+    ) -> DataFrame:
+        """Like ``read``, but only what agrees with one of ``rows`` in the columns ``on``.
+
+        Before the first write, the result is empty and has the columns of ``rows``.
+        """
+        if not self.exists():
+            return rows.limit(0)
+        stored = self._stored(days)
+        found = stored.join(rows.select(*on), list(on), "left_semi")
+        return _standing(found.select(stored.columns))
 
     def overwrite(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the whole content of the table."""
@@ -155,12 +169,62 @@ class StoredTable:
         folders = _except(current.folders, touched) + self._write(rows)
         return self._publish(current, rows, folders, batch)
 
+    def patch(self, stale: DataFrame, fresh: DataFrame, batch: int | None = None) -> StoredTable:
+        """Exchange the stored rows ``stale`` for ``fresh``, writing only how the two differ.
+
+        Rows are taken back by writing them again with a negative sign, which ``read`` nets out. A
+        table that is patched takes no other kind of write, and holds no row twice.
+        """
+        changes = _netted(
+            fresh.withColumn(_SIGN, F.lit(1)).unionByName(stale.withColumn(_SIGN, F.lit(-1)))
+        )
+        current = self._current(fitting=changes)
+        if current.holds(batch):
+            return self
+        folders = current.folders + self._write(changes)
+        if small := self._small_patches(folders):
+            merged = self._write(_netted(self._scan(changes.schema, small)))
+            folders = _except(folders, small) + merged
+        return self._publish(current, changes, folders, batch)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped writes, which may be cleared while no job runs."""
         writes = Location(self.spark, f"{self.path}/data").names()
         present = [folder for write in writes for folder in self._folders_in(f"data/{write}")]
         return [f"{self.path}/{folder}" for folder in _except(present, self._current().folders)]
 
+    def clear_own_unused(self) -> list[str]:
+        """Delete the ``unused_folders`` that this very object wrote, and return the others."""
+        for folder in self._own_folders.intersection(self.unused_folders()):
+            Location(self.spark, folder).remove()
+        return self.unused_folders()
+
+    def _stored(self, days: Period | DaySet | None) -> DataFrame:
+        current = self._current()
+        if current.schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        schema = StructType.fromJson(current.schema)
+        if days is None:
+            return self._scan(schema, current.folders)
+        rows = self._scan(schema, self._folders_of(current, days))
+        return rows.where(days.contains(self.spec.dated_by))
+
+    def _small_patches(self, folders: list[str]) -> list[str]:
+        """The folders to merge in crowded partitions.
+
+        One that outweighs all smaller ones is spared, so a row is rewritten only as its folder
+        doubles, and a long history is left alone.
+        """
+        partitions, small = defaultdict(list), []
+        for folder in folders:
+            partitions[self._partition_of(folder)].append(folder)
+        for crowded in (some for some in partitions.values() if len(some) > MAX_PATCHES):
+            sizes = {name: Location(self.spark, f"{self.path}/{name}").size() for name in crowded}
+            while len(sizes) > 2 and 2 * max(sizes.values()) > sum(sizes.values()):
+                del sizes[max(sizes, key=sizes.get)]
+            small += sizes
+        return small
+
     def _current(self, fitting: DataFrame | None = None) -> _Version:
         published = _newest_listing(self.spark, self.path)
         if published is None:
@@ -196,7 +260,9 @@ class StoredTable:
             if spec.key:
                 rows = rows.sortWithinPartitions(*partition, *spec.key)
         rows.write.parquet(f"{self.path}/{write}", partitionBy=partition or None)
-        return self._folders_in(write)
+        folders = self._folders_in(write)
+        self._own_folders.update(f"{self.path}/{folder}" for folder in folders)
+        return folders
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -231,6 +297,17 @@ def _newest_listing(spark: SparkSession, path: str) -> dict | None:
     return json.loads((versions / names[-1]).read_text()) if names else None
 
 
+def _netted(signed: DataFrame) -> DataFrame:
+    """Signed rows without those that cancel each other."""
+    totals = signed.groupBy(signed.drop(_SIGN).columns).agg(F.sum(_SIGN).alias(_SIGN))
+    return totals.where(F.col(_SIGN) != 0)
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    """The stored rows that have not been taken back."""
+    return _netted(stored).drop(_SIGN) if _SIGN in stored.columns else stored
+
+
 def _except(folders: list[str], dropped: list[str]) -> list[str]:
     return sorted(set(folders) - set(dropped))
 

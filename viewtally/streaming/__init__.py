@@ -1,7 +1,9 @@
 """Streaming jobs that keep stored tables current as views are delivered.
 
 Each call takes in everything delivered since the last call with the same ``out_dir``, and returns
-the stored result. Views may arrive weeks late and must still count, so by default none is dropped.
-State that is small per key lives in Spark's state store. State that grows with the views lives in
-tables partitioned by date, of which a delivery opens only the partitions that it touches.
+the stored result. Views may arrive weeks late, and none is ever dropped.
+
+A delivery is joined only with the stored state of its own keys, such as its viewers, and only the
+rows that change are written. State that is bounded per key lives in Spark's state store. The rest
+lives in tables, of which a delivery opens only the dates it touches where the state has dates.
 """

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import elapsed
 from viewtally.operators.rankings import count_views, top_k
 from viewtally.periods import DaySet, Period
 from viewtally.settings import REPORTING_SPAN
@@ -18,8 +15,6 @@ from viewtally.workspace import cached
 
 HOURLY_CHARTS = TableSpec("live/hourly_charts", key=["hour_start", "rank"], dated_by="hour_start")
 
-_EPOCH = date(1970, 1, 1)
-
 
 def stream_hourly_top_titles(
     spark: SparkSession,
@@ -27,16 +22,12 @@ def stream_hourly_top_titles(
     out_dir: str | None = None,
     *,
     limit: int = 10,
-    close_after_days: int | None = None,
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Keep the most started titles of every hour current.
 
     The state store holds one count per hour and title. Counts only grow, so a new chart can hold
     nothing but titles of the old chart and titles whose count has just changed.
-
-    With ``close_after_days``, an hour that lies so far behind the newest view is final: its counts
-    leave the state store and later views of it are ignored.
     """
     charts = HOURLY_CHARTS.at(spark, out_dir)
 
@@ -50,12 +41,7 @@ def stream_hourly_top_titles(
             charts.replace(days, ranked.select("hour_start", "rank", "title", "views"))
 
     deliveries = Deliveries(Inputs(spark, data_dir, span), charts, ["title"])
-    # A watermark needs a zoned time, so the state is keyed by the wall-clock hour taken as UTC.
-    instant = F.timestamp_seconds(3600 * elapsed("first_event", "1 HOUR", _EPOCH))
-    views = deliveries.views("started_views").dropna().withColumn("instant", instant)
-    if close_after_days is not None:
-        views = views.withWatermark("instant", f"{close_after_days} days")
-    hour_start = f"TIMESTAMP_NTZ '{_EPOCH}' + unix_seconds(instant) * INTERVAL 1 SECOND"
-    counts = count_views(views, "instant", "title")
-    deliveries.drain(counts.selectExpr(f"{hour_start} AS hour_start", "title", "views"), absorb)
+    hour_start = F.expr("CAST(day AS TIMESTAMP_NTZ) + hour * INTERVAL 1 HOUR")
+    views = deliveries.views("hour", "started_views").dropna().withColumn("hour_start", hour_start)
+    deliveries.drain(count_views(views, "hour_start", "title"), absorb)
     return charts.read()

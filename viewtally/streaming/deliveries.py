@@ -12,6 +12,7 @@ from viewtally.sources.filesystem import Location
 from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.schemas import INTERACTIONS
 from viewtally.sources.tables import StoredTable, TableSpec
+from viewtally.workspace import materialize
 
 # A backlog is worked off in at least this many micro-batches, of at most this many files.
 MIN_BATCHES = 3
@@ -27,8 +28,9 @@ class Deliveries:
     together with the others.
 
     Where the interactions table is a folder, every file that lands in it is a delivery. A table
-    that is a single file cannot be streamed in parts, so on the first run it is cut into
-    deliveries in the order of its rows, which is the order in which they arrived.
+    that is a single file cannot be streamed in parts, so it is cut into deliveries in the order of
+    its rows, which is the order in which they arrived. If the file changes, the rows that it has
+    gained are delivered too, and it is refused if it has lost any.
     """
 
     def __init__(self, inputs: Inputs, table: StoredTable, columns: Sequence[str]) -> None:
@@ -70,19 +72,28 @@ class Deliveries:
     def _read(self) -> DataFrame:
         spark = self.inputs.spark
         inbox = Location(spark, self.inputs.path("interactions"))
-        if inbox.is_file():
-            inbox = self._cut_into_deliveries()
+        if is_cut := inbox.is_file():
+            inbox = self._cut_into_deliveries(inbox)
         files_per_batch = min(max(inbox.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
         # By default Spark would skip a file that arrives with a modification time a week old.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.schema(INTERACTIONS).options(**options).parquet(inbox.path)
+        source = spark.readStream.schema(INTERACTIONS).options(**options)
+        return source.parquet(inbox.path, recursiveFileLookup=is_cut)
 
-    def _cut_into_deliveries(self) -> Location:
+    def _cut_into_deliveries(self, file: Location) -> Location:
+        """Cut what is new in each state of the file into a folder named after that state."""
         inbox = self.folder / "deliveries"
-        if inbox.exists():
+        cut = inbox / f"cut-{file.modified()}-{file.size()}"
+        if cut.exists():
             return inbox
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         rows = self.inputs.table("interactions").select(*self.columns)
+        if inbox.names():
+            reader = self.inputs.spark.read.schema(rows.schema)
+            delivered = reader.parquet(inbox.path, recursiveFileLookup=True)
+            if not delivered.exceptAll(rows).isEmpty():
+                raise ValueError(f"{file.path} lacks rows that were delivered; use a new out_dir")
+            rows = materialize(rows.exceptAll(delivered))
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         total, cores = rows.count(), self.inputs.spark.sparkContext.defaultParallelism
         files = MIN_BATCHES * min(total // (MIN_BATCHES * _ROWS_PER_CUT_FILE) + 1, cores)
         rows.write.option("maxRecordsPerFile", total // files + 1).parquet(draft.path)
@@ -90,5 +101,6 @@ class Deliveries:
         now = int(time.time())
         for position, name in enumerate(draft.names()):
             (draft / name).set_modified((now + position) * 1000)
-        draft.rename(inbox)
+        inbox.make_folder()
+        draft.rename(cut)
         return inbox

@@ -5,20 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.measures import ADDITIVE, totals_of
-from viewtally.operators.kpis import audience_kpis, condense
+from viewtally.functions.measures import ADDITIVE, ratio, totals_of
+from viewtally.operators.kpis import condense
 from viewtally.operators.reach import CHURN_LOOKBACK, active_days, weekly_churn
+from viewtally.operators.records import union_all
 from viewtally.operators.subscribers import UNKNOWN_TIER, conform_subscribers
 from viewtally.periods import DaySet, Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import TAGS, require_known
-from viewtally.sources.tables import TableSpec
+from viewtally.sources.tables import StoredTable, TableSpec
 from viewtally.streaming.deliveries import Deliveries
+from viewtally.workspace import materialize
 
 WEEKLY_AUDIENCE = TableSpec("live/weekly_audience", key=["day"], dated_by="day")
 TIER_DAYS = TableSpec("live/by_tier", key=["day", "tier"], dated_by="day")
 
+_CHURN_COUNTS = ("weekly_active_users", "previous_users", "lapsed_users")
+_TAG_COUNTS = (
+    "started_views",
+    "daily_active_users",
+    "completed_views",
+    "views_with_runtime",
+    "total_seconds",
+)
+
 
 def stream_daily_tag_kpis(
     spark: SparkSession,
@@ -30,27 +41,25 @@ def stream_daily_tag_kpis(
 ) -> DataFrame:
     """Keep the daily figures of every value of a tag current, with exact viewer counts.
 
-    Each delivery is summed per viewer into a ledger, from which the days it touches are redone.
+    A delivery's counts are added to the stored ones. A ledger says who has been counted as a viewer
+    of each day and value, so only the others add to the viewers.
     """
     require_known("tags", [tag], TAGS)
-    key = ["day", tag]
+    key, viewer = ["day", tag], ["day", tag, "user_id"]
     report = TableSpec(f"live/by_{tag}", key, dated_by="day").at(spark, out_dir)
     columns = [tag, "user_id", "duration", "runtime"]
     deliveries = Deliveries(Inputs(spark, data_dir, span), report, columns)
     ledger = deliveries.ledger(dated_by="day")
 
     def absorb(views: DataFrame, batch: int) -> None:
-        days = DaySet.of(views)
-        ledger.append(condense(views, [*key, "user_id"]), batch)
-        figures = audience_kpis(ledger.read(days), key).selectExpr(
-            *key,
-            "started_views",
-            "viewers AS daily_active_users",
-            "completed_views",
-            "views_with_runtime",
-            "total_seconds",
-        )
-        report.replace(days, figures)
+        totals = materialize(condense(views, viewer))
+        days = DaySet.of(totals)
+        newcomers = _not_yet_in(ledger, totals.select(*viewer).dropna(), days)
+        added = union_all([totals, newcomers.withColumn("daily_active_users", F.lit(1))])
+        added = added.groupBy(*key).agg(*totals_of(*_TAG_COUNTS))
+        stale = report.matching(added, key, days)
+        report.patch(stale, stale.union(added).groupBy(*key).agg(*totals_of(*_TAG_COUNTS)), batch)
+        ledger.append(newcomers, batch)
 
     deliveries.drain(deliveries.views(*ADDITIVE).dropna(subset=[tag]), absorb)
     return report.read()
@@ -65,18 +74,30 @@ def stream_weekly_audience(
 ) -> DataFrame:
     """Keep every day's trailing-week reach and churn current.
 
-    A view bears on its own day and the 13 after it, so only those are redone.
+    The counts add up over viewers. So they are taken only for the delivery's viewers, with and
+    without their new days, and the difference is added to the stored ones.
     """
     report = WEEKLY_AUDIENCE.at(spark, out_dir)
     deliveries = Deliveries(Inputs(spark, data_dir, span), report, ["user_id"])
     ledger = deliveries.ledger(dated_by="day")
 
     def absorb(views: DataFrame, batch: int) -> None:
-        changed = DaySet.of(views).widened(after=CHURN_LOOKBACK)
-        ledger.append(active_days(views), batch)
-        viewer_days = ledger.read(changed.widened(before=CHURN_LOOKBACK)).distinct()
-        figures = weekly_churn(viewer_days, span.widened(after=1)).where(changed.contains("day"))
-        report.replace(changed, figures.where("weekly_active_users + previous_users > 0"))
+        active = materialize(active_days(views))
+        days = DaySet.of(active)
+        known = ledger.matching(active, ["user_id"], days.widened(CHURN_LOOKBACK, CHURN_LOOKBACK))
+        known, changed = materialize(known), days.widened(after=CHURN_LOOKBACK)
+        new = active.join(known, active.columns, "left_anti")
+
+        def counts(viewer_days: DataFrame, sign: int) -> DataFrame:
+            figures = weekly_churn(viewer_days, span.widened(after=1))
+            return figures.select("day", *((sign * F.col(n)).alias(n) for n in _CHURN_COUNTS))
+
+        stored = [report.read(changed)] if report.exists() else []
+        parts = union_all([counts(known.union(new), 1), counts(known, -1), *stored])
+        totals = parts.where(changed.contains("day")).groupBy("day").agg(*totals_of(*_CHURN_COUNTS))
+        figures = totals.withColumn("hibernation", ratio("lapsed_users", "previous_users"))
+        report.replace(changed, figures.where("weekly_active_users + previous_users > 0"), batch)
+        ledger.append(new, batch)
 
     deliveries.drain(deliveries.views(), absorb)
     return report.read()
@@ -114,3 +135,8 @@ def stream_tier_viewing(
     deliveries = Deliveries(inputs, report, ["user_id", "duration"])
     deliveries.drain(deliveries.views(), absorb)
     return report.read()
+
+
+def _not_yet_in(ledger: StoredTable, rows: DataFrame, days: DaySet) -> DataFrame:
+    """The ledger is first cut down to the rows, which needs no shuffle of it if they are few."""
+    return rows.join(ledger.matching(rows, rows.columns, days), rows.columns, "left_anti")

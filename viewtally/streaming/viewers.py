@@ -38,17 +38,16 @@ def stream_viewing_sessions(
     """Keep viewing sessions current, merging those that a late view turns out to connect.
 
     Sessions merge with new views just as views merge with each other, so the stored sessions
-    are all the state there is.
+    are all the state there is, and only those of a delivery's viewers are looked at.
     """
     sessions = SESSIONS.at(spark, out_dir)
 
     def absorb(views: DataFrame, batch: int) -> None:
-        earliest = min(DaySet.of(views).days, default=span.end)
+        pieces = materialize(session_pieces(views, pause).drop("slot"))
+        earliest = min(DaySet.of(pieces, "session_start").days, default=span.end)
         still_open = Period(earliest - timedelta(days=pause // 86_400 + 1))
-        pieces = session_pieces(views, pause).drop("slot")
-        if sessions.exists():
-            pieces = pieces.unionByName(sessions.read(still_open))
-        sessions.replace(still_open, merge_pieces(pieces, pause), batch)
+        stale = materialize(sessions.matching(pieces, ["user_id"], still_open))
+        sessions.patch(stale, merge_pieces(pieces.union(stale), pause), batch)
 
     columns = ["user_id", "duration"]
     deliveries = Deliveries(Inputs(spark, data_dir, span), sessions, columns)
@@ -66,26 +65,27 @@ def stream_engaged_audience(
 ) -> DataFrame:
     """Keep the loyal viewers of every title current, with the moment each became loyal.
 
-    For every title and viewer in it, a delivery adds to a ledger their number of long views and
-    only the earliest few starts, since no later one can be the view that qualifies them.
+    A ledger holds each title and viewer's number of long views and only the earliest few starts,
+    since no later one can be the view that qualifies them. A delivery patches its own pairs.
     """
     members, key, needed = LOYAL_VIEWERS.at(spark, out_dir), LOYAL_VIEWERS.key, loyalty.views + 1
     deliveries = Deliveries(Inputs(spark, data_dir, span), members, [*key, "duration"])
     ledger = deliveries.ledger()
 
+    def loyal(progress: DataFrame) -> DataFrame:
+        qualified = progress.where(f"long_views >= {needed}")
+        return qualified.selectExpr(*key, f"earliest[{needed - 1}] AS qualified_at", "long_views")
+
     def absorb(views: DataFrame, batch: int) -> None:
-        counts = materialize(views.groupBy(*key).agg(F.expr("count(*) AS long_views")))
+        counts = views.groupBy(*key).agg(F.expr("count(*) AS long_views"))
         first_few = top_k(views, "first_event", (), needed, by=key, ascending=True)
         earliest = first_few.groupBy(*key).agg(F.expr("collect_list(first_event) AS earliest"))
-        ledger.append(counts.join(earliest, key), batch)
-        qualifying_start = f"get(sort_array(flatten(collect_list(earliest))), {needed - 1})"
-        progress = (
-            ledger.read()
-            .join(counts, key, "left_semi")
-            .groupBy(*key)
-            .agg(F.expr(f"{qualifying_start} AS qualified_at"), *totals_of("long_views"))
-        )
-        members.upsert(progress.where(f"long_views >= {needed}"))
+        added = materialize(counts.join(earliest, key))
+        stale = materialize(ledger.matching(added, key))
+        starts = f"slice(sort_array(flatten(collect_list(earliest))), 1, {needed}) AS earliest"
+        fresh = added.union(stale).groupBy(*key).agg(*totals_of("long_views"), F.expr(starts))
+        members.patch(loyal(stale), loyal(fresh), batch)
+        ledger.patch(stale, fresh, batch)
 
     deliveries.drain(long_views(deliveries.views(), loyalty), absorb)
     return members.read()
@@ -121,7 +121,12 @@ def stream_hibernation_alerts(
         .agg(F.expr("sort_array(collect_set(day)) AS days"))
         .selectExpr("user_id", f"{absences} AS alerts")
     )
-    deliveries.drain(records, lambda changed, batch: alerts.upsert(changed))
+
+    def absorb(changed: DataFrame, batch: int) -> None:
+        fresh = materialize(changed)
+        alerts.patch(alerts.matching(fresh, ALERTS.key), fresh, batch)
+
+    deliveries.drain(records, absorb)
     due = Period(end=Period.day(today or span.last_day).end)
     return alerts.read().selectExpr("user_id", "inline(alerts)").where(due.contains("alert_day"))
 
@@ -136,19 +141,22 @@ def stream_live_to_demand(
 ) -> DataFrame:
     """Match live views with the same viewer's earliest on-demand catch-up of that title.
 
-    Either side may arrive first, so both are kept in a ledger. A delivery redoes only the live
-    views of its own days and of the ``within_days`` before them.
+    Either side may arrive first, so both are kept in a ledger. A delivery redoes only its own
+    viewers and titles, for the live views of its days and of the ``within_days`` before them.
     """
     matches, pair = CATCH_UPS.at(spark, out_dir), ["user_id", "title"]
     deliveries = Deliveries(Inputs(spark, data_dir, span), matches, [*pair, "action_type"])
     ledger = deliveries.ledger(dated_by="first_event")
 
     def absorb(starts: DataFrame, batch: int) -> None:
-        days = DaySet.of(starts, "first_event")
-        ledger.append(starts.distinct(), batch)
-        found = catch_ups(ledger.read(days.widened(within_days, within_days)), within_days)
+        added = materialize(starts.distinct())
+        days = DaySet.of(added, "first_event")
         affected = days.widened(before=within_days)
-        matches.replace(affected, found.where(affected.contains("live_at")))
+        ledger.append(added, batch)
+        nearby = ledger.matching(added, pair, affected.widened(after=within_days))
+        found = catch_ups(nearby, within_days).where(affected.contains("live_at"))
+        stale = matches.matching(added, pair, affected) if matches.exists() else found.limit(0)
+        matches.patch(stale, found, batch)
 
     views = in_segment(deliveries.views().dropna(), "action_type", [LIVE, *ON_DEMAND])
     starts = views.selectExpr(*pair, "first_event", f"action_type = '{LIVE}' AS is_live")
