@@ -58,7 +58,7 @@ def test_components_of_a_long_shuffled_chain_a_ring_and_a_loner(spark):
 
 
 @pytest.mark.parametrize(("similarity", "wide"), [(Fraction(1, 5), 16), (Fraction(1, 3), 1)])
-def test_setting_wide_viewers_aside_loses_no_link(spark, similarity, wide):
+def test_stand_ins_for_wide_viewers_lose_no_connection(spark, similarity, wide):
     chance = random.Random(1)
     pools = {
         f"t{title}": {"venue", *(f"u{title // 3 + chance.randrange(12)}" for _ in range(title % 9))}
@@ -73,15 +73,20 @@ def test_setting_wide_viewers_aside_loses_no_link(spark, similarity, wide):
     rows = [(title, user) for title, users in pools.items() for user in users]
     found = linked_pools(frame(spark, "title string, user_id string", rows), 2, similarity, wide)
     edges = [tuple(edge) for edge in found.collect()]
+    assert set(map(frozenset, edges)) <= set(map(frozenset, links))
+    assert smallest_connected(pools, edges) == smallest_connected(pools, links)
 
-    def between_pools(pairs):
-        return {frozenset((frozenset(pools[a]), frozenset(pools[b]))) for a, b in pairs}
 
-    assert between_pools(edges) == between_pools(links)
-    assert smallest_connected(pools, edges) == smallest_connected(pools, links)
+def test_two_venues_in_many_small_pools_give_a_linear_number_of_edges(spark):
+    pools = {f"t{n}": ["pub", "hotel", f"u{n}"] for n in range(1000)}
+    pools["large"] = ["pub", "hotel", *(f"v{n}" for n in range(8))]
+    rows = [(title, user) for title, users in pools.items() for user in users]
+    edges = rows_of(linked_pools(frame(spark, "title string, user_id string", rows)))
+    assert edges == sorted(("t0", f"t{n}") for n in range(1, 1000))
 
 
-def test_page_rank_with_a_trap_a_dead_end_and_awkward_names(spark):
+def test_page_rank_with_a_trap_a_dead_end_and_awkward_names(spark, monkeypatch):
+    monkeypatch.setattr("viewtally.operators.graphs.EDGES_PER_LANE", 1)
     nodes = ["", ">", "a", "b", "end", "alone"]
     edges = [("", ">", 3), ("", "a", 1), (">", "end", 1), ("a", "b", 5), ("b", "a", 1)]
     scores = page_rank(
@@ -107,7 +112,7 @@ def test_flow_rank_solves_its_equation(spark, request, tables_name):
 def test_shared_viewers_over_several_tiles_and_batches(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance = random.Random(2)
-    items, users = [None, "", *"abcdefghi"], [None, *map(str, range(40))]
+    items, users = [None, "", "a\0b", "a\0c", *"abcdefg"], [None, *map(str, range(40))]
     rows = [(chance.choice(items), chance.choice(users)) for _ in range(150)]
     audiences = audiences_of(rows)
     expected = [

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.kpis import with_share
+from viewtally.operators.skew import lookup_join, shuffle_width
 from viewtally.workspace import cached, materialize
 
 _STEPS_PER_SAVE = 6
 
+# A node's outgoing edges are dealt over lanes of about this many.
+EDGES_PER_LANE = 10_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every ``node`` the smallest node that ``edges`` (``a, b``) connect it to, as ``root``.
@@ -20,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     oriented = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(oriented.where("node != root").distinct())
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return nodes.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
@@ -31,13 +34,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    moved = lookup_join(links, {"root": onward})
+    return moved.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     return (
-        links.join(_smallest_neighbours(links), "node")
+        lookup_join(links, {"node": _smallest_neighbours(links)})
         .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )
@@ -58,55 +62,48 @@ def page_rank(
     Scores add up to 1, and a node without edges hands its score to all nodes. Iteration ends
     when the scores together move by less than ``tolerance`` from one save to the next. Both
     inputs are read several times.
+
+    What jumps to a random node is one number that every step adds to all nodes. It is brought up
+    to date at each save, so the steps in between need no global total.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    count, cores = max(nodes.count(), 1), nodes.sparkSession.sparkContext.defaultParallelism
-    # The walk stays partitioned by source, so a step shuffles only partial sums of scores.
-    with cached(_walk(nodes, edges, damping, count).repartition(cores, "source")) as walk:
-        state = nodes.sparkSession.range(1).selectExpr("'' AS source", "1D AS mass")
-        change = 1.0
-        while change >= tolerance:
-            before = state
-            for _ in range(_STEPS_PER_SAVE):
-                state = (
-                    walk.join(state.hint("shuffle_hash"), "source")
-                    .groupBy("target")
-                    .agg(F.expr("sum(mass * chance)"))
-                    .toDF("source", "mass")
-                )
-            state = materialize(state)
-            change = _distance(before, state)
-
-    jumping = state.where("source = ''").select("mass").scalar()
-    arrived = state.where("source != ''").selectExpr("substring(source, 2) AS node", "mass")
-    scored = nodes.join(arrived, "node", "left")
-    return scored.withColumn("score", F.expr("coalesce(mass, 0)") + jumping / count).drop("mass")
-
-
-def _walk(nodes: DataFrame, edges: DataFrame, damping: float, count: int) -> DataFrame:
-    """The chances of moving between states, which add up to 1 for every ``source``.
-
-    A node's state is its name behind a marker. The extra state ``''`` means "has just jumped to a
-    random node" and moves on as the average node does. With it, a step is one join and one sum,
-    and needs no global total.
-    """
-    shares = with_share(edges, "weight", by=["source"]).withColumnRenamed("source", "node")
-    follow = shares.selectExpr(
-        "'>' || node AS source", "'>' || target AS target", f"{damping}D * share AS chance"
+    outgoing = edges.groupBy(F.expr("source AS node")).agg(
+        F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {EDGES_PER_LANE}) AS lanes")
     )
-    jump = (
-        nodes.selectExpr("'>' || node AS source", "1D AS chance")
-        .union(follow.selectExpr("source", "-chance"))
-        .groupBy("source", F.lit("").alias("target"))
-        .agg(F.expr("sum(chance) AS chance"))
+    start = nodes.select("node").join(outgoing, "node", "left").withColumn("mass", F.lit(1.0))
+    state = materialize(start.withColumn("before", F.lit(0.0)))
+    walk = lookup_join(edges.withColumnRenamed("source", "node"), {"node": state}).selectExpr(
+        "node",
+        "pmod(xxhash64(target), lanes) AS lane",
+        "target",
+        f"{damping}D * weight / total AS chance",
     )
-    moves = follow.unionByName(jump)
-    after_jump = moves.groupBy("target").agg(F.expr(f"sum(chance) / {count} AS chance"))
-    return moves.unionByName(after_jump.withColumn("source", F.lit("")))
-
-
-def _distance(before: DataFrame, after: DataFrame) -> float:
-    """The sum of the absolute differences between two states."""
-    differences = before.selectExpr("source", "-mass AS mass").union(after).groupBy("source").sum()
-    return differences.toDF("source", "moved").selectExpr("sum(abs(moved))").first()[0] or 0.0
+    # The walk stays partitioned by lane, so a step shuffles only scores and their partial sums.
+    with cached(walk.repartition(shuffle_width(walk), "node", "lane")) as lanes:
+        while True:
+            total, jump, change = state.selectExpr(
+                "sum(mass)",
+                f"avg(mass * if(lanes IS NULL, 1, 1 - {damping}D))",
+                "sum(abs(mass - before))",
+            ).first()
+            if not total or change < tolerance * total:
+                break
+            state = materialize(_advance(state, lanes, jump))
+    return nodes.join(state.select("node", (F.col("mass") / (total or 1)).alias("score")), "node")
+
+
+def _advance(saved: DataFrame, walk: DataFrame, jump: float) -> DataFrame:
+    """Every node's ``mass`` some steps on, beside what it was ``before``."""
+    jumps = saved.select("node", "lanes", F.expr("mass AS before"), F.lit(jump).alias("mass"))
+    state = saved
+    for _ in range(_STEPS_PER_SAVE):
+        senders = state.selectExpr("node", "mass", "explode(sequence(0, lanes - 1)) AS lane")
+        state = (
+            walk.join(senders.hint("shuffle_hash"), ["node", "lane"])
+            .selectExpr("target AS node", "mass * chance AS mass")
+            .unionByName(jumps, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.sum(column).alias(column) for column in ("mass", "lanes", "before")))
+        )
+    return state

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,9 +27,10 @@ def shared_viewers(
     """
     group = list(by)
 
-    def products(baskets: pd.Series) -> Iterator[pd.DataFrame]:
-        codes, names = pd.factorize(np.concatenate(baskets.to_numpy()))
-        viewers = np.repeat(np.arange(len(baskets)), baskets.map(len))
+    def products(baskets: pa.ListArray) -> Iterator[dict]:
+        coded = baskets.flatten().dictionary_encode()
+        codes, names = coded.indices.to_numpy(), coded.dictionary
+        viewers = baskets.value_parent_indices().to_numpy()
 
         def matrix(first: int) -> np.ndarray:
             inside = (codes >= first) & (codes < first + tile)
@@ -43,21 +43,24 @@ def shared_viewers(
             for first_b in range(0, len(names), tile):
                 counts = left.T @ (left if first_b == first_a else matrix(first_b))
                 a, b = np.nonzero(counts)
-                pairs = {"item_a": names[first_a + a], "item_b": names[first_b + b]}
-                yield pd.DataFrame({**pairs, "shared": counts[a, b].astype(np.int64)})
+                pairs = {"item_a": names.take(first_a + a), "item_b": names.take(first_b + b)}
+                yield {**pairs, "shared": counts[a, b].astype(np.int64)}
 
-    def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, rows in batch.groupby(group, dropna=False) if group else [((), batch)]:
+            numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(group).aggregate([("row", "list")]) if group else None
+            for rows in [batch.take(n.values) for n in groups["row_list"]] if group else [batch]:
                 for counts in products(rows["basket"]):
-                    yield counts.assign(**dict(zip(group, key)))
+                    key = {name: pa.repeat(rows[name][0], len(counts["shared"])) for name in group}
+                    yield pa.record_batch({**key, **counts})
 
     known = views.dropna(subset=[item, "user_id"])
     baskets = known.groupBy(*group, "user_id").agg(F.collect_set(item).alias("basket"))
     shape = known.selectExpr(*group, f"`{item}` AS item_a", f"`{item}` AS item_b", "0L AS shared")
     matrix_cells = (
         baskets.drop("user_id")
-        .mapInPandas(count_batches, shape.schema)
+        .mapInArrow(count_batches, shape.schema)
         .groupBy(*group, "item_a", "item_b")
         .agg(F.expr("sum(shared) AS shared_viewers"))
     )

@@ -14,16 +14,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.operators.skew import lookup_join
 from viewtally.workspace import materialize
 
-# A viewer in more pools than this is not used to find partners, where the result allows it.
-WIDE_VIEWER_POOLS = 16
+# The titles of a viewer who is in more pools than this are not paired off with each other.
+WIDE_VIEWER_POOLS = 64
 
 # An audience is reduced to the smallest viewer hash in each of this many bins.
 _BINS = 2048
 _HASHES_PER_BAND = 3
 _TITLES_PER_TILE = 256
 
+# Proposals are screened on one bit of each of 64 times this many further hashes.
+_SCREEN_WORDS = 8
+
 
 def linked_pools(
     pools: DataFrame,
@@ -33,71 +37,72 @@ def linked_pools(
 ) -> DataFrame:
     """Edges ``a, b`` that connect exactly the titles joined by chains of similar pools.
 
-    ``pools`` has distinct rows of ``title`` and ``user_id`` and is read several times. Two things
-    would make a join on the viewer quadratic, and both are handled without losing a link:
+    ``pools`` has distinct rows of ``title`` and ``user_id`` and is read several times. Every edge
+    is a true link, but links that connect nothing new may be left out.
 
-    * Titles with the very same pool are tied to the first of them, which stands in for all.
-    * A venue may be in every pool. If a link takes n shared viewers, a title can set aside its
-      n - 1 widest viewers and still meet every partner through another. Those set aside are then
-      looked up only for the pairs that they could lift over the threshold.
+    Titles meet through a join on their ordinary viewers. A venue may be in every pool, so for such
+    ``wide`` viewers titles meet only a few stand-ins. The wide viewers that a pair shares are then
+    looked up only if they could lift it over the threshold.
     """
     part, whole = min_similarity.as_integer_ratio()
 
     def is_link(shared: str) -> str:
-        union = f"size_a + size_b - ({shared})"
-        return f"{shared} >= {min_shared} AND ({shared}) * {whole} >= ({union}) * {part}"
+        return f"{shared} >= {min_shared} AND ({shared}) * {whole + part} >= sizes * {part}"
 
     breadths = pools.groupBy("user_id").agg(F.expr("count(*) AS breadth"))
-    graded = pools.join(breadths, "user_id")
-    needed = f"greatest({min_shared}, (size * {2 * part} - 1) DIV {part + whole} + 1)"
-    titles = materialize(_pool_summaries(graded, needed, wide))
-
-    members = graded.join(titles.where("title = first_twin"), "title")
-    smaller = members.selectExpr(
-        "user_id", "title AS a", "size AS size_a", "aside", "breadth >= aside_from AS is_aside"
+    graded = materialize(lookup_join(pools, {"user_id": breadths}))
+    sizes = graded.groupBy("title").agg(
+        F.expr(f"(count(*) AS size, title, count_if(breadth > {wide}) AS venues) AS pool")
     )
-    larger = members.selectExpr("user_id", "title AS b", "size AS size_b")
+    members = materialize(lookup_join(graded, {"title": sizes}))
+    ordinary, venues = members.where(f"breadth <= {wide}"), members.where(f"breadth > {wide}")
+
+    meetings = ordinary.join(ordinary.selectExpr("user_id", "pool AS other"), "user_id")
     possible = (
-        smaller.where("is_aside IS NOT TRUE")
-        .join(larger, "user_id")
-        .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND {is_link('size_a')}")
-        .groupBy("a", "b", "size_a", "size_b", "aside")
-        .agg(F.expr("count(*) AS met"))
-        .where(is_link("met + aside"))
+        meetings.where("pool < other")
+        .selectExpr("pool", "other", "1L AS met")
+        .union(_stand_ins(venues).where(is_link("most")).selectExpr("pool", "other", "0L"))
+        .selectExpr(
+            "least(pool, other).title AS a",
+            "greatest(pool, other).title AS b",
+            "pool.size + other.size AS sizes",
+            "least(pool.size, other.size) AS most",
+            "least(pool.venues, other.venues) AS venues",
+            "met",
+        )
+        .where(is_link("most"))
+        .groupBy("a", "b", "sizes", "venues")
+        .agg(F.expr("sum(met) AS met"))
+        .where(is_link("met + venues"))
     )
-    links = (
-        possible.join(smaller.where("is_aside").select("a", "user_id"), "a", "left")
-        .join(pools.selectExpr("title AS b", "user_id", "true AS found"), ["b", "user_id"], "left")
-        .groupBy("a", "b", "size_a", "size_b", "met")
+    return (
+        lookup_join(materialize(possible), {"a": venues.selectExpr("title AS a", "user_id")})
+        .join(venues.selectExpr("title AS b", "user_id", "true AS found"), ["b", "user_id"], "left")
+        .groupBy("a", "b", "sizes", "met")
         .agg(F.expr("count(found) AS looked_up"))
         .where(is_link("met + looked_up"))
+        .select("a", "b")
     )
-    twins = titles.where(f"title != first_twin AND size >= {min_shared}")
-    return links.select("a", "b").union(twins.select("title", "first_twin"))
-
-
-def _pool_summaries(graded: DataFrame, needed: str, wide: int) -> DataFrame:
-    """Per title: its pool's size, the viewers it sets aside, and the first title with that pool."""
-    in_title = "PARTITION BY title"
-    as_wide_or_wider = f"sum(members) OVER ({in_title} ORDER BY breadth DESC)"
-    titles = (
-        graded.groupBy("title", "breadth")
-        .agg(
-            F.expr("count(*) AS members"),
-            F.expr("sum(CAST(xxhash64(0, user_id) AS DECIMAL(20))) AS hash_sum"),
-            F.expr("bit_xor(xxhash64(1, user_id)) AS hash_xor"),
-        )
-        .withColumn("size", F.expr(f"sum(members) OVER ({in_title})"))
-        .withColumn("is_aside", F.expr(f"breadth > {wide} AND {as_wide_or_wider} < {needed}"))
-        .groupBy("title", "size")
-        .agg(
-            F.expr("(sum(hash_sum) AS added, bit_xor(hash_xor) AS mixed) AS fingerprint"),
-            F.expr("sum(if(is_aside, members, 0)) AS aside"),
-            F.expr("min(breadth) FILTER (WHERE is_aside) AS aside_from"),
-        )
+
+
+def _stand_ins(venues: DataFrame) -> DataFrame:
+    """Pairs of a ``pool`` and an ``other`` that cover all links made by wide viewers alone.
+
+    Such a link depends only on the two sizes and on the tails of the pools: their viewers at least
+    as wide as the narrowest shared one. Of the pools with one tail, the smallest thus links with
+    whatever another does, and stands in for them. ``most`` is the length of the shorter tail.
+    """
+    so_far = "OVER (PARTITION BY title ORDER BY breadth DESC)"
+    digest = ", ".join(f"bit_xor(xxhash64({seed}, user_id)) {so_far}" for seed in range(2))
+    tail = [f"count(*) {so_far} AS length", f"array({digest}) AS tail"]
+    tails = materialize(venues.selectExpr("user_id", "pool", *tail))
+    smallest = tails.groupBy("user_id", "tail").agg(
+        F.expr("min(pool) AS other"), F.expr("min(length) AS other_length")
+    )
+    pairs = lookup_join(tails, {"user_id": smallest.drop("tail")}, "inner").where("pool != other")
+    return pairs.selectExpr(
+        "pool", "other", "pool.size + other.size AS sizes", "least(length, other_length) AS most"
     )
-    firsts = titles.groupBy("size", "fingerprint").agg(F.expr("min(title) AS first_twin"))
-    return titles.join(firsts, ["size", "fingerprint"]).drop("fingerprint")
 
 
 def similar_audiences(
@@ -110,9 +115,10 @@ def similar_audiences(
     """Pairs ``title_a < title_b`` with their estimated ``similarity``.
 
     MinHash banding proposes a pair at the threshold with about the probability ``recall``, and
-    more similar ones almost surely. Theta sketches, which are exact up to 4,096 viewers, then
-    measure each proposal. The cut lies a little under the threshold so that their error drops
-    no pair above it. Both summaries have a fixed size, whatever the audience.
+    more similar ones almost surely. A short signature discards the far less similar proposals as
+    they are made. Theta sketches, which are exact up to 4,096 viewers, then measure the others.
+    The cut lies a little under the threshold so that their error drops no pair above it. All
+    summaries have a fixed size, whatever the audience.
     """
     known = views.dropna(subset=["title", "user_id"])
     hashed = known.select("title", F.xxhash64("user_id").alias("viewer"))
@@ -131,10 +137,10 @@ def similar_audiences(
     titles = materialize(audiences.join(minima, "title"))
 
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**_HASHES_PER_BAND))
-    buckets = materialize(_band_buckets(titles.select("title", "minima"), bands, seed))
+    signed = materialize(_signatures(titles.select("title", "minima"), bands, seed))
     # Proposals are small rows that take long to measure, so they must not be merged by size.
     cores = views.sparkSession.sparkContext.defaultParallelism
-    proposals = _bucket_mates(buckets).repartition(cores)
+    proposals = _bucket_mates(signed, threshold).repartition(cores)
     for side in "ab":
         names = [f"{column} AS {column}_{side}" for column in ("title", "audience", "size")]
         proposals = proposals.join(titles.selectExpr(*names), f"title_{side}")
@@ -146,34 +152,38 @@ def similar_audiences(
     )
 
 
-def _band_buckets(titles: DataFrame, bands: int, seed: int) -> DataFrame:
-    """One ``bucket`` per title and band. Each hash picks the first filled bin in its own order."""
+def _signatures(titles: DataFrame, bands: int, seed: int) -> DataFrame:
+    """Each title's ``buckets`` and ``bits``. A hash picks the first filled bin in its own order."""
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = np.random.default_rng(seed)
-        orders = random.random((_BINS, bands * _HASHES_PER_BAND), np.float32)
-        mixers = random.integers(0, 2**62, (bands, _HASHES_PER_BAND)) * 2 + 1
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        random, banded = np.random.default_rng(seed), bands * _HASHES_PER_BAND
+        orders = random.random((_BINS, banded + 64 * _SCREEN_WORDS), np.float32)
+        mixers = random.integers(0, 2**62, orders.shape[1]) * 2 + 1
 
-        def buckets(minima: np.ndarray) -> np.ndarray:
-            picked = minima[orders[minima % _BINS].argmin(axis=0)].reshape(bands, -1)
+        def signature(title: str, minima: np.ndarray) -> tuple:
+            picked = minima[orders[minima % _BINS].argmin(axis=0)]
+            mixed, in_bands = picked * mixers, picked[:banded].reshape(bands, -1)
             # A band that picks one viewer throughout shows only that this viewer is shared, and
             # would put every title of a venue into one bucket.
-            varied = (picked != picked[:, :1]).any(axis=1) | (len(minima) == 1)
-            return (picked * mixers).sum(axis=1)[varied]
+            varied = (in_bands != in_bands[:, :1]).any(axis=1) | (len(minima) == 1)
+            buckets = mixed[:banded].reshape(bands, -1).sum(axis=1)[varied]
+            return title, buckets, np.packbits(mixed[banded:] < 0).view(np.int64)
 
         for batch in batches:
-            yield pd.DataFrame({"title": batch["title"], "buckets": batch["minima"].map(buckets)})
+            rows = map(signature, batch["title"], batch["minima"])
+            yield pd.DataFrame(rows, columns=["title", "buckets", "bits"])
 
-    assigned = titles.mapInPandas(assign, "title string, buckets array<bigint>")
-    return assigned.selectExpr("title", "explode(buckets) AS bucket")
+    return titles.mapInPandas(sign, "title string, buckets array<bigint>, bits array<bigint>")
 
 
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs of titles that share a bucket.
+def _bucket_mates(signed: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of titles that share a bucket and whose bits mostly agree.
 
     Titles with one audience meet in every band, so of the buckets with the same members only one
-    is used. A crowded bucket is cut into tiles that different tasks work on.
+    is used. A crowded bucket is cut into tiles that different tasks work on. A pair passes if its
+    differing bits exceed what the threshold leads one to expect by at most 3 standard deviations.
     """
+    buckets = signed.selectExpr("title", "bits", "explode(buckets) AS bucket")
     shared = (
         buckets.groupBy("bucket")
         .agg(F.expr("count(*) AS mates"), F.expr("bit_xor(xxhash64(title)) AS members"))
@@ -184,7 +194,14 @@ def _bucket_mates(buckets: DataFrame) -> DataFrame:
     )
     tiled = buckets.join(shared, "bucket")
     own, every = "pmod(xxhash64(title), tiles)", "explode(sequence(0, tiles - 1))"
-    left = tiled.selectExpr("bucket", f"{own} AS tile_a", f"{every} AS tile_b", "title AS title_a")
-    right = tiled.selectExpr("bucket", f"{every} AS tile_a", f"{own} AS tile_b", "title AS title_b")
+    left = tiled.selectExpr(
+        "bucket", f"{own} AS tile_a", f"{every} AS tile_b", "title AS title_a", "bits AS bits_a"
+    )
+    right = tiled.selectExpr(
+        "bucket", f"{every} AS tile_a", f"{own} AS tile_b", "title AS title_b", "bits AS bits_b"
+    )
+    bits, chance = 64 * _SCREEN_WORDS, (1 - threshold) / 2
+    allowed = bits * chance + 3 * math.sqrt(bits * chance * (1 - chance))
+    differing = " + ".join(f"bit_count(bits_a[{n}] ^ bits_b[{n}])" for n in range(_SCREEN_WORDS))
     pairs = left.join(right, ["bucket", "tile_a", "tile_b"]).where("title_a < title_b")
-    return pairs.select("title_a", "title_b").distinct()
+    return pairs.where(f"{differing} <= {int(allowed)}").select("title_a", "title_b").distinct()
