@@ -16,6 +16,9 @@ from viewtally.periods import Period, Weeks
 HOURS = tuple(str(hour) for hour in range(24))
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
+# Longer than any calendar; keeps a corrupt duration from overflowing as microseconds.
+ETERNITY_SECONDS = 10**12
+
 
 def start_day() -> Column:
     return F.to_date("first_event")
@@ -58,5 +61,9 @@ def elapsed(column: str, unit: str, since: date = date(1900, 1, 1)) -> Column:
 
 
 def view_end() -> Column:
-    """When a view ends; an unknown or negative duration counts as none."""
-    return F.expr("first_event + greatest(duration, 0) * INTERVAL 1 SECOND")
+    """When a view ends, at the latest on the calendar's last day.
+
+    An unknown or negative duration counts as none.
+    """
+    watched = f"least(greatest(duration, 0), {ETERNITY_SECONDS}) * INTERVAL 1 SECOND"
+    return F.expr(f"least(first_event + {watched}, TIMESTAMP_NTZ '{date.max}')")

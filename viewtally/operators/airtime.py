@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import elapsed
+from viewtally.functions.dates import ETERNITY_SECONDS, elapsed
 from viewtally.operators.grids import fill_grid
 from viewtally.periods import Period
 
@@ -18,9 +18,6 @@ _SECOND = 1_000_000
 _MINUTE = 60 * _SECOND
 _HOUR = 60 * _MINUTE
 
-# Longer than any calendar; keeps a corrupt duration from overflowing as microseconds.
-_ETERNITY_SECONDS = 10**12
-
 
 def peak_concurrency(views: DataFrame, span: Period) -> DataFrame:
     """Per channel and day, the largest audience at a whole minute and the sum over all minutes.
@@ -127,7 +124,7 @@ def rate_broadcasts(views: DataFrame, guide: DataFrame, span: Period) -> DataFra
 
 def _stretches(views: DataFrame, span: Period) -> DataFrame:
     """Channel views from ``view_from`` to ``view_to``, in microseconds since the span began."""
-    length = f"least(duration, {_ETERNITY_SECONDS}) * {_SECOND}"
+    length = f"least(duration, {ETERNITY_SECONDS}) * {_SECOND}"
     return (
         views.where("channel_id IS NOT NULL AND user_id IS NOT NULL AND duration > 0")
         .withColumn("view_from", elapsed("first_event", "1 MICROSECOND", span.start))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.bands import FINISHED_VIEW_BANDS, VIEWING_TIME_BANDS, Bands
@@ -48,9 +48,11 @@ def users_by_completions(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _histogram(totals, "completed_views", FINISHED_VIEW_BANDS, by)
 
 
-def users_by_viewtime(views: DataFrame, days: int = 7, by: Sequence[str] = ()) -> DataFrame:
-    """Viewers per band of daily viewing time, where the views cover ``days`` days."""
-    daily = F.expr(f"coalesce(total_seconds, 0) / {days}")
+def users_by_viewtime(
+    views: DataFrame, days: int | Column = 7, by: Sequence[str] = ()
+) -> DataFrame:
+    """Viewers per band of daily viewing time, where a group's views cover ``days`` days."""
+    daily = F.expr("coalesce(total_seconds, 0)") / days
     totals = condense(views, [*by, "user_id"]).withColumn("daily_seconds", daily)
     return _histogram(totals, "daily_seconds", VIEWING_TIME_BANDS, by)
 

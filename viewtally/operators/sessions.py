@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import elapsed, view_end
 from viewtally.operators.skew import split_busiest
+from viewtally.workspace import materialize
 
 # A view opens a new session if it starts more than this long after all earlier ones have ended.
 PAUSE_SECONDS = 1800
 
+# Corrupt durations add up to the largest long, instead of stopping the job.
+_MOST_SECONDS = 2**63 - 1
+
 
 def session_pieces(views: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     """Each viewer's views merged within clock slots as long as the pause.
@@ -34,7 +38,7 @@ def sessionize(views: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     session lasting for months is gathered in one task.
     """
     ordinary, busy = split_busiest(_slotted(views, pause), "user_id")
-    titles = busy.groupBy("user_id", "slot", "title").agg(*_combined())
+    titles = materialize(busy.groupBy("user_id", "slot", "title").agg(*_combined()))
     slots = _numbered(titles.groupBy("user_id", "slot").agg(*_combined()), pause)
     placed = titles.join(slots.select("user_id", "slot", "session"), ["user_id", "slot"])
     return _with_titles(_numbered(ordinary, pause)).union(_with_titles(placed))
@@ -63,7 +67,7 @@ def _combined() -> list[Column]:
         F.expr("min(session_start) AS session_start"),
         F.expr("max(session_end) AS session_end"),
         F.expr("sum(views) AS views"),
-        F.expr("sum(watched_seconds) AS watched_seconds"),
+        F.expr(f"coalesce(try_sum(watched_seconds), {_MOST_SECONDS}) AS watched_seconds"),
     ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtally.operators.clock import views_by_hour, views_by_weekday
 from viewtally.operators.habits import users_by_completions, users_by_viewtime
@@ -82,5 +83,7 @@ def completion_bands(
 def viewing_time_bands(
     spark: SparkSession, data_dir: str, *, span: Period = REPORTING_SPAN
 ) -> DataFrame:
-    """Each week's viewers grouped by their average viewing time per day."""
-    return users_by_viewtime(Inputs(spark, data_dir, span).views(), days=7, by=_WEEK)
+    """Each week's viewers grouped by their average viewing time over its days in the span."""
+    first_day = f"greatest(week_end - 6, DATE '{span.start}')"
+    covered = F.expr(f"datediff(least(week_end + 1, DATE '{span.end}'), {first_day})")
+    return users_by_viewtime(Inputs(spark, data_dir, span).views(), covered, by=_WEEK)
