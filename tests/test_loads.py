@@ -1,9 +1,11 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import arrow_table, frame, numbered, view, write_inputs
+from tests.building import arrow_table, deliver, frame, numbered, view, write_inputs
 from tests.comparing import assert_same_rows, rows_of
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
@@ -11,6 +13,7 @@ from viewtally.plans import loads
 from viewtally.sources.archive import ViewArchive
 from viewtally.sources.documents import DocumentKeyError
 from viewtally.sources.exports import import_exports, read_subscriber_export, read_view_exports
+from viewtally.sources.filesystem import Location
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import VIEW, SchemaError
 from viewtally.streaming.kpis import stream_tier_viewing
@@ -135,9 +138,63 @@ def test_imported_exports_feed_loads_and_streams(spark, tmp_path):
     frame(spark, columns, rows).write.parquet(views)
     frame(spark, "userID string, basicPackage string", [("u1", "T2")]).write.parquet(users)
     data_dir = str(tmp_path / "inputs")
-    import_exports(Inputs(spark, data_dir), [views], users, load_date=date(2017, 5, 1))
+    import_exports(spark, data_dir, view_paths=[views], subscriber_path=users)
+    assert import_exports(spark, data_dir, view_paths=[views]).count() == 3
 
     loaded = loads.load_monthly_interactions(spark, data_dir)
     assert rows_of(loaded) == [("no_time", "none", 1, 1, 60), ("ok", "2017-04", 2, 1, 120)]
     by_tier = [(date(2017, 4, day), "T2", 1, 60) for day in (3, 4)]
     assert rows_of(stream_tier_viewing(spark, data_dir)) == by_tier
+
+
+@pytest.mark.parametrize("job", [loads.load_monthly_interactions, loads.load_delivery])
+@pytest.mark.parametrize("fault", ["missing", "mistyped"])
+def test_one_faulty_file_among_complete_ones_is_refused(spark, tmp_path, job, fault):
+    rows = [view("u1", "2017-05-01")]
+    deliver(tmp_path, rows)
+    faulty = arrow_table("interactions", rows).drop_columns("duration")
+    if fault == "mistyped":
+        faulty = faulty.append_column("duration", [["60"]])
+    pq.write_table(faulty, tmp_path / "interactions.parquet" / "faulty.parquet")
+    with pytest.raises(SchemaError):
+        job(spark, write_inputs(tmp_path))
+
+
+def test_deliveries_are_filed_once_for_reports_and_streams(spark, tmp_path, out_dir, monkeypatch):
+    def delivery(name, *starts):
+        return write_inputs(tmp_path / name, interactions=[view("u1", start) for start in starts])
+
+    def streamed():
+        store = write_inputs(Path(out_dir))
+        return rows_of(stream_tier_viewing(spark, store, str(tmp_path / "live")), "started_views")
+
+    def stop_at_last_day(source, target, rename=Location.rename):
+        if "2017-06-01" in target.path:
+            raise InterruptedError("stopped by the test")
+        rename(source, target)
+
+    first = loads.load_delivery(spark, delivery("a", "2017-05-01", None), out_dir).inputFiles()
+    assert streamed() == [(1,)]
+    second = delivery("b", "2017-05-01", "2017-06-01")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "rename", stop_at_last_day)
+        loads.load_delivery(spark, second, out_dir)
+    for _ in range(2):
+        filed = loads.load_delivery(spark, second, out_dir)
+        assert filed.count() == 4 and set(first) < set(filed.inputFiles())
+    assert streamed() == [(1,), (2,)]
+
+    for file in Path(out_dir).glob("interactions.parquet/event_date=2017-05-01/*.parquet"):
+        file.write_text("Spoilt by the test, so that opening this day would fail.")
+    week = Inputs(spark, out_dir).views(Period.week(date(2017, 6, 2)))
+    assert week.select(F.count("user_id")).first() == (1,)
+    with pytest.raises(ValueError, match="other rows"):
+        loads.load_delivery(spark, delivery("b", "2017-05-01"), out_dir)
+
+
+def test_the_channel_list_as_a_text_file(spark, tmp_path, empty_dir, out_dir):
+    path = tmp_path / "channels.txt"
+    path.write_bytes(b"1;Old;k;c1\r\nshort\n2;New;k;c1\n")
+    stored = loads.load_channel_file(spark, empty_dir, out_dir, text_path=str(path))
+    assert rows_of(stored) == [("c1", "New", 2)]
+    assert rows_of(loads.quarantine_of(loads.CHANNELS).at(spark, out_dir).read()) == [(2, "short")]

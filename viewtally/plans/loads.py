@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from viewtally.functions.dates import month_label
 from viewtally.operators.catalog import asset_genre_counts, guide_genre_counts
 from viewtally.operators.kpis import audience_kpis
-from viewtally.operators.packages import classify_packages
+from viewtally.operators.packages import PackageRules, classify_packages
 from viewtally.operators.records import union_all
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.archive import ACCEPTED, ViewArchive
+from viewtally.sources.day_folders import add_delivery, filed_rows
 from viewtally.sources.documents import read_documents, require_unique_key, write_documents
 from viewtally.sources.inputs import Inputs, as_views
 from viewtally.sources.line_files import (
@@ -23,6 +25,7 @@ from viewtally.sources.line_files import (
     parse_channel_lines,
     parse_package_lines,
     read_lines,
+    read_numbered_lines,
     write_lines,
 )
 from viewtally.sources.schemas import INPUT_TABLES
@@ -66,6 +69,41 @@ def load_monthly_interactions(
     )
 
 
+def load_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    delivered: Period = Period(),
+    name: str | None = None,
+) -> DataFrame:
+    """Add the rows loaded in a period, unchanged, to an interactions table filed by start day.
+
+    That table is in ``out_dir``, which other jobs can then take as their input folder. A delivery
+    is added only once. It is known by its ``name``, by default its path and period, and is refused
+    if any of its files has other columns or types than declared. Returns all filed rows.
+    """
+    source, store = Inputs(spark, data_dir), Inputs(spark, output_folder(spark, out_dir))
+    rows = source.checked("interactions")
+    if delivered != Period():
+        rows = rows.where(delivered.contains("load_date"))
+    add_delivery(store, name or f"{source.path('interactions')} {delivered}", rows)
+    return filed_rows(store)
+
+
+def load_interactions_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split: date = date(2017, 8, 1),
+) -> DataFrame:
+    """File all interactions by start day: first those loaded before ``split``, then the others."""
+    out_dir = output_folder(spark, out_dir)
+    load_delivery(spark, data_dir, out_dir, delivered=Period(end=split))
+    return load_delivery(spark, data_dir, out_dir, delivered=Period(split))
+
+
 def load_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per subscriber: first activity, highest tier and all add-ons."""
     subscribers = Inputs(spark, data_dir).table("subscribers")
@@ -74,7 +112,12 @@ def load_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def load_package_file(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    text_path: str | None = None,
+    rules: PackageRules = PackageRules(),
 ) -> DataFrame:
     """Store each user's billing tier and premium add-on from the billing system's text files.
 
@@ -84,12 +127,20 @@ def load_package_file(
         text_path = scratch_path(spark)
         write_lines(Inputs(spark, data_dir).table("package_lines"), text_path)
     lines = parse_package_lines(read_lines(spark, text_path))
-    return _store(USER_PACKAGES, out_dir, classify_packages(lines.accepted), lines.rejected)
+    return _store(USER_PACKAGES, out_dir, classify_packages(lines.accepted, rules), lines.rejected)
+
 
+def load_channel_file(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_path: str | None = None
+) -> DataFrame:
+    """Store the lookup from channel id to current name from the channel list's text file.
 
-def load_channel_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the lookup from channel id to current name from the numbered channel list."""
-    lines = Inputs(spark, data_dir).table("channel_lines")
+    Without ``text_path``, its numbered lines come from the ``channel_lines`` table.
+    """
+    if text_path is None:
+        lines = Inputs(spark, data_dir).table("channel_lines")
+    else:
+        lines = read_numbered_lines(spark, text_path)
     return _store(CHANNELS, out_dir, channel_names(lines), parse_channel_lines(lines).rejected)
 
 

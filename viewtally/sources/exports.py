@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from viewtally.functions.dates import start_day
-from viewtally.sources.inputs import DATE_PARTITION, Inputs
+from viewtally.sources.day_folders import add_delivery, filed_rows
+from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import SUBSCRIBERS, VIEW, require_known
 
 # The exports' field names, and the columns they become. Other fields keep their names.
@@ -52,18 +52,25 @@ def read_subscriber_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_exports(
-    inputs: Inputs, view_paths: Sequence[str], subscriber_path: str, load_date: date
-) -> None:
-    """Make the ``interactions`` and ``subscribers`` inputs, which must not exist yet, from exports.
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    view_paths: Sequence[str] = (),
+    subscriber_path: str | None = None,
+    load_date: date | None = None,
+) -> DataFrame:
+    """Add exports of views to the interactions in a folder of inputs, filed by start day.
 
-    The views are partitioned by their start date, so that jobs can skip the days they do not need.
+    Each export is a delivery of ``load_date``, by default today, and is added only once. The
+    subscribers can be imported too, if the folder has none yet. Returns all filed rows.
     """
-    views = read_view_exports(inputs.spark, view_paths).withColumns(
-        {"load_date": F.lit(load_date), DATE_PARTITION: start_day()}
-    )
-    by_day = views.hint("rebalance", DATE_PARTITION)
-    by_day.write.parquet(inputs.path("interactions"), partitionBy=DATE_PARTITION)
-    read_subscriber_export(inputs.spark, subscriber_path).write.parquet(inputs.path("subscribers"))
+    inputs, delivered = Inputs(spark, data_dir), F.lit(load_date or date.today())
+    for path in view_paths:
+        views = read_view_exports(spark, [path])
+        add_delivery(inputs, path, views.withColumn("load_date", delivered))
+    if subscriber_path:
+        read_subscriber_export(spark, subscriber_path).write.parquet(inputs.path("subscribers"))
+    return filed_rows(inputs)
 
 
 def _conform(export: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.functions.dates import start_day, start_hour, start_month, week_end
 from viewtally.functions.measures import own_counts
 from viewtally.periods import DaySet, Period, Weeks
 from viewtally.settings import REPORTING_SPAN, WEEK_ENDS_ON
-from viewtally.sources.schemas import INPUT_TABLES, require_schema
+from viewtally.sources.footers import first_file_lacking
+from viewtally.sources.schemas import INPUT_TABLES, SchemaError, require_schema
 
 # A large interactions table should be partitioned by this column, the date of first_event.
 DATE_PARTITION = "event_date"
@@ -37,9 +39,17 @@ class Inputs:
         return self._read(name).drop(DATE_PARTITION)
 
     def checked(self, name: str) -> DataFrame:
-        """Like ``table``, but refuses files whose columns or types are not the declared ones."""
-        found = self.spark.read.parquet(self.path(name), mergeSchema=True).drop(DATE_PARTITION)
-        require_schema(name, found.schema, INPUT_TABLES[name])
+        """Like ``table``, but refused if any one file has other columns or types than declared."""
+        declared = INPUT_TABLES[name]
+        try:
+            found = self.spark.read.parquet(self.path(name), mergeSchema=True)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaError(f"{name}: its files disagree about a column's type") from error
+        require_schema(name, found.drop(DATE_PARTITION).schema, declared)
+        if file := first_file_lacking(self.spark, found.inputFiles(), declared.names):
+            raise SchemaError(f"{name}: {file} lacks a declared column")
         return self.table(name)
 
     def views(self, days: Period | DaySet = Period(), include_start: bool = True) -> DataFrame:

@@ -31,6 +31,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One short text file, such as the channel list, as ``line_no`` from 1 and ``line``."""
+    file = spark.read.text(path, wholetext=True)
+    if len(file.inputFiles()) > 1:
+        raise ValueError(f"{path} must be a single file, as the order of its lines matters")
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return file.select(F.posexplode(lines)).selectExpr("pos + 1L AS line_no", "col AS line")
+
+
 def parse_package_lines(lines: DataFrame) -> Parsed:
     """Lines of exactly ``user_id;code``. Neither field is trimmed, and either may be empty."""
     split = lines.withColumn("fields", F.split("line", ";"))
