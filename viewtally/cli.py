@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.jobs import Job, all_jobs
 from viewtally.operators.loyalty import Loyalty
+from viewtally.operators.packages import Addon, PackageRules
 from viewtally.periods import Period
 from viewtally.plans.serving import Lookup
 from viewtally.session import build_session
+from viewtally.sources.exports import import_exports
 from viewtally.sources.tables import StoredTable
 
 
@@ -38,6 +40,20 @@ def parse_loyalty(text: str) -> Loyalty:
     return Loyalty(int(views), int(seconds))
 
 
+def parse_rules(text: str) -> PackageRules:
+    """``TIERS;ADDONS`` such as ``T1,T2=_T2;FILM,SPORT!SPORT_B``.
+
+    Tiers go from lowest to highest, and may say after ``=`` what marks their codes. An add-on may
+    say after ``!`` which codes do not count.
+    """
+    tiers, addons = (list(filter(None, part.split(","))) for part in text.split(";"))
+    return PackageRules(
+        tuple(tier.partition("=")[0] for tier in tiers),
+        tuple(Addon(*addon.split("!", 1)) for addon in addons),
+        dict(tier.split("=", 1) for tier in tiers if "=" in tier),
+    )
+
+
 def lookup(
     spark: SparkSession,
     table: str,
@@ -65,6 +81,7 @@ _READERS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Period: {"type": parse_period, "metavar": "START..END"},
     Loyalty: {"type": parse_loyalty, "metavar": "VIEWS,SECONDS"},
+    PackageRules: {"type": parse_rules, "metavar": "TIERS;ADDONS"},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
 }
@@ -73,7 +90,8 @@ _READERS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("viewtally", description="Audience reports on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted({**all_jobs(), "lookup": lookup}.items()):
+    jobs = {**all_jobs(), "lookup": lookup, "import_exports": import_exports}
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_arguments(command, job)

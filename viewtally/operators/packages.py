@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -30,10 +30,14 @@ class Addon:
 
 @dataclass(frozen=True)
 class PackageRules:
-    """How codes are read. Users without a code for a higher tier have the first one."""
+    """How codes are read. Users without a code for a higher tier have the first one.
+
+    A code stands for a tier if it contains the tier's entry in ``tier_marks``, or else its name.
+    """
 
     tiers: tuple[str, ...] = TIERS
     addons: tuple[Addon, ...] = (Addon("SPORT", unless="SPORT_B"), Addon("FILM"))
+    tier_marks: Mapping[str, str] | None = None
 
     @property
     def defaults(self) -> dict[str, str]:
@@ -47,18 +51,48 @@ class PackageRules:
         return [ADDON_SEPARATOR.join(some) or NO_ADDON for some in held]
 
 
-def classify_packages(codes: DataFrame, rules: PackageRules = PackageRules()) -> DataFrame:
-    """Each user's ``tier``, ``addon`` and ``line_count``, from their rows with a ``code``."""
-    code = F.col("code")
-    tiers = [F.when(F.bool_or(code.contains(tier)), tier) for tier in reversed(rules.tiers[1:])]
+def billed_packages(codes: DataFrame, rules: PackageRules = PackageRules()) -> DataFrame:
+    """Each user's ``tier``, list of ``addons`` and ``line_count``, from rows with a ``code``."""
+    code, marks = F.col("code"), rules.tier_marks or {}
+    higher = reversed(rules.tiers[1:])
+    tiers = [F.when(F.bool_or(code.contains(marks.get(tier, tier))), tier) for tier in higher]
     addons = [F.when(F.bool_or(addon.granted_by(code)), addon.name) for addon in rules.addons]
     return codes.groupBy("user_id").agg(
         F.coalesce(*tiers, F.lit(rules.tiers[0])).alias("tier"),
-        addon_label(F.array_compact(F.array(*addons))).alias("addon"),
+        F.array_compact(F.array(*addons).cast("array<string>")).alias("addons"),
         F.expr("count(*) AS line_count"),
     )
 
 
+def classify_packages(codes: DataFrame, rules: PackageRules = PackageRules()) -> DataFrame:
+    """``billed_packages`` with each user's add-ons as the one label ``addon``."""
+    label = addon_label("addons").alias("addon")
+    return billed_packages(codes, rules).select("user_id", "tier", label, "line_count")
+
+
+def disagreements(billed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The users whose ``tier`` or ``addons`` differ between two sources, with a ``finding``."""
+
+    def side(users: DataFrame, name: str) -> DataFrame:
+        addons = f"sort_array(array_distinct(addons)) AS {name}_addons"
+        return users.selectExpr("user_id", f"tier AS {name}_tier", addons)
+
+    tier = F.expr("NOT billed_tier <=> listed_tier")
+    addons = F.expr("billed_addons != listed_addons")
+    finding = (
+        F.when(F.isnull("billed_addons"), "not_billed")
+        .when(F.isnull("listed_addons"), "not_listed")
+        .when(tier & addons, "tier_and_addons")
+        .when(tier, "tier")
+        .when(addons, "addons")
+    )
+    both = side(billed, "billed").join(side(listed, "listed"), "user_id", "full")
+    found = both.withColumn("finding", finding).dropna(subset=["finding"])
+    return found.select(
+        "user_id", "finding", "billed_tier", "listed_tier", "billed_addons", "listed_addons"
+    )
+
+
 def attach_packages(
     views: DataFrame, packages: DataFrame, rules: PackageRules = PackageRules()
 ) -> DataFrame:

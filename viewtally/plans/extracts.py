@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.functions.measures import FINISHED_SHARE
 from viewtally.operators.filters import in_segment, matching, of_users, only_finished
-from viewtally.operators.packages import attach_packages, classify_packages
+from viewtally.operators.packages import PackageRules, attach_packages, classify_packages
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
 from viewtally.settings import ON_DEMAND, REPORTING_SPAN
@@ -72,10 +72,11 @@ def views_with_packages(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    rules: PackageRules = PackageRules(),
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Store every view with its viewer's billing tier and premium add-on."""
     inputs = Inputs(spark, data_dir, span)
-    packages = classify_packages(parse_package_lines(inputs.table("package_lines")).accepted)
-    views = attach_packages(inputs.views().select(*_WHO_WHEN_WHAT, "duration"), packages)
+    packages = classify_packages(parse_package_lines(inputs.table("package_lines")).accepted, rules)
+    views = attach_packages(inputs.views().select(*_WHO_WHEN_WHAT, "duration"), packages, rules)
     return PACKAGED_VIEWS.at(spark, out_dir).replace(span, views).read(span)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtally.operators.catalog import supply_and_demand
 from viewtally.operators.habits import users_by_completions, users_by_viewtime
 from viewtally.operators.kpis import genre_count
-from viewtally.operators.packages import classify_packages, minutes_per_package
+from viewtally.operators.packages import PackageRules, classify_packages, minutes_per_package
 from viewtally.operators.rankings import MIN_FINISHED, top_k
 from viewtally.operators.records import union_all
 from viewtally.operators.subscribers import addons_by_tier, conform_subscribers
@@ -25,7 +25,7 @@ from viewtally.plans.sections import (
     store_sections,
     time_sections,
 )
-from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TIERS, TITLE_PROFILE
+from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.line_files import parse_package_lines
 from viewtally.sources.tables import TableSpec
@@ -90,6 +90,7 @@ def channel_service_overview(
     *,
     anchor: date = CHANNEL_PROFILE.anchor,
     min_finished: int = MIN_FINISHED,
+    rules: PackageRules = PackageRules(),
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Store the week's sixteen sections on hours, channels, genres, viewer habits and packages.
@@ -108,7 +109,7 @@ def channel_service_overview(
                 ranking_sections(week, _CHANNEL_RANKINGS, min_finished, share_of="all"),
                 as_section(genres, "genre-overview", "genre", "share", "series"),
                 _habit_sections(week),
-                _package_sections(week, inputs),
+                _package_sections(week, inputs, rules),
             ]
         ).select("section", "position", "label", "series", "value")
         return store_sections(table, rows, sections)
@@ -157,19 +158,20 @@ def _habit_sections(week: DataFrame) -> DataFrame:
     )
 
 
-def _package_sections(week: DataFrame, inputs: Inputs) -> DataFrame:
+def _package_sections(week: DataFrame, inputs: Inputs, rules: PackageRules) -> DataFrame:
     """Viewing time by billing package, and the subscribers' add-ons crossed with their tiers."""
     by_tier, by_addon, crossed = _PACKAGE_SECTIONS
-    packages = classify_packages(parse_package_lines(inputs.table("package_lines")).accepted)
-    minutes = minutes_per_package(week, packages).selectExpr(
+    packages = classify_packages(parse_package_lines(inputs.table("package_lines")).accepted, rules)
+    minutes = minutes_per_package(week, packages, rules=rules).selectExpr(
         f"if(dimension = 'tier', '{by_tier}', '{by_addon}') AS section",
         "rank AS position",
         "package AS label",
         "minutes_per_user AS value",
     )
-    crosstab = addons_by_tier(conform_subscribers(inputs.table("subscribers")))
-    sized = crosstab.toDF("addon", *TIERS).withColumn("subscribers", sum(map(F.col, TIERS)))
+    tiers = list(rules.tiers)
+    crosstab = addons_by_tier(conform_subscribers(inputs.table("subscribers"), tiers), tiers)
+    sized = crosstab.toDF("addon", *tiers).withColumn("subscribers", sum(map(F.col, tiers)))
     cells = top_k(sized, "subscribers", ["addon"], None).unpivot(
-        ["rank", "addon"], list(TIERS), "series", "holders"
+        ["rank", "addon"], tiers, "series", "holders"
     )
     return union_all([minutes, as_section(cells, crossed, "addon", "holders", "series")])

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.operators.packages import classify_packages, minutes_per_package
+from viewtally.operators.packages import (
+    Addon,
+    PackageRules,
+    billed_packages,
+    classify_packages,
+    disagreements,
+    minutes_per_package,
+)
 from viewtally.operators.subscribers import (
     addons_by_tier,
     conform_subscribers,
@@ -18,6 +25,12 @@ from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.line_files import parse_package_lines
 
+# Every add-on that is billed, where the reports tell only the premium ones apart.
+BILLING_RULES = PackageRules(
+    addons=(Addon("FILM"), Addon("JUNIOR"), Addon("SPORT", unless="SPORT_B"), Addon("WORLD")),
+    tier_marks={"T2": "_T2", "T3": "_T3"},
+)
+
 
 def subscribers_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of subscribers in each basic tier."""
@@ -42,12 +55,25 @@ def daily_subscriber_growth(
 
 
 def minutes_by_package(
-    spark: SparkSession, data_dir: str, *, span: Period = REPORTING_SPAN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: PackageRules = PackageRules(),
+    span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Weekly viewing time per viewer for every billing tier and premium add-on."""
     inputs = Inputs(spark, data_dir, span)
-    packages = classify_packages(parse_package_lines(inputs.table("package_lines")).accepted)
-    return minutes_per_package(inputs.views(), packages, by=["week_end"]).drop("rank")
+    packages = classify_packages(parse_package_lines(inputs.table("package_lines")).accepted, rules)
+    return minutes_per_package(inputs.views(), packages, ["week_end"], rules).drop("rank")
+
+
+def package_reconciliation(
+    spark: SparkSession, data_dir: str, *, rules: PackageRules = BILLING_RULES
+) -> DataFrame:
+    """The users whose billed packages disagree with their subscription, or who lack either."""
+    inputs = Inputs(spark, data_dir)
+    billed = billed_packages(parse_package_lines(inputs.table("package_lines")).accepted, rules)
+    return disagreements(billed, conform_subscribers(inputs.table("subscribers"), rules.tiers))
 
 
 def genre_package_mix(
