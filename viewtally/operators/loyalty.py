@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ratio
+from viewtally.operators.grids import fill_grid
+from viewtally.operators.skew import lookup_join, shuffle_width
 
 
 @dataclass(frozen=True)
@@ -42,3 +45,24 @@ def overlap_with(pools: DataFrame, target: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS pool_users"), F.expr("count(in_target) AS overlap_users"))
         .withColumn("overlap_share", ratio("overlap_users", "pool_users"))
     )
+
+
+def overlap_with_cohorts(pools: DataFrame, cohorts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As ``overlap_with``, for every ``cohort`` and every group of ``pools``, which is read often.
+
+    Both may be of any size. Each cohort's name is copied to as many lanes as there are tasks, where
+    it meets that lane's groups.
+    """
+    members, lanes = cohorts.select("cohort", "user_id").dropna().distinct(), shuffle_width(pools)
+    names = members.select("cohort").distinct()
+    sizes = pools.groupBy(*by).agg(F.expr("count(*) AS pool_users"))
+    grid = sizes.withColumn("lane", F.pmod(F.hash(*by), F.lit(lanes))).join(
+        names.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")), "lane"
+    )
+    overlaps = (
+        lookup_join(pools, {"user_id": members}, "inner")
+        .groupBy("cohort", *by)
+        .agg(F.expr("count(*) AS overlap_users"))
+    )
+    filled = fill_grid(grid.drop("lane"), ["cohort", *by], overlaps)
+    return filled.withColumn("overlap_share", ratio("overlap_users", "pool_users"))

@@ -5,20 +5,31 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import month_label
 from viewtally.operators.graphs import connected_components
 from viewtally.operators.grids import fill_grid
-from viewtally.operators.loyalty import Loyalty, loyal_audience, overlap_with
+from viewtally.operators.loyalty import (
+    Loyalty,
+    long_views,
+    loyal_audience,
+    overlap_with,
+    overlap_with_cohorts,
+)
 from viewtally.operators.overlap import greedy_lineup, shared_viewers
 from viewtally.operators.similarity import linked_pools
+from viewtally.operators.skew import lookup_join
 from viewtally.periods import Period
 from viewtally.settings import HIT_SERIES, REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
 from viewtally.workspace import materialize
 
+# The days in which an audience is followed after the target. They are few, so fewer views count.
+LATER = Period(date(2017, 8, 27), date(2017, 9, 7))
+LATER_LOYALTY = Loyalty(views=2)
+
 
 def engaged_audience(
     spark: SparkSession,
@@ -36,11 +47,17 @@ def audience_lead_in(
     data_dir: str,
     *,
     target: str = HIT_SERIES,
+    users: DataFrame | None = None,
     loyalty: Loyalty = Loyalty(),
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
-    """How much of every other title's loyal audience is also loyal to the target."""
+    """How much of every other title's loyal audience is also loyal to the target.
+
+    With ``users``, a frame with a ``user_id`` column, every title is measured against them.
+    """
     pools = loyal_audience(Inputs(spark, data_dir, span).views(), loyalty)
+    if users is not None:
+        return overlap_with(pools, users)
     is_target = F.col("title") == target
     return overlap_with(pools.where(~is_target), pools.where(is_target))
 
@@ -50,23 +67,61 @@ def audience_lead_out(
     data_dir: str,
     *,
     target: str = HIT_SERIES,
+    users: DataFrame | None = None,
     candidates: DataFrame | None = None,
-    later: Period = Period(date(2017, 8, 27), date(2017, 9, 7)),
+    later: Period = LATER,
     loyalty: Loyalty = Loyalty(),
-    later_loyalty: Loyalty = Loyalty(views=2),
+    later_loyalty: Loyalty = LATER_LOYALTY,
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """How much of each candidate's audience in a later period had been loyal to the target.
 
-    The candidates are a frame with a ``title`` column, by default the tracked titles. As the later
-    period is short, fewer views make a viewer loyal in it.
+    The candidates are a frame with a ``title`` column, by default the tracked titles. With
+    ``users``, a frame with a ``user_id`` column, they are all measured against those instead.
     """
     inputs, is_target = Inputs(spark, data_dir, span), F.col("title") == target
-    listed = inputs.table("tracked_titles") if candidates is None else candidates
-    titles = listed.select("title").where(~is_target)
-    audience = loyal_audience(inputs.views().where(is_target), loyalty)
+    titles = inputs.table("tracked_titles") if candidates is None else candidates
+    if users is None:
+        titles = titles.where(~is_target)
+        users = loyal_audience(inputs.views().where(is_target), loyalty)
     pools = loyal_audience(inputs.views(later), later_loyalty)
-    return fill_grid(titles.distinct(), ["title"], overlap_with(pools, audience))
+    return fill_grid(titles.select("title").distinct(), ["title"], overlap_with(pools, users))
+
+
+def cohort_lead_in_out(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: DataFrame | None = None,
+    later: Period = LATER,
+    loyalty: Loyalty = Loyalty(),
+    later_loyalty: Loyalty = LATER_LOYALTY,
+    span: Period = REPORTING_SPAN,
+) -> DataFrame:
+    """How much of every title's loyal audience belongs to each of any number of sets of users.
+
+    ``lead_in`` takes a title's audience over the whole span and ``lead_out`` that of the later
+    period. ``cohorts`` has rows of ``cohort`` and ``user_id``, by default each add-on's holders.
+    """
+    inputs = Inputs(spark, data_dir, span)
+    if cohorts is None:
+        holdings = ["explode(additional_package) AS cohort", "user_id"]
+        cohorts = inputs.table("subscribers").selectExpr(*holdings)
+
+    def is_loyal(rule: Loyalty, days: Period) -> Column:
+        return F.count_if(days.contains("day") & (F.col("duration") > rule.seconds)) > rule.views
+
+    pools = (
+        long_views(inputs.views(), Loyalty(seconds=min(loyalty.seconds, later_loyalty.seconds)))
+        .groupBy("title", "user_id")
+        .agg(
+            is_loyal(loyalty, span).alias("lead_in"),
+            is_loyal(later_loyalty, later).alias("lead_out"),
+        )
+        .unpivot(["title", "user_id"], ["lead_in", "lead_out"], "direction", "loyal")
+        .where("loyal")
+    )
+    return overlap_with_cohorts(materialize(pools), cohorts, by=["direction", "title"])
 
 
 def title_overlap_matrix(
@@ -130,6 +185,6 @@ def title_audience_clusters(
     pools = materialize(audiences.select("title", "user_id"))
     titles = pools.selectExpr("title AS node").distinct()
     links = linked_pools(pools, min_shared, min_similarity)
-    members = connected_components(titles, links).toDF("title", "cluster")
+    members = materialize(connected_components(titles, links).toDF("title", "cluster"))
     sizes = members.groupBy("cluster").agg(F.expr("count(*) AS cluster_size"))
-    return members.join(sizes, "cluster").select("title", "cluster", "cluster_size")
+    return lookup_join(members, {"cluster": sizes})
