@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.operators.churn import presence
+from viewtally.operators.devices import device_concurrency
 from viewtally.operators.habits import favourites, viewer_activity
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
@@ -73,3 +74,14 @@ def hibernated_viewers(
     tiers = conform_subscribers(inputs.table("subscribers")).select("user_id", "tier")
     quiet = recent.where("NOT in_current").select("user_id")
     return quiet.join(history, "user_id").join(tiers, "user_id", "left")
+
+
+def shared_accounts(
+    spark: SparkSession, data_dir: str, *, min_devices: int = 2, span: Period = REPORTING_SPAN
+) -> DataFrame:
+    """The accounts that play on several devices at once, such as venues and shared logins.
+
+    The audience figures count each of them as one viewer.
+    """
+    accounts = device_concurrency(Inputs(spark, data_dir, span).views(), span)
+    return accounts.where(f"peak_devices >= {min_devices}")
