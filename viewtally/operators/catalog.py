@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.measures import ratio
 from viewtally.operators.kpis import with_share
 from viewtally.operators.rankings import count_views, rank_tags, top_k
+from viewtally.workspace import materialize
 
 
 def asset_genre_counts(assets: DataFrame) -> DataFrame:
@@ -53,14 +54,16 @@ def supply_and_demand(
 def top_assets(
     views: DataFrame, assets: DataFrame, limit: int = 20, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The most viewed pairs of asset and ``provider``, with the catalogue's ``title`` if listed."""
+    """The most viewed pairs of asset and ``provider``, with the catalogue's ``title`` if listed.
+
+    The winners are saved, so Spark sees how few they are and sends them to the catalogue's scan.
+    """
     known = views.where("inventory_id IS NOT NULL").withColumnRenamed("channel_name", "provider")
     counts = count_views(known, *by, "inventory_id", "provider")
-    return (
-        top_k(counts, "views", ["inventory_id", "provider"], limit, by)
-        .join(assets.select("inventory_id", "title"), "inventory_id", "left")
-        .select(*by, "rank", "inventory_id", "provider", "title", "views")
-    )
+    winners = materialize(top_k(counts, "views", ["inventory_id", "provider"], limit, by))
+    titles = assets.select("inventory_id", "title").join(winners, "inventory_id", "left_semi")
+    named = winners.join(titles, "inventory_id", "left")
+    return named.select(*by, "rank", "inventory_id", "provider", "title", "views")
 
 
 def top_catalog_genres(

@@ -17,12 +17,17 @@ def time_profile(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         views.withColumn("weekday", F.weekday("day"))
         .groupBy(*by)
         .agg(
-            _slot_counts("hour", len(HOURS)).alias("hour_of_day"),
+            hour_counts(),
             _slot_counts("weekday", len(WEEKDAYS)).alias("day_of_week"),
         )
     )
 
 
+def hour_counts() -> Column:
+    """Aggregates views into ``hour_of_day``. Rows without an ``hour`` count for nothing."""
+    return _slot_counts("hour", len(HOURS)).alias("hour_of_day")
+
+
 def as_shares(profile: DataFrame) -> DataFrame:
     """Turn a time profile's counts into labelled lists of shares."""
     return profile.withColumns(

@@ -18,6 +18,18 @@ def condense(views: DataFrame, by: Sequence[str]) -> DataFrame:
     return views.groupBy(*by).agg(*(F.expr(f"sum({count}) AS {count}") for count in ADDITIVE))
 
 
+def condense_twice(
+    views: DataFrame, by: Sequence[str], first: Sequence[str], second: Sequence[str]
+) -> DataFrame:
+    """``condense`` in two ways from one pass: further by ``first``, and further by ``second``.
+
+    ``is_first`` tells the two kinds of row apart. A row has nulls in the other kind's columns.
+    """
+    grouped = views.groupingSets([[*by, *first], [*by, *second]], *by, *first, *second)
+    totals = (F.expr(f"sum({count}) AS {count}") for count in ADDITIVE)
+    return grouped.agg(*totals, (F.grouping(first[0]) == 0).alias("is_first"))
+
+
 def view_totals(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The figures that need no viewer ids, and hence shuffle only one row per group and task.
 

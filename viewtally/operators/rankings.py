@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ADDITIVE, ratio, whole_minutes
@@ -23,6 +23,9 @@ MIN_FINISHED = 100
 # The hours in which a view must start to count as late-night viewing.
 LATE_NIGHT_HOURS = (22, 23, 0)
 
+# A tag with one value that every view has. It carries the totals through the same pass.
+_EVERY_VIEW = "every_view"
+
 
 def top_k(
     rows: DataFrame,
@@ -71,11 +74,13 @@ def rank_tags(
     by: Sequence[str] = (),
     min_finished: int = MIN_FINISHED,
     share_of: Literal["all", "tagged", "top"] | None = None,
+    viewer_tags: Sequence[str] | None = None,
 ) -> DataFrame:
     """The top values of every tag by every metric: ``tag, metric, rank, tag_value, value``.
 
     The metrics are ``views``; ``minutes``, whole but ranked by seconds; ``completion``, for values
     with more than ``min_finished`` finished views; and ``user_minutes``, the time per viewer.
+    That one shuffles a row per viewer and value, so ``viewer_tags`` can limit it to some tags.
 
     ``share_of`` adds a ``share`` to views and minutes: of ``all`` the group's views, of the
     ``tagged`` ones, or of the ``top`` rows shown.
@@ -83,27 +88,36 @@ def rank_tags(
     require_known("metrics", metrics, METRICS)
     key = [*by, "tag", "tag_value"]
     viewer = ["user_id"] if "user_minutes" in metrics else []
-    tagged = stack_tags(views, tags, keep=[*by, *viewer, *ADDITIVE])
+    names = list(tags)
+    stacked = [*names, _EVERY_VIEW] if share_of == "all" and names else names
+    computed = {**(tags if isinstance(tags, Mapping) else {}), _EVERY_VIEW: F.lit("")}
+    tagged = stack_tags(views.withColumns(computed), stacked, keep=[*by, *viewer, *ADDITIVE])
+    if viewer:
+        by_viewer = F.col("tag").isin(names if viewer_tags is None else list(viewer_tags))
+        tagged = tagged.withColumn("user_id", F.when(by_viewer, F.col("user_id")))
     figures = audience_kpis(tagged, key) if viewer else view_totals(tagged, key)
-    scores = _scores(figures, key, metrics, min_finished)
-    ranked = top_k(scores, "score", ["tag_value"], limit, by=[*by, "tag", "metric"])
-    columns = [*by, "tag", "metric", "rank", "tag_value", "value"]
+    scores, ranking = _scores(figures, key, metrics, min_finished), [*by, "tag", "metric"]
+    if share_of == "tagged":
+        total = F.sum("score").over(Window.partitionBy(*ranking))
+        scores = scores.withColumn("share", ratio("value", _shown(total)))
+    ranked = top_k(scores, "score", ["tag_value"], limit, by=ranking)
+    columns = [*ranking, "rank", "tag_value", "value"]
     if share_of is None:
         return ranked.select(*columns)
 
     if share_of == "top":
-        ranked = with_share(ranked, "value", by=[*by, "tag", "metric"])
-    else:
-        source, group = (views, list(by)) if share_of == "all" else (tagged, [*by, "tag"])
-        totals = _scores(view_totals(source, group), group, ("views", "minutes"), min_finished)
-        # Joining on a struct lets groups with a null key find their total too.
-        whole = F.struct(*group, "metric")
-        totals = totals.select(whole.alias("whole"), F.expr("value AS total"))
-        ranked = ranked.withColumn("whole", whole).join(totals, "whole", "left")
-        ranked = ranked.withColumn("share", ratio("value", "total"))
+        ranked = with_share(ranked, "value", by=ranking)
+    elif share_of == "all":
+        is_total = F.col("tag") == _EVERY_VIEW
+        total = F.max(F.when(is_total, F.col("value"))).over(Window.partitionBy(*by, "metric"))
+        ranked = ranked.withColumn("share", ratio("value", total)).where(~is_total)
     return ranked.selectExpr(*columns, "if(metric IN ('views', 'minutes'), share, NULL) AS share")
 
 
+def _shown(score: Column) -> Column:
+    return F.when(F.col("metric") == "minutes", F.floor(score / 60)).otherwise(score)
+
+
 def _scores(
     figures: DataFrame, key: Sequence[str], metrics: Sequence[str], min_finished: int
 ) -> DataFrame:
@@ -118,7 +132,7 @@ def _scores(
     return (
         figures.select(*key, F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric, score)"))
         .where("score IS NOT NULL")
-        .withColumn("value", F.expr("if(metric = 'minutes', floor(score / 60), score)"))
+        .withColumn("value", _shown(F.col("score")))
     )
 
 

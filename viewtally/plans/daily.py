@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ADDITIVE
 from viewtally.functions.text import slug
-from viewtally.operators.clock import time_profile
+from viewtally.operators.clock import hour_counts, time_profile
 from viewtally.operators.grids import fill_grid
-from viewtally.operators.kpis import audience_kpis, condense
+from viewtally.operators.kpis import condense, condense_twice
 from viewtally.operators.rankings import rank_tags, top_programs_by_views, views_by_action
 from viewtally.operators.reach import CHURN_LOOKBACK, daily_audience
 from viewtally.operators.records import long_form, nest, union_all
@@ -131,29 +131,30 @@ def daily_tag_kpis(
 ) -> DataFrame:
     """Store daily figures for every value of each tag, in one table per tag.
 
-    All tags are computed together. Values that share a slug stay separate rows.
+    All tags are computed in one pass. Values that share a slug stay separate rows.
     """
     require_known("tags", tags, TAGS)
     days, out_dir = report_days(span, first_day, last_day), output_folder(spark, out_dir)
     views = Inputs(spark, data_dir, span).views(days)
     tagged = stack_tags(views, tags, keep=["day", "hour", "user_id", *ADDITIVE])
     key = ["tag", "day", "tag_value"]
-    report = (
-        audience_kpis(tagged, key)
-        .join(time_profile(tagged, key), key)
-        .select(
-            *key,
-            slug("tag_value").alias("slug"),
-            "started_views",
-            F.expr("viewers AS daily_active_users"),
-            "completed_views",
-            "views_with_runtime",
-            "total_seconds",
-            "hour_of_day",
+
+    def total(count: str) -> Column:
+        return F.expr(f"coalesce(sum(if(is_first, {count}, 0)), 0) AS {count}")
+
+    figures = (
+        condense_twice(tagged, key, ["user_id"], ["hour"])
+        .groupBy(*key)
+        .agg(
+            total("started_views"),
+            F.expr("count(user_id) AS daily_active_users"),
+            *map(total, ["completed_views", "views_with_runtime", "total_seconds"]),
+            hour_counts(),
         )
     )
+    report = figures.select(*key, slug("tag_value").alias("slug"), *figures.drop(*key).columns)
     if len(tags) > 1:
-        report = materialize(report)
+        report = materialize(report, split_by="tag")
 
     def store(tag: str) -> DataFrame:
         return tag_table(tag).at(spark, out_dir).upsert(report.where(f"tag = '{tag}'")).read(days)

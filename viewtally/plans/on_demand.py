@@ -16,7 +16,7 @@ from viewtally.operators.churn import hibernation
 from viewtally.operators.clock import as_shares, time_profile
 from viewtally.operators.filters import in_segment
 from viewtally.operators.grids import fill_grid, value_grid
-from viewtally.operators.kpis import audience_kpis, condense
+from viewtally.operators.kpis import audience_kpis, condense, condense_twice
 from viewtally.operators.rankings import rank_tags
 from viewtally.operators.records import long_form, nest, union_all
 from viewtally.operators.subscribers import conform_subscribers, tier_mix
@@ -76,19 +76,21 @@ def vod_overview(
 
 
 def _mode_rows(inputs: Inputs, action_types: Sequence[str], anchor: date) -> DataFrame:
-    """All modes' sections in long form. The figures on viewers share one pass over the views."""
+    """All modes' sections in long form, from one pass by viewer and one by asset and by time."""
     modes = value_grid(inputs.spark, *_MODE, action_types)
     views = in_segment(inputs.views(), *_MODE, action_types)
     recent_day = F.when(Period.week(anchor).widened(before=7).contains("day"), F.col("day"))
     people = condense(views.withColumn("day", recent_day), [*_MODE, "day", "user_id"])
+    counts = condense_twice(views, _MODE, ["inventory_id", "channel_name"], ["day", "hour"])
+    counts = materialize(counts)
     with cached(people):
         records = fill_grid(
             modes,
             _MODE,
             *_audience_figures(people, anchor),
             _tier_lists(people, modes, conform_subscribers(inputs.table("subscribers"))),
-            *_top_lists(views, inputs.table("asset_metadata")),
-            time_profile(views, _MODE),
+            *_top_lists(counts.where("is_first"), inputs.table("asset_metadata")),
+            time_profile(counts.where("NOT is_first"), _MODE),
         )
         details = ["label", "provider", "title"]
         return materialize(long_form(as_shares(records), _MODE, _SECTIONS, details))

@@ -34,8 +34,12 @@ def cached_week(
     inputs: Inputs, anchor: date, tags: Sequence[str]
 ) -> AbstractContextManager[DataFrame]:
     """The anchor's week with only the given tags, read once for all the sections that use it."""
-    columns = dict.fromkeys(["day", "hour", "user_id", *tags, *ADDITIVE])
-    return cached(inputs.views(Period.week(anchor)).select(*columns))
+    return cached_views(inputs.views(Period.week(anchor)), tags)
+
+
+def cached_views(views: DataFrame, tags: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Like ``cached_week``, for any views."""
+    return cached(views.select(*dict.fromkeys(["day", "hour", "user_id", *tags, *ADDITIVE])))
 
 
 def time_sections(views: DataFrame) -> DataFrame:
@@ -54,7 +58,8 @@ def ranking_sections(
     With ``share_of``, views and minutes are given as shares; see ``rank_tags``.
     """
     tags, metrics, limits = zip(*rankings.values())
-    ranked = rank_tags(views, tags, metrics, max(limits), (), min_finished, share_of)
+    by_viewer = [tag for tag, metric in zip(tags, metrics) if metric == "user_minutes"]
+    ranked = rank_tags(views, tags, metrics, max(limits), (), min_finished, share_of, by_viewer)
     cases = " ".join(
         f"WHEN tag = '{tag}' AND metric = '{metric}' AND rank <= {limit} THEN '{section}'"
         for section, (tag, metric, limit) in rankings.items()

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.functions.dates import each_week_end
 from viewtally.operators.grids import fill_grid
-from viewtally.operators.kpis import audience_kpis
+from viewtally.operators.kpis import audience_kpis, condense
 from viewtally.operators.rankings import rank_tags, top_programs_by_views
 from viewtally.operators.records import long_form, nest
-from viewtally.periods import DaySet, Period
+from viewtally.periods import DaySet, Period, Weeks
 from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE
 from viewtally.sources.inputs import Inputs
-from viewtally.sources.tables import TableSpec
+from viewtally.sources.tables import StoredTable, TableSpec
+from viewtally.workspace import cached
 
 TITLE_WEEKS = TableSpec("title/content_by_week", key=["week_end", "title"], dated_by="week_end")
 CHANNEL_WEEKS = TableSpec(
@@ -70,27 +71,33 @@ def weekly_channel_kpis(
     inputs = Inputs(spark, data_dir, span)
     weeks = CHANNEL_PROFILE.weeks(span, first_week_end, last_week_end)
     table, key = CHANNEL_WEEKS.at(spark, out_dir), CHANNEL_WEEKS.key
+    due = missing_weeks(table, inputs.tracked_channels(), weeks)
     grid = inputs.tracked_channels().select(each_week_end(weeks).alias("week_end"), "channel_id")
-    due = None
-    if table.exists():
-        grid = grid.join(table.read(weeks.ends), key, "left_anti")
-        due = DaySet.of(grid, "week_end")
-
     views = inputs.weekly_views(weeks, due)
-    programs = top_programs_by_views(views, by=key, channel=["channel_name"])
     program = {"label": "title", "channel_name": "channel_name"}
-    genres = rank_tags(views, ["category"], ["views"], by=key, share_of="all")
-    records = fill_grid(
-        grid,
-        key,
-        _figures(views, key),
-        nest(programs, key, "top_programs", **program, value="views"),
-        nest(genres, key, "top_genres", label="tag_value", value="share"),
-    )
-    stored = table.insert_new(records, weeks.ends).read(weeks.ends)
+    with cached(condense(views, [*key, "title", "channel_name", "category"])) as shown:
+        programs = top_programs_by_views(shown, by=key, channel=["channel_name"])
+        genres = rank_tags(shown, ["category"], ["views"], by=key, share_of="all")
+        records = fill_grid(
+            grid,
+            key,
+            _figures(views, key),
+            nest(programs, key, "top_programs", **program, value="views"),
+            nest(genres, key, "top_genres", label="tag_value", value="share"),
+        )
+        stored = table.insert_new(records, weeks.ends).read(weeks.ends)
     return long_form(stored, key, _CHANNEL_SECTIONS, details=["label", "channel_name"])
 
 
+def missing_weeks(table: StoredTable, tracked: DataFrame, weeks: Weeks) -> DaySet:
+    """The ends of the weeks in which a weekly table lacks any of the tracked titles or channels."""
+    if not table.exists():
+        return weeks.ends
+    grid = tracked.withColumn("week_end", each_week_end(weeks))
+    lacking = grid.join(table.read(weeks.ends), list(table.spec.key), "left_anti")
+    return DaySet.of(lacking, "week_end")
+
+
 def _figures(views: DataFrame, key: Sequence[str]) -> DataFrame:
     return audience_kpis(views, key).selectExpr(
         *key,
