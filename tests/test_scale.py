@@ -3,8 +3,10 @@
 import inspect
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from viewtally.periods import Period
 from viewtally.plans.summaries import audience_summary
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import DATE_PARTITION, Inputs
+from viewtally.sources.tables import StoredTable
 from viewtally.workspace import materialize, shared_folder
 
 # The jobs that store nothing, whose result therefore shows their whole plan.
@@ -28,6 +31,18 @@ ANALYSES = {
     if "out_dir" not in inspect.signature(job).parameters and name not in ITERATIVE
 }
 
+MOST_SCANS = {
+    "daily_tag_kpis": 1,
+    "weekly_tag_rankings": 1,
+    "weekly_title_kpis": 1,
+    "title_service_overview": 1,
+    "daily_service_kpis": 2,
+    "vod_overview": 2,
+    "weekly_channel_kpis": 2,
+    "title_discovery": 3,
+    "viewing_sessions": 3,
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -69,6 +84,33 @@ def test_a_backfill_is_one_scan_however_many_days_it_covers(spark, messy_dir, pl
     assert plan.count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize(("name", "allowed"), MOST_SCANS.items())
+def test_the_main_reports_read_the_views_only_a_few_times(
+    spark, messy_dir, plan_of, monkeypatch, name, allowed
+):
+    scans, read, plans = spark.sparkContext.accumulator(0), Inputs._read, []
+
+    # The table is small enough to reach this function as one batch per scan.
+    @F.arrow_udf("boolean")
+    def counted(starts: pa.Array) -> pa.Array:
+        scans.add(1)
+        return starts.is_valid()
+
+    def read_counted(inputs, table):
+        rows = read(inputs, table)
+        return rows.where(counted("first_event")) if table == "interactions" else rows
+
+    def write_noted(table, rows, write=StoredTable._write):
+        plans.append(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(Inputs, "_read", read_counted)
+    monkeypatch.setattr(StoredTable, "_write", write_noted)
+    all_jobs()[name](spark, messy_dir).collect()
+    assert 0 < scans.value <= allowed
+    assert not re.search("CartesianProduct|NestedLoopJoin", "".join(map(plan_of, plans)))
+
+
 def test_results_do_not_depend_on_partitioning(spark, sample_dir, set_conf):
     set_conf("spark.sql.shuffle.partitions", "37")
     set_conf("spark.sql.adaptive.enabled", "false")
@@ -98,6 +140,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
+
+
 def test_only_the_busiest_keys_are_split_off(spark, monkeypatch):
     monkeypatch.setattr("viewtally.operators.skew.MAX_SPLIT_KEYS", 1)
     key = "CASE WHEN id < 3000 THEN 'venue' WHEN id < 5000 THEN 'hotel' ELSE string(id) END"

@@ -7,7 +7,7 @@ import pytest
 from tests.building import messy_tables, view, write_inputs
 from tests.comparing import ask, assert_matches_sql, rows_of
 from viewtally.jobs import plain_sql
-from viewtally.periods import DaySet, Period
+from viewtally.periods import DaySet, Period, Weeks
 from viewtally.plans import daily, discovery, overviews, plots, service, serving, upkeep, weekly
 from viewtally.plans.profiles import STAGES, run_profile_reports
 from viewtally.settings import REPORTING_SPAN
@@ -169,7 +169,57 @@ def test_a_run_for_an_anchor_publishes_no_later_day_and_no_unfinished_week(
     run_profile_reports(spark, messy_dir, out_dir, profiles=["channel"], **days)
     assert DaySet.of(daily.SERVICE.at(spark, out_dir).read()).days == set(days.values())
     weeks = DaySet.of(weekly.CHANNEL_WEEKS.at(spark, out_dir).read(), "week_end")
-    assert weeks.days == {date(2017, 6, 24)}
+    assert weeks == Weeks(date(2017, 4, 1), date(2017, 6, 24)).ends
+
+
+def test_profile_runs_fill_missing_weeks_and_take_in_late_views(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    monkeypatch.setitem(STAGES, "title", [[weekly.weekly_title_kpis], [overviews.title_overview]])
+
+    def lifetime_views(starts, **options):
+        rows = [view("u1", start, title="A") for start in starts]
+        data_dir = write_inputs(tmp_path, interactions=rows, tracked_titles=[{"title": "A"}])
+        run_profile_reports(spark, data_dir, out_dir, profiles=["title"], **options)
+        return overviews.TITLE_OVERVIEW.at(spark, out_dir).read().first().lifetime_views
+
+    starts, nightly = ["2017-04-02", "2017-08-22", "2017-08-29"], {"first_day": date(2017, 8, 20)}
+    assert lifetime_views(starts, anchor=date(2017, 4, 3)) == 0
+    assert lifetime_views(starts, **nightly) == 3
+    starts += ["2017-05-01", "2017-08-21"]
+    assert lifetime_views(starts, **nightly) == 4
+    # The week of 29 August is stored, but has not ended by this anchor.
+    assert lifetime_views(starts, anchor=date(2017, 8, 30)) == 4
+
+
+def test_boards_are_ordered_and_forget_what_is_no_longer_tracked(spark, tmp_path, out_dir):
+    # Each name is a title and a channel with ten views, of which so many are finished.
+    finished = {"a": 3, "b": 1, "c": 2, "d": 10, "e": 9}
+    rows = [
+        view("u1", "2017-06-22", title=name, channel_id=name, runtime=60, duration=60 * (n < count))
+        for name, count in finished.items()
+        for n in range(10)
+    ]
+
+    def boards(job, tracked):
+        lists = {
+            "tracked_titles": [{"title": name} for name in tracked],
+            "tracked_channels": [{"channel_id": name} for name in tracked],
+        }
+        data_dir = write_inputs(tmp_path, interactions=rows, **lists)
+        options = {"anchor": date(2017, 6, 27), "popular_views": 5, "min_finished": 0}
+        found = rows_of(job(spark, data_dir, out_dir, **options), "board", "position", "label")
+        return {name: "".join(row[2] for row in found if row[0] == name) for name, *_ in found}
+
+    channels = boards(discovery.channel_discovery, "abcde")
+    assert (channels["popular-low"], channels["high-completion"]) == ("bca", "ed")
+    titles = boards(discovery.title_discovery, "abcde")
+    assert titles["title-completion"] == channels["channel-completion"] == "deacb"
+    channels = boards(discovery.channel_discovery, "acd")
+    assert (channels["popular-low"], channels["high-completion"]) == ("ca", "d")
+    assert overviews.CHANNEL_OVERVIEW.at(spark, out_dir).read().count() == 3
+    titles = boards(discovery.title_discovery, "acd")
+    assert (titles["most-popular"], titles["popular-low"]) == ("acd", "c")
 
 
 def test_reports_follow_another_span(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,14 @@ from viewtally.operators.rankings import (
 )
 from viewtally.operators.records import union_all
 from viewtally.periods import Period
-from viewtally.plans.overviews import (
-    CHANNEL_OVERVIEW,
-    TITLE_OVERVIEW,
-    channel_overview,
-    title_overview,
+from viewtally.plans import overviews, weekly
+from viewtally.plans.sections import (
+    Ranking,
+    as_section,
+    cached_views,
+    ranking_sections,
+    store_sections,
 )
-from viewtally.plans.sections import Ranking, as_section, ranking_sections, store_sections
 from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.line_files import with_channel_names
@@ -74,20 +76,23 @@ def title_discovery(
     ``out_dir`` is used as it is.
     """
     inputs, out_dir = Inputs(spark, data_dir, span), output_folder(spark, out_dir)
-    if refresh:
-        title_overview(spark, data_dir, out_dir, anchor=anchor, span=span)
     screens = {
         "most-popular": Screen(order_by="lifetime_views", ascending=False),
         "popular-low": Screen(negligible_completion, low_completion, views_above=popular_views),
         "niche-high": Screen(completion_above=high_completion, views_below=popular_views),
     }
-    screened = _screened_boards(TITLE_OVERVIEW.at(spark, out_dir).read(), "title", screens)
-    viewed = _view_boards(inputs, anchor, genres, _TITLE_LEADERS, min_finished)
-    rows = union_all([screened, viewed]).selectExpr(
-        "section AS board", "position", "label", "value", "lifetime_views"
-    )
-    boards = [*screens, *_view_board_names(genres, _TITLE_LEADERS)]
-    return store_sections(TITLE_DISCOVERY.at(spark, out_dir), rows, boards)
+    with _cached_recent(inputs, anchor, genres, ["device"]) as recent:
+        if refresh:
+            weekly.weekly_title_kpis(spark, data_dir, out_dir, span=span)
+            overviews.store_title_overview(inputs, out_dir, _week_of(recent, anchor))
+        overview = overviews.stored_title_overview(inputs, out_dir)
+        screened = _screened_boards(overview, "title", screens)
+        viewed = _view_boards(inputs, recent, anchor, genres, _TITLE_LEADERS, min_finished)
+        rows = union_all([screened, viewed]).selectExpr(
+            "section AS board", "position", "label", "value", "lifetime_views"
+        )
+        boards = [*screens, *_view_board_names(genres, _TITLE_LEADERS)]
+        return store_sections(TITLE_DISCOVERY.at(spark, out_dir), rows, boards)
 
 
 def channel_discovery(
@@ -111,23 +116,39 @@ def channel_discovery(
     ``refresh``, the overview in ``out_dir`` is used as it is.
     """
     inputs, out_dir = Inputs(spark, data_dir, span), output_folder(spark, out_dir)
-    if refresh:
-        channel_overview(spark, data_dir, out_dir, anchor=anchor, span=span)
     screens = {
         "popular-low": Screen(None, low_completion, views_above=popular_views, limit=None),
         "high-completion": Screen(completion_above=high_completion, limit=None),
     }
-    screened = _screened_boards(CHANNEL_OVERVIEW.at(spark, out_dir).read(), "channel_id", screens)
-    viewed = _view_boards(inputs, anchor, genres, _CHANNEL_LEADERS, min_finished)
     ranks_channels = F.col("section").isin(*screens, "channel-completion", "channel-viewtime")
-    rows = union_all([screened, viewed]).withColumn(
-        "channel_id", F.when(ranks_channels, F.col("label")).otherwise(F.col("channel_id"))
-    )
-    named = with_channel_names(rows, inputs.table("channel_lines")).selectExpr(
-        "section AS board", "position", "label", "channel_id", "channel_name", "value"
-    )
-    boards = [*screens, *_view_board_names(genres, _CHANNEL_LEADERS)]
-    return store_sections(CHANNEL_DISCOVERY.at(spark, out_dir), named, boards)
+    with _cached_recent(inputs, anchor, genres) as recent:
+        if refresh:
+            weekly.weekly_channel_kpis(spark, data_dir, out_dir, span=span)
+            overviews.store_channel_overview(inputs, out_dir, _week_of(recent, anchor))
+        overview = overviews.stored_channel_overview(inputs, out_dir)
+        screened = _screened_boards(overview, "channel_id", screens)
+        viewed = _view_boards(inputs, recent, anchor, genres, _CHANNEL_LEADERS, min_finished)
+        rows = union_all([screened, viewed]).withColumn(
+            "channel_id", F.when(ranks_channels, F.col("label")).otherwise(F.col("channel_id"))
+        )
+        named = with_channel_names(rows, inputs.table("channel_lines")).selectExpr(
+            "section AS board", "position", "label", "channel_id", "channel_name", "value"
+        )
+        boards = [*screens, *_view_board_names(genres, _CHANNEL_LEADERS)]
+        return store_sections(CHANNEL_DISCOVERY.at(spark, out_dir), named, boards)
+
+
+def _cached_recent(
+    inputs: Inputs, anchor: date, genres: Sequence[str], more_tags: Sequence[str] = ()
+) -> AbstractContextManager[DataFrame]:
+    """The views of the anchor's week, and its month's views of the genres, read once."""
+    days = inputs.views(Period.month(anchor).widened(after=1))
+    needed = days.where(Period.week(anchor).contains("day") | F.col("category").isin(*genres))
+    return cached_views(needed, ["title", "category", "channel_id", "channel_name", *more_tags])
+
+
+def _week_of(views: DataFrame, anchor: date) -> DataFrame:
+    return views.where(Period.week(anchor).contains("day"))
 
 
 def _screened_boards(overview: DataFrame, entity: str, screens: Mapping[str, Screen]) -> DataFrame:
@@ -143,14 +164,15 @@ def _view_board_names(genres: Sequence[str], leaders: Mapping[str, Ranking]) ->
 
 def _view_boards(
     inputs: Inputs,
+    recent: DataFrame,
     anchor: date,
     genres: Sequence[str],
     leaders: Mapping[str, Ranking],
     min_finished: int,
 ) -> DataFrame:
     """The boards that are ranked straight from the views."""
-    week = inputs.views(Period.week(anchor))
-    month = in_segment(inputs.views(Period.month(anchor)), "category", genres)
+    week = _week_of(recent, anchor)
+    month = in_segment(recent.where(Period.month(anchor).contains("day")), "category", genres)
     all_time = top_programs_by_minutes(inputs.views(), limit=20)
     channel = ["channel_id", "channel_name"]
     per_genre = top_programs_by_views(month, by=["category"], channel=channel).selectExpr(

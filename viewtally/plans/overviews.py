@@ -23,9 +23,9 @@ from viewtally.plans.weekly import (
     weekly_channel_kpis,
     weekly_title_kpis,
 )
-from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE
+from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE, Profile
 from viewtally.sources.inputs import Inputs
-from viewtally.sources.tables import TableSpec
+from viewtally.sources.tables import StoredTable, TableSpec
 from viewtally.workspace import output_folder
 
 TITLE_OVERVIEW = TableSpec("title/content_overview", key=["title"])
@@ -60,20 +60,9 @@ def title_overview(
     inputs, out_dir = Inputs(spark, data_dir, span), output_folder(spark, out_dir)
     if refresh:
         weekly_title_kpis(spark, data_dir, out_dir, span=span)
-    tracked, key = inputs.table("tracked_titles"), TITLE_OVERVIEW.key
-    weekly = TITLE_WEEKS.at(spark, out_dir).read()
     with cached_week(inputs, anchor, ["title", "device"]) as week:
-        devices = rank_tags(week, ["device"], ["views"], by=key)
-        records = fill_grid(
-            tracked,
-            key,
-            lifetime_totals(weekly, key, TITLE_PROFILE.week_ends_on),
-            _week_figures(week, key),
-            time_profile(week, key),
-            nest(devices, key, "top_devices", label="tag_value", value="value"),
-        )
-        stored = TITLE_OVERVIEW.at(spark, out_dir).upsert(as_shares(records)).read()
-    return long_form(stored, ["title", "title_id"], _TITLE_SECTIONS)
+        store_title_overview(inputs, out_dir, week)
+    return long_form(stored_title_overview(inputs, out_dir), ["title", "title_id"], _TITLE_SECTIONS)
 
 
 def channel_overview(
@@ -92,15 +81,57 @@ def channel_overview(
     inputs, out_dir = Inputs(spark, data_dir, span), output_folder(spark, out_dir)
     if refresh:
         weekly_channel_kpis(spark, data_dir, out_dir, span=span)
-    week, key = inputs.views(Period.week(anchor)), CHANNEL_OVERVIEW.key
+    with cached_week(inputs, anchor, ["channel_id"]) as week:
+        store_channel_overview(inputs, out_dir, week)
+    return CHANNEL_OVERVIEW.at(spark, out_dir).read()
+
+
+def store_title_overview(inputs: Inputs, out_dir: str, week: DataFrame) -> None:
+    """Replace the tracked titles' records, from their stored weekly rows and a week of views."""
+    tracked, key = inputs.table("tracked_titles"), TITLE_OVERVIEW.key
+    devices = rank_tags(week, ["device"], ["views"], by=key)
+    records = fill_grid(
+        _with_lifetime(tracked, TITLE_WEEKS.at(inputs.spark, out_dir), TITLE_PROFILE, inputs.span),
+        key,
+        _week_figures(week, key),
+        time_profile(week, key),
+        nest(devices, key, "top_devices", label="tag_value", value="value"),
+    )
+    TITLE_OVERVIEW.at(inputs.spark, out_dir).upsert(as_shares(records))
+
+
+def store_channel_overview(inputs: Inputs, out_dir: str, week: DataFrame) -> None:
+    """Replace the whole channel overview, from the stored weekly rows and a week of views."""
+    weekly, key = CHANNEL_WEEKS.at(inputs.spark, out_dir), CHANNEL_OVERVIEW.key
     records = fill_grid(
-        inputs.tracked_channels(),
+        _with_lifetime(inputs.tracked_channels(), weekly, CHANNEL_PROFILE, inputs.span),
         key,
-        lifetime_totals(CHANNEL_WEEKS.at(spark, out_dir).read(), key, CHANNEL_PROFILE.week_ends_on),
         _week_figures(week, key),
         time_profile(week, key),
     )
-    return CHANNEL_OVERVIEW.at(spark, out_dir).upsert(records).read()
+    CHANNEL_OVERVIEW.at(inputs.spark, out_dir).overwrite(records)
+
+
+def stored_title_overview(inputs: Inputs, out_dir: str) -> DataFrame:
+    """The stored records of the titles that are still tracked."""
+    stored = TITLE_OVERVIEW.at(inputs.spark, out_dir).read()
+    return stored.join(inputs.table("tracked_titles"), "title", "left_semi")
+
+
+def stored_channel_overview(inputs: Inputs, out_dir: str) -> DataFrame:
+    """The stored records of the channels that are still tracked."""
+    stored = CHANNEL_OVERVIEW.at(inputs.spark, out_dir).read()
+    return stored.join(inputs.table("tracked_channels"), "channel_id", "left_semi")
+
+
+def _with_lifetime(
+    tracked: DataFrame, weekly: StoredTable, profile: Profile, span: Period
+) -> DataFrame:
+    """Add the totals of the weeks that end in the span. Until one does, no table is needed."""
+    if not profile.has_weeks(span):
+        return tracked.selectExpr("*", "0L AS lifetime_views", "0L AS lifetime_minutes")
+    key = [column for column in weekly.spec.key if column != "week_end"]
+    return fill_grid(tracked, key, lifetime_totals(weekly.read(span), key, profile.week_ends_on))
 
 
 def _week_figures(week: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import inspect
 import json
 from collections.abc import Sequence
@@ -11,10 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.jobs import Job
-from viewtally.periods import Period, Weeks
+from viewtally.operators.packages import PackageRules
+from viewtally.periods import Period
 from viewtally.plans import daily, discovery, on_demand, overviews, plots, service, weekly
 from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE, Profile
 from viewtally.sources.filesystem import Location
+from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import require_known
 from viewtally.workspace import output_folder, side_by_side
 
@@ -49,58 +52,84 @@ def run_profile_reports(
     profiles: Sequence[str] = tuple(STAGES),
     anchor: date | None = None,
     first_day: date | None = None,
+    rules: PackageRules = PackageRules(),
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Store every report of the given profiles for an anchor day, and list what was stored.
 
-    Each finished job leaves a receipt. After a stop, the same call runs only the jobs without one.
+    Each finished job leaves a receipt. If the last run was stopped, a call with the same arguments
+    runs only the jobs without one. Any other call runs all jobs, and so takes in late views, except
+    into the channels' weeks, which never change once published.
 
     With an ``anchor``, the reports are as of that day, so no unfinished week is published. Without
     one, each profile's own anchor is used and the whole span is backfilled. ``first_day`` limits
-    how far back the daily and weekly reports are recomputed; earlier ones must already be stored,
-    as lifetime totals are added up from them.
+    how far back the daily and weekly reports are recomputed. As lifetime totals are added up from
+    the weekly ones, those go further back if an earlier week is missing.
     """
     require_known("profiles", profiles, STAGES)
-    out_dir = output_folder(spark, out_dir)
-
-    def run_profile(profile: str) -> str:
-        options = _job_options(_PROFILES[profile], anchor, first_day, span)
-        day = options["anchor"]
-        receipts = Location(spark, f"{out_dir}/{profile}/runs/{day}")
+    out_dir, names = output_folder(spark, out_dir), sorted(set(profiles))
+    inputs = Inputs(spark, data_dir, span & Period(end=Period.day(anchor).end) if anchor else span)
+    expected = {_receipt(name, job) for name in names for jobs in STAGES[name] for job in jobs}
+    arguments = (str(data_dir), names, anchor, first_day, rules, span)
+    receipts = _run_folder(Location(spark, f"{out_dir}/runs"), arguments, expected)
+    finished = receipts.names()
+
+    def run_profile(name: str) -> None:
+        day = anchor or _PROFILES[name].anchor
+        # Each job gets those of the options that it takes.
+        options = {
+            "anchor": day,
+            "first_day": first_day,
+            "last_day": anchor,
+            "first_week_end": _first_week_due(inputs, out_dir, _PROFILES[name], first_day),
+            "refresh": False,
+            "rules": rules,
+            "span": inputs.span,
+        }
 
         def run_job(stage: int, job: Job) -> None:
-            accepted = inspect.signature(job).parameters.keys() & options.keys()
-            stored = job(spark, data_dir, out_dir, **{name: options[name] for name in accepted})
-            receipt = {"profile": profile, "anchor": str(day), "stage": stage, "job": job.__name__}
-            text = json.dumps({**receipt, "stored_rows": stored.count()})
-            receipts.publish_text(_receipt_name(job), text)
-
-        finished = receipts.names()
-        for stage, jobs in enumerate(STAGES[profile], start=1):
-            due = [job for job in jobs if _receipt_name(job) not in finished]
+            accepted = inspect.signature(job).parameters
+            taken = {key: value for key, value in options.items() if key in accepted}
+            no_week_due = "first_week_end" in taken and taken["first_week_end"] is None
+            stored = 0 if no_week_due else job(spark, data_dir, out_dir, **taken).count()
+            receipt = {"profile": name, "anchor": str(day), "stage": stage, "job": job.__name__}
+            text = json.dumps({**receipt, "stored_rows": stored})
+            receipts.publish_text(_receipt(name, job), text)
+
+        for stage, jobs in enumerate(STAGES[name], start=1):
+            due = [job for job in jobs if _receipt(name, job) not in finished]
             side_by_side(spark, [partial(run_job, stage, job) for job in due])
-        return receipts.path
-
-    folders = side_by_side(spark, [partial(run_profile, name) for name in dict.fromkeys(profiles)])
-    return spark.read.schema(_RECEIPT).json(folders)
-
-
-def _job_options(
-    profile: Profile, anchor: date | None, first_day: date | None, span: Period
-) -> dict[str, object]:
-    """The arguments of a profile's jobs; each job gets those that it takes."""
-    if anchor:
-        span &= Period(end=Period.day(anchor).end)
-    recomputed = span & Period(Period.week(first_day).start) if first_day else span
-    return {
-        "anchor": anchor or profile.anchor,
-        "first_day": first_day,
-        "last_day": anchor,
-        "first_week_end": Weeks.ending_in(recomputed, profile.week_ends_on).first_end,
-        "refresh": False,
-        "span": span,
-    }
-
-
-def _receipt_name(job: Job) -> str:
-    return f"{job.__name__}.json"
+
+    side_by_side(spark, [partial(run_profile, name) for name in names])
+    return spark.read.schema(_RECEIPT).json(receipts.path)
+
+
+def _run_folder(runs: Location, arguments: tuple, expected: set[str]) -> Location:
+    """The last run's folder if it had these arguments and lacks a receipt, or else a new one."""
+    digest, earlier = hashlib.sha256(repr(arguments).encode()).hexdigest()[:16], runs.names()
+    if earlier and earlier[-1].endswith(digest) and expected - set((runs / earlier[-1]).names()):
+        return runs / earlier[-1]
+    number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
+    return runs / f"{number:08d}-{digest}"
+
+
+def _first_week_due(
+    inputs: Inputs, out_dir: str, profile: Profile, first_day: date | None
+) -> date | None:
+    """The end of the first week that is missing or near ``first_day``; None if no week is due."""
+    if not profile.has_weeks(inputs.span):
+        return None
+    weeks = profile.weeks(inputs.span, None, None)
+    if first_day is None:
+        return weeks.first_end
+    if profile is TITLE_PROFILE:
+        spec, tracked = weekly.TITLE_WEEKS, inputs.table("tracked_titles")
+    else:
+        spec, tracked = weekly.CHANNEL_WEEKS, inputs.tracked_channels()
+    missing = weekly.missing_weeks(spec.at(inputs.spark, out_dir), tracked, weeks)
+    recent = {end for end in weeks.ends.days if end >= Period.week(first_day).start}
+    return min(missing.days | recent, default=None)
+
+
+def _receipt(profile: str, job: Job) -> str:
+    return f"{profile}-{job.__name__}.json"

@@ -34,6 +34,10 @@ class Profile:
     week_ends_on: int
     genres: tuple[str, ...]
 
+    def has_weeks(self, span: Period) -> bool:
+        """Whether any week ends within the span."""
+        return any(day.weekday() == self.week_ends_on for day in span)
+
     def weeks(self, span: Period, first_end: date | None, last_end: date | None) -> Weeks:
         """The weeks between two week ends, by default the first and last that lie in the span."""
         first_end = first_end or Weeks.ending_in(span, self.week_ends_on).first_end
