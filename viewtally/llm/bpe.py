@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from viewtally.llm.batches import sliced_udf
-from viewtally.llm.columns import text_of
+from viewtally.llm.columns import text_of, with_fields
 from viewtally.llm.perfect_hash import PerfectHash
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, punctuation and spaces.
@@ -28,6 +28,7 @@ _REMEMBERED = 400_000
 _REMEMBERED_BYTES = 48
 
 _IDS = pa.list_(pa.int32())
+_VERIFIED = pa.struct([("token_ids", _IDS), ("round_trip", pa.bool_())])
 
 
 class Vocabulary:
@@ -158,3 +159,19 @@ def decode_ids(
         return shared.value.decode(ids)
 
     return rows.withColumn(bytes_col, sliced_udf(decode, pa.binary())(ids_col))
+
+
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """As ``encode_texts``, with ``round_trip`` saying that the ids decode to the text again.
+
+    One Python worker per task does both, and the decoded bytes never leave it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts.to_pylist())
+        intact = pc.equal(shared.value.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, intact], fields=list(_VERIFIED))
+
+    once = sliced_udf(encode_and_decode, _VERIFIED).asNondeterministic()
+    return with_fields(docs, once(text_of(text_col)))
