@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm.bpe import Vocabulary, decode_ids, encode_texts
-from viewtally.llm.columns import spare_name, text_of
+from viewtally.llm.bpe import Vocabulary, encode_verified
 from viewtally.llm.line_dedup import drop_shared_lines
 from viewtally.llm.minhash import drop_near_duplicates
 from viewtally.llm.mixing import sample_balanced
@@ -45,13 +44,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` says that the ids decode to the text again.
     """
-    vocabulary, decoded = Vocabulary.load(RANKS_FILE), spare_name(docs, "decoded")
-    checked = decode_ids(encode_texts(docs, vocabulary), vocabulary, bytes_col=decoded)
-    summary = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col(decoded) == text_of("text").cast("binary"),
-    }
-    return checked.withColumns(summary).drop("text", decoded)
+    encoded = encode_verified(docs, Vocabulary.load(RANKS_FILE))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
