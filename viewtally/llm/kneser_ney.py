@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,9 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Costs are summed as whole multiples of this, so a text's sum is the same in any batch.
 _BIT_FRACTION = 2.0**-24
 
+# N-grams are kept or pruned in grades of rarity, of which there are at most 64 times this many.
+_GRADES_PER_BIT = 8
+
 
 class HashArray:
     """Values under the sorted hashes of their keys. The hash is one to one, so nothing collides."""
@@ -64,8 +68,8 @@ class CharacterModel:
 def fit_models(texts: DataFrame, classes: int, max_grams: int) -> list[CharacterModel]:
     """One model for each ``label`` from 0 to ``classes - 1``, from each whole ``text`` with it.
 
-    Counts and discounts cover all texts. The models together then keep the ``max_grams`` n-grams
-    that are most frequent within their label and order, which bounds what is collected.
+    Counts and discounts cover all texts. The models together then keep at most ``max_grams``
+    n-grams, those most frequent within their label and order, which bounds what is collected.
     """
     grams = materialize(_counts_of_all_orders(texts))
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
@@ -77,9 +81,11 @@ def fit_models(texts: DataFrame, classes: int, max_grams: int) -> list[Character
     # A context has at most one row per symbol, and a label one level per order.
     context = Window.partitionBy("label", F.shiftrightunsigned("gram", _SYMBOL_BITS))
     share = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    smoothed = grams.join(F.broadcast(levels), ["label", "order"]).withColumn("share", share)
-    ranked = smoothed.orderBy(F.desc(F.col("count") / F.col("total")), "label", "gram")
-    kept = ranked.limit(max_grams).select("label", "gram", "share").toArrow()
+    rarity = F.floor(_GRADES_PER_BIT * F.log2(F.col("total") / F.col("count")))
+    graded = grams.join(F.broadcast(levels), ["label", "order"]).withColumn("rarity", rarity)
+    common = F.col("rarity") <= _rarest_grade_kept(graded, max_grams)
+    smoothed = graded.withColumn("share", share)
+    kept = smoothed.where(common).select("label", "gram", "share").toArrow()
     labels, keys, shares = (column.to_numpy() for column in kept.columns)
     keys = keys.view(np.uint64)
     return [CharacterModel.of(keys[labels == n], shares[labels == n]) for n in range(classes)]
@@ -127,6 +133,13 @@ def gram_windows(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield grams, np.clip(edges - start, 0, len(grams))
 
 
+def _rarest_grade_kept(graded: DataFrame, max_grams: int) -> int:
+    """The cut is found on a histogram, so the n-grams are never gathered to be ranked."""
+    sizes = dict(sorted(graded.groupBy("rarity").count().collect()))
+    fitting = [grade for grade, held in zip(sizes, accumulate(sizes.values())) if held <= max_grams]
+    return max(fitting, default=-1)
+
+
 def _gram_counts(texts: Sequence[str]) -> np.ndarray:
     return np.array([len(text) + ORDER - 1 for text in texts], np.int64)
 
