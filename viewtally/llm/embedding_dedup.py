@@ -96,16 +96,18 @@ def _fingerprinted(vectors: DataFrame, row_id: Column, vector: Column, label: Co
 
 
 def _fit_index(nodes: DataFrame, search: CosineSearch) -> MultiIndex:
-    """Fit the index to a bounded sample of the vectors as long as those of the largest space."""
-    largest = nodes.groupBy("space").count().orderBy(F.desc("count"), "space").first()
-    if largest is None:
+    """Fit the index to a bounded sample of the vectors of the commonest length."""
+    lengths = nodes.groupBy("space").count().groupBy("space.dimensions")
+    counted = lengths.agg(F.sum("count").alias("total"), F.max("count"))
+    commonest = counted.orderBy(F.desc("total"), "dimensions").first()
+    if commonest is None:
         return MultiIndex.fit(np.eye(2), 1, search.threshold, search.recall)
-    dimensions = largest["space"]["dimensions"]
-    wanted = math.ceil(math.sqrt(largest["count"] / search.cell_rows))
+    dimensions, total, largest_label = commonest
+    wanted = math.ceil(math.sqrt(largest_label / search.cell_rows))
     centroids = max(_MIN_CENTROIDS, min(wanted, search.sample_rows // _SAMPLED_PER_CENTROID))
     size = min(search.sample_rows, max(2 * COMPARED_ROWS, 4 * _SAMPLED_PER_CENTROID * centroids))
     # Thinning by hash first keeps every task from sending a whole sample of its own.
-    share = 2 * size / largest["count"]
+    share = (2 * size + COMPARED_ROWS) / total
     drawn = F.shiftrightunsigned("fingerprint.low", 11) / float(2**53) < share
     alike = nodes.where((F.col("space.dimensions") == dimensions) & drawn)
     sample = alike.orderBy("fingerprint").limit(size).select("vector").toArrow()["vector"]
