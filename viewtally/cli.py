@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -87,10 +87,11 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("viewtally", description="Audience reports on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A command for each of ``jobs``, by default the audience jobs."""
+    parser = argparse.ArgumentParser("viewtally", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    jobs = {**all_jobs(), "lookup": lookup, "import_exports": import_exports}
+    jobs = jobs or {**all_jobs(), "lookup": lookup, "import_exports": import_exports}
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -102,8 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("viewtally").setLevel(logging.INFO)

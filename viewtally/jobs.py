@@ -20,11 +20,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs.update({name: job for name, job in members.items() if _is_job(job, found.name)})
+            jobs.update(jobs_in(found.name))
     return jobs
 
 
+def jobs_in(module: str) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    members = vars(importlib.import_module(module))
+    return {name: job for name, job in members.items() if _is_job(job, module)}
+
+
 def plain_sql(job: Job) -> str | None:
     """A DuckDB query over the input tables that gives the job's result with default arguments.
 
