@@ -27,6 +27,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as they are."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
