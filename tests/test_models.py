@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame, messy_tables, view, write_inputs
 from tests.comparing import ask, assert_same_rows, rows_of
@@ -160,6 +161,17 @@ def test_recommendations_are_the_best_of_all_unseen_titles(spark, messy_dir, tmp
     assert_same_rows(rows_of(best, *columns), rows_of(everything.where("rank <= 2"), *columns))
 
 
+def test_the_first_title_of_a_shelf_does_not_fill_one_task(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    wanted = spark.range(4000).selectExpr("string(id) user_id", "'all' shelf", "0 seen_titles")
+    shelves = frame(spark, "shelf string, rank bigint, title string", [("all", 1, "A")])
+    nothing_seen = frame(spark, "user_id string, title string", [])
+    offered = recommending._unseen(wanted, nothing_seen, shelves, limit=1)
+    per_task = [row["count"] for row in offered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 1400
+
+
 def test_forecast_beats_repeating_last_week(spark, large_dir):
     counts = ask(large_dir, "SELECT channel_id, day, count(*) FROM views GROUP BY ALL")
     views = defaultdict(int, {(channel, day.toordinal()): n for channel, day, n in counts})

@@ -27,6 +27,8 @@ RECOMMENDATION_QUALITY = TableSpec("title_recommendations/quality")
 # How much interest a viewer must have shown before their own mix weighs as much as the general.
 _GENERAL_TASTE = 30
 
+_LANES_PER_TASK = 4
+
 
 def title_recommendations(
     spark: SparkSession,
@@ -91,9 +93,9 @@ def _unseen(wanted: DataFrame, seen: DataFrame, shelves: DataFrame, limit: int)
     """For each viewer and shelf, at least its first ``limit`` titles that they have not seen.
 
     Whoever wants a shelf's nth title wants all before it, so it has at most one in n of the rows.
-    Its lanes are set to match, which leaves no lane more rows than the average task has.
+    Its lanes are set to match, so that the average task has room for several of the fullest.
     """
-    lanes = f"ceil({shuffle_width(wanted)} / greatest(rank, {limit}))"
+    lanes = f"ceil({_LANES_PER_TASK * shuffle_width(wanted)} / greatest(rank, {limit}))"
     copies = shelves.withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
     return (
         wanted.withColumn("rank", F.expr(f"explode(sequence(1, seen_titles + {limit}))"))

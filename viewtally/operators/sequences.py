@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import elapsed
 from viewtally.functions.measures import finished, ratio
-from viewtally.operators.kpis import with_share
-from viewtally.operators.skew import split_busiest
+from viewtally.operators.skew import lookup_join, split_busiest
+from viewtally.workspace import materialize
 
 # The next view counts as a move only if it starts within this many seconds of the one before.
 MOVE_SECONDS = 7200
@@ -63,12 +63,14 @@ def _with_next_start_by_hour(starts: DataFrame) -> DataFrame:
 
 def transitions(views: DataFrame, within: int = MOVE_SECONDS) -> DataFrame:
     """Per pair of titles: ``moves``, ``viewers`` and the ``share`` of the first one's moves."""
-    counts = (
+    counts = materialize(
         title_moves(views, within)
         .groupBy("from_title", "to_title")
         .agg(F.expr("count(*) AS moves"), F.expr("count(DISTINCT user_id) AS viewers"))
     )
-    return with_share(counts, "moves", by=["from_title"])
+    totals = counts.groupBy("from_title").agg(F.expr("sum(moves) AS total"))
+    shares = lookup_join(counts, {"from_title": totals})
+    return shares.select(*counts.columns, ratio("moves", "total").alias("share"))
 
 
 def episode_continuation(views: DataFrame) -> DataFrame:
