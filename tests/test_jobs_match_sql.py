@@ -1,17 +1,34 @@
-"""Every job whose result can be stated in plain SQL returns exactly that."""
+"""Every job whose result can be stated in plain SQL returns exactly that.
 
+Nor may any table that it stores come from a cross join or from row-by-row Python.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from viewtally.jobs import all_jobs, plain_sql
+from viewtally.sources.tables import StoredTable
 
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, messy_dir):
+def checked_writes():
+    def checked(table, rows, write=StoredTable._write):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return write(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, messy_dir, checked_writes):
     """The selected comparisons, run a few at a time because one small job leaves cores idle."""
     folders = {"sample": sample_dir, "messy": messy_dir}
 

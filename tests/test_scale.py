@@ -20,7 +20,6 @@ from viewtally.periods import Period
 from viewtally.plans.summaries import audience_summary
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import DATE_PARTITION, Inputs
-from viewtally.sources.tables import StoredTable
 from viewtally.workspace import materialize, shared_folder
 
 # The jobs that store nothing, whose result therefore shows their whole plan.
@@ -86,9 +85,9 @@ def test_a_backfill_is_one_scan_however_many_days_it_covers(spark, messy_dir, pl
 
 @pytest.mark.parametrize(("name", "allowed"), MOST_SCANS.items())
 def test_the_main_reports_read_the_views_only_a_few_times(
-    spark, messy_dir, plan_of, monkeypatch, name, allowed
+    spark, messy_dir, monkeypatch, name, allowed
 ):
-    scans, read, plans = spark.sparkContext.accumulator(0), Inputs._read, []
+    scans, read = spark.sparkContext.accumulator(0), Inputs._read
 
     # The table is small enough to reach this function as one batch per scan.
     @F.arrow_udf("boolean")
@@ -100,15 +99,9 @@ def test_the_main_reports_read_the_views_only_a_few_times(
         rows = read(inputs, table)
         return rows.where(counted("first_event")) if table == "interactions" else rows
 
-    def write_noted(table, rows, write=StoredTable._write):
-        plans.append(rows)
-        return write(table, rows)
-
     monkeypatch.setattr(Inputs, "_read", read_counted)
-    monkeypatch.setattr(StoredTable, "_write", write_noted)
     all_jobs()[name](spark, messy_dir).collect()
     assert 0 < scans.value <= allowed
-    assert not re.search("CartesianProduct|NestedLoopJoin", "".join(map(plan_of, plans)))
 
 
 def test_results_do_not_depend_on_partitioning(spark, sample_dir, set_conf):
