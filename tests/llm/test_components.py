@@ -27,10 +27,10 @@ def test_a_link_between_distant_blocks_is_found(spark):
         values = np.array(payloads)
         return lambda one, others: values[others] == values[one]
 
-    nodes = spark.range(120).toDF("node")
-    members = nodes.withColumns({"group": F.lit(7), "blocks": F.lit(12).cast("long")})
-    payloads = nodes.withColumn("payload", (F.col("node") % 60).cast("string").cast("binary"))
-    found = link_within_groups(members, payloads, equal_payloads)
+    members = spark.range(120).selectExpr(
+        "7 AS group", "12L AS blocks", "id AS node", "binary(string(id % 60)) AS payload"
+    )
+    found = link_within_groups(members, equal_payloads)
     assert dict(found.collect()) == {node: node % 60 for node in range(120)}
 
 
@@ -59,12 +59,11 @@ def test_a_hot_group_is_dealt_over_tasks(spark, set_conf, monkeypatch):
     assert max(bag(row[2:] for row in found).values()) < 2500
 
 
-def test_fetching_gives_the_same_rows_beyond_the_broadcast_bound(spark, monkeypatch):
-    rows, wanted = spark.range(100).selectExpr("id", "id * 2 AS twice"), spark.range(95, 105)
-    expected = bag((n, 2 * n) for n in range(95, 100))
-    assert bag(joins.fetch(rows, wanted, "id").collect()) == expected
+def test_rows_are_screened_only_within_the_broadcast_bound(spark, monkeypatch):
+    rows, wanted = spark.range(100), spark.range(95, 105)
+    assert bag(joins.screen(rows, wanted, "id").collect()) == bag(zip(range(95, 100)))
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
-    assert bag(joins.fetch(rows, wanted, "id").collect()) == expected
+    assert joins.screen(rows, wanted, "id") is rows
 
 
 def test_slices_are_bounded_and_cover_every_row():

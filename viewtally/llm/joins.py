@@ -35,14 +35,14 @@ def join_groups(
     return dealt.join(copied, [key, lane], how).drop(lane)
 
 
-def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Inner join of wide rows to the saved table of the few keys that are wanted.
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a later inner join with the saved table ``wanted`` the shuffle of rows it cannot match.
 
-    Up to ``MAX_BROADCAST_KEYS``, the other rows are discarded where they are read. Beyond that
-    they are discarded by the join, after its shuffle.
+    They are dropped where they are read, if ``wanted`` has at most ``MAX_BROADCAST_KEYS`` rows.
+    Otherwise all rows are returned, and the join drops them after its shuffle.
     """
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        name = spare_name(rows, "hash")
-        hashes = F.broadcast(wanted.select(F.xxhash64(key).alias(name)))
-        rows = rows.join(hashes, F.xxhash64(key) == F.col(name), "left_semi")
-    return rows.join(wanted, key)
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    name = spare_name(rows, "hash")
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias(name)))
+    return rows.join(hashes, F.xxhash64(key) == F.col(name), "left_semi")

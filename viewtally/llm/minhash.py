@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewtally.llm.batches import offsets_of, sliced_udf
 from viewtally.llm.columns import row_key, spare_name, text_of
 from viewtally.llm.components import collapse_copies, with_keepers
-from viewtally.llm.joins import fetch, join_groups
+from viewtally.llm.joins import join_groups, screen
 from viewtally.llm.tiles import Similar, link_within_groups
 from viewtally.workspace import materialize
 
@@ -154,22 +154,14 @@ def _judge(docs: DataFrame, method: MinHash, id_col: str, text_col: str) -> Data
     sketched = texts.select("key", sliced_udf(method.sketch, _SKETCH)("payload").alias("sketch"))
     rows = materialize(sketched.select("key", "sketch.*"))
     nodes = collapse_copies(rows, "n_shingles", "signature")
-
-    signatures = nodes.select("node", F.col("signature").alias("payload"))
-    buckets = _bucket_members(nodes, method)
-    clusters = link_within_groups(buckets, signatures, method.match_signatures)
-    suspects = materialize(
-        clusters.join(nodes, "node").selectExpr("component AS group", "node", "key", "n_shingles")
-    )
-    suspect_texts = materialize(fetch(texts, suspects.select("key", "node"), "key").drop("key"))
-    one_each = suspect_texts.dropDuplicates(["node"])
-    members = _cluster_members(suspects, method)
-    components = link_within_groups(members, one_each, method.match_texts)
+    clusters = link_within_groups(_bucket_members(nodes, method), method.match_signatures)
+    suspects = _cluster_members(clusters.join(nodes, "node"), texts, method)
+    components = link_within_groups(suspects, method.match_texts)
     return with_keepers(rows.drop("signature"), nodes, components)
 
 
 def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """The members of the buckets that hold several nodes.
+    """The members of the buckets that hold several nodes, with their signatures.
 
     Near copies meet in many bands, so of buckets with the same members only one is kept.
     """
@@ -185,15 +177,19 @@ def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("members"),
     )
     shared = buckets.where("size > 1").groupBy("size", "least", "members")
-    distinct = shared.agg(F.min("group").alias("group")).select(
-        "group", "size", F.ceil(F.col("size") / method.block_rows).alias("blocks")
-    )
-    return materialize(join_groups(entries, materialize(distinct), "group", "node"))
+    blocks = F.ceil(F.col("size") / method.block_rows).alias("blocks")
+    kept = materialize(shared.agg(F.min("group").alias("group")).select("group", "size", blocks))
+    members = materialize(join_groups(screen(entries, kept, "group"), kept, "group", "node"))
+    signatures = screen(nodes.selectExpr("node", "signature AS payload"), members, "node")
+    return materialize(members.join(signatures, "node"))
 
 
-def _cluster_members(suspects: DataFrame, method: MinHash) -> DataFrame:
+def _cluster_members(clustered: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members of the clusters of suspects, each with one text that has its shingle set."""
+    suspects = materialize(clustered.selectExpr("component AS group", "node", "key", "n_shingles"))
     load = F.greatest(F.count("*") / method.block_rows, F.sum("n_shingles") / method.block_shingles)
-    clusters = suspects.groupBy("group").agg(
-        F.count("*").alias("size"), F.ceil(load).alias("blocks")
-    )
-    return join_groups(suspects.select("group", "node"), materialize(clusters), "group", "node")
+    sizes = suspects.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
+    members = join_groups(suspects, materialize(sizes), "group", "node")
+    # Repeated rows are dropped before the shuffle, which then also serves the join.
+    fetched = screen(texts, suspects, "key").dropDuplicates(["key"]).join(members, "key")
+    return materialize(fetched.select("group", "blocks", "node", "payload"))

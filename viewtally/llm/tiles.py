@@ -61,27 +61,29 @@ def local_roots(nodes: np.ndarray, similar: Similar) -> np.ndarray:
     return roots
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def link_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     """The connected components of all matching pairs of nodes that share a group.
 
-    ``members`` has ``group``, ``node`` and the number of ``blocks`` that the group needs, and
-    ``payloads`` has ``node`` and the binary ``payload`` for the matcher. Both are saved tables.
+    ``members`` is a saved table of ``group``, the number of ``blocks`` that the group needs, a
+    ``node`` and its binary ``payload`` for the matcher.
 
     First each block is compared within itself and with a few envoys from its child blocks, which
     connects a group of near copies with linear work. Then the strays, which that left outside
     their group's largest component, are compared with the whole group, so no link is lost.
     """
-    first = _with_envoys(members.join(payloads, "node"))
-    components = connected_components(_star_edges(first, matcher))
+    components = connected_components(_star_edges(_with_envoys(members), matcher))
     split = members.where("blocks > 1")
     if split.isEmpty():
         return components
-    labelled = split.join(components, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    unsettled = materialize(_unsettled_groups(labelled))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        placed = rows.join(components, "node", "left")
+        return placed.withColumn("component", F.coalesce("component", "node"))
+
+    unsettled = materialize(_unsettled_groups(labelled(split)))
     if unsettled.isEmpty():
         return components
-    rest = join_groups(labelled, unsettled, "group", "node").join(payloads, "node")
+    rest = labelled(join_groups(split, unsettled, "group", "node"))
     stray = F.col("component") != F.col("largest")
     second = pair_blocks(rest, stray, F.col("stray_blocks"), F.col("other_blocks"))
     bridges = materialize(_star_edges(second.withColumn("node", F.col("component")), matcher))
