@@ -137,10 +137,11 @@ def drop_near_duplicates(
     """
     key = spare_name(docs, "key")
     judged = _judge(docs, method, id_col, text_col)
-    dropped = judged.where("key != keeper").select(F.col("key").alias(key))
+    dropped = materialize(judged.where("key != keeper").select(F.col("key").alias(key)))
     keyed = docs.withColumn(key, _key(id_col, text_col))
-    # A merge join leaves the rows dealt and sorted by key, as removing repeated rows needs them.
-    return keyed.join(dropped.hint("merge"), key, "left_anti").dropDuplicates([key]).drop(key)
+    # Repeated rows are dropped before the shuffle, which then also serves the join.
+    single = keyed.dropDuplicates([key])
+    return single.join(dropped, key, "left_anti").drop(key)
 
 
 def _key(id_col: str, text_col: str) -> Column:
@@ -190,6 +191,5 @@ def _cluster_members(clustered: DataFrame, texts: DataFrame, method: MinHash) ->
     load = F.greatest(F.count("*") / method.block_rows, F.sum("n_shingles") / method.block_shingles)
     sizes = suspects.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
     members = join_groups(suspects, materialize(sizes), "group", "node")
-    # Repeated rows are dropped before the shuffle, which then also serves the join.
     fetched = screen(texts, suspects, "key").dropDuplicates(["key"]).join(members, "key")
     return materialize(fetched.select("group", "blocks", "node", "payload"))
