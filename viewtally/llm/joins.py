@@ -12,8 +12,8 @@ from viewtally.llm.columns import spare_name
 LANE_ROWS = 20_000
 MAX_HOT_GROUPS = 100_000
 
-# The most 8-byte key hashes that are sent to every executor.
-MAX_BROADCAST_KEYS = 3_000_000
+# The most 8-byte key hashes that are sent to every executor; as a table they take about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_groups(
