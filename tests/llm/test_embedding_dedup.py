@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpus import bag, component_ids, read_rows, with_clashing
-from viewtally.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from viewtally.llm.embedding_dedup import CosineSearch, measure_recall, near_duplicate_vectors
 from viewtally.llm.multi_index import MultiIndex, unit_rows
 from viewtally.llm.queries import embedding_duplicates
 
@@ -57,6 +57,8 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark):
     expected = np.array([row[1] for row in brute_force(rows)])
     assert (found <= expected).all()
     assert found.sum() >= 0.97 * expected.sum() > 2000
+    measured = measure_recall(table(spark, rows), result, queries=len(rows))
+    assert measured == found.sum() / expected.sum()
 
 
 def test_crowds_blocks_and_odd_rows_match_brute_force(spark):
@@ -85,6 +87,7 @@ def test_tables_without_usable_vectors(spark):
     assert near_duplicate_vectors(table(spark, [])).collect() == []
     found = near_duplicate_vectors(table(spark, [(1, None, 0), (2, [3.0], 0)]))
     assert bag(found.collect()) == bag([(1, 0, 1, True), (2, 0, 2, True)])
+    assert measure_recall(table(spark, []), found) == 1
 
 
 def test_traversal_visits_all_cells_from_nearest_to_farthest():

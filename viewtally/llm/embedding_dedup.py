@@ -63,8 +63,7 @@ def near_duplicate_vectors(
     Equal vectors are collapsed first. Every other vector is indexed, and compared with the
     residents of the cells that it visits. Links are counted where they are found, never listed.
     """
-    label = F.col(label_col) if label_col else F.lit(0)
-    rows = _fingerprinted(vectors, F.col(id_col), F.col(vector_col), label)
+    rows = _fingerprinted(vectors, id_col, vector_col, label_col)
     nodes = collapse_copies(rows, "space", "vector")
     index = _fit_index(nodes, search)
     itinerary = _itinerary(nodes, index).alias("cells")
@@ -81,14 +80,53 @@ def near_duplicate_vectors(
     )
 
 
-def _fingerprinted(vectors: DataFrame, row_id: Column, vector: Column, label: Column) -> DataFrame:
+def measure_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    search: CosineSearch = CosineSearch(),
+    *,
+    queries: int = 1000,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str | None = None,
+) -> float:
+    """The share of the true links that the result ``found`` counts; 1 if there are none.
+
+    At most ``queries`` vectors, drawn by hash, are compared with all vectors by brute force. Ids
+    must be unique, since they tie the two tables together.
+    """
+    rows = _fingerprinted(vectors, id_col, vector_col, label_col).where("fingerprint IS NOT NULL")
+    rows = rows.select(F.col("key.id").alias("id"), F.xxhash64("space").alias("space"), "vector")
+    drawn = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(2**53) * rows.count() < queries
+    counted = found.select(F.col(id_col).alias("id"), "n_links")
+    sample = rows.where(drawn).join(counted, "id").limit(queries).toArrow()
+
+    def count_close(others: pa.Array, spaces: pa.Array) -> pa.Array:
+        counts = np.zeros(len(others), np.int64)
+        for space in np.intersect1d(spaces, sample["space"]):
+            asked = sample["vector"].filter(np.asarray(sample["space"]) == space)
+            alike, dimensions = np.asarray(spaces) == space, len(asked[0])
+            units = _matrix(others.filter(alike), dimensions)
+            for query in _matrix(asked, dimensions):
+                counts[alike] += units @ query >= search.threshold
+        return pa.array(counts)
+
+    (close,) = rows.select(F.sum(sliced_udf(count_close, pa.int64())("vector", "space"))).first()
+    true_links = (close or 0) - len(sample)
+    return pc.sum(sample["n_links"]).as_py() / true_links if true_links else 1.0
+
+
+def _fingerprinted(
+    vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None
+) -> DataFrame:
     """Rows with the ``space`` in which they are compared; unusable ones have no fingerprint."""
+    vector, label = F.col(vector_col), F.col(label_col) if label_col else F.lit(0)
     finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     usable = label.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     space = F.struct(label.alias("label"), F.size(vector).alias("dimensions"))
     halves = [F.xxhash64(F.lit(name), space, vector).alias(name) for name in ("high", "low")]
     return vectors.select(
-        row_key(row_id, vector).alias("key"),
+        row_key(F.col(id_col), vector).alias("key"),
         F.when(usable, F.struct(*halves)).alias("fingerprint"),
         space.alias("space"),
         vector.alias("vector"),
