@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.bpe import Vocabulary, encode_verified
+from viewtally.llm.columns import WORD
 from viewtally.llm.line_dedup import drop_shared_lines
 from viewtally.llm.minhash import drop_near_duplicates
 from viewtally.llm.mixing import sample_balanced
@@ -25,8 +26,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop widely shared lines and measure ``n_chars`` anew. Every row stays, even if emptied."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Drop widely shared lines, and documents that have no word left. ``n_chars`` is taken anew."""
+    shortened = drop_shared_lines(docs).where(F.col("text").rlike(WORD))
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
