@@ -14,6 +14,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, library_encode
     clean = [(n, f"{prose(70, n)}\n{BANNER}", "en", f"site{n % 3}", 0) for n in range(60)]
     near = words(150, 100)
     copies = [(100, short_lines(near)), (101, short_lines(near)), (102, short_lines(near[:-3]))]
+    copies += [(110 + n, prose(70, 110)) for n in range(5)]
     # Junk made up for the test.
     junk = [(200, "buy now " * 50), (201, prose(60, 201).upper())]
     docs = documents(spark, [*clean, *copies, *junk, *odd_rows()], clashing=True)
@@ -24,9 +25,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, library_encode
         results.append(docs.collect())
     filtered, shortened, distinct, mixed, encoded = results
 
-    survivors = [*range(60), 100, 9005, None, 9008, 9008]
-    assert bag(row[:1] for row in filtered) == bag(zip([*survivors, 101, 102, 9008]))
-    assert len(shortened) == len(filtered)
+    survivors = [*range(60), 100, 114, 9005, None, 9008, 9008]
+    duplicates, emptied = [101, 102, 9008], [110, 111, 112, 113]
+    assert bag(row[:1] for row in filtered) == bag(zip(survivors + duplicates + emptied))
+    assert bag(row[:1] for row in shortened) == bag(zip(survivors + duplicates))
     assert [row.doc_id for row in shortened if BANNER in row.text] == [59]
     assert all(row.n_chars == len(row.text) for row in shortened)
     assert bag(row[:1] for row in distinct) == bag(zip(survivors))
