@@ -103,7 +103,7 @@ def test_lookups_combine_their_conditions(table):
 
 
 def test_patches_write_only_differences_and_merge_without_the_history(spark, out_dir, monkeypatch):
-    monkeypatch.setattr("viewtally.sources.tables.MAX_PATCHES", 2)
+    monkeypatch.setattr("viewtally.sources.tables.MAX_FOLDERS", 2)
     patched, history = TableSpec("patched", ["id"]).at(spark, out_dir), spark.range(5000)
     history = history.selectExpr("id", "hash(id) AS n")
     first_files = set(patched.patch(history.limit(0), history, batch=0).read().inputFiles())
@@ -115,3 +115,12 @@ def test_patches_write_only_differences_and_merge_without_the_history(spark, out
     assert rows_of(stored) == [(0, 3), *rows_of(history.where("id NOT IN (0, 2)"))]
     (patch_file,) = set(stored.inputFiles()) - first_files
     assert spark.read.parquet(patch_file).count() == 3
+
+
+def test_a_streams_appends_are_merged_and_keep_repeated_rows(spark, out_dir, rows, monkeypatch):
+    monkeypatch.setattr("viewtally.sources.tables.MAX_FOLDERS", 2)
+    ledger = TableSpec("ledger", dated_by="day").at(spark, out_dir)
+    for batch, day in enumerate([MAY_1, APRIL_1, APRIL_1, APRIL_1]):
+        ledger.append(rows((day, "a", 1)), batch)
+    assert rows_of(ledger.read(), "day") == [(APRIL_1,)] * 3 + [(MAY_1,)]
+    assert len(ledger.read().inputFiles()) == 2

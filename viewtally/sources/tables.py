@@ -37,8 +37,8 @@ _PARTITION = "period"
 # In a table that is patched, 1 on a row that was added and -1 on one that was taken back.
 _SIGN = "_sign"
 
-# A patched partition's small folders are merged once it has more than this many.
-MAX_PATCHES = 12
+# The small folders that a stream adds to a partition are merged once it has more than this many.
+MAX_FOLDERS = 12
 
 
 @dataclass(frozen=True)
@@ -124,11 +124,14 @@ class StoredTable:
         return self._publish(self._current(), rows, self._write(rows))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
-        """Add ``rows`` without looking at their keys."""
+        """Add ``rows`` without looking at their keys. A stream's small additions get merged."""
         current = self._current(fitting=rows)
         if current.holds(batch):
             return self
-        return self._publish(current, rows, current.folders + self._write(rows), batch)
+        folders = current.folders + self._write(rows)
+        if batch is not None:
+            folders = self._merge_small(rows.schema, folders)
+        return self._publish(current, rows, folders, batch)
 
     def insert_new(self, rows: DataFrame, days: Period | DaySet | None = None) -> StoredTable:
         """Add the rows whose key is not stored yet; stored rows never change.
@@ -169,23 +172,14 @@ class StoredTable:
         folders = _except(current.folders, touched) + self._write(rows)
         return self._publish(current, rows, folders, batch)
 
-    def patch(self, stale: DataFrame, fresh: DataFrame, batch: int | None = None) -> StoredTable:
+    def patch(self, stale: DataFrame, fresh: DataFrame, batch: int) -> StoredTable:
         """Exchange the stored rows ``stale`` for ``fresh``, writing only how the two differ.
 
         Rows are taken back by writing them again with a negative sign, which ``read`` nets out. A
         table that is patched takes no other kind of write, and holds no row twice.
         """
-        changes = _netted(
-            fresh.withColumn(_SIGN, F.lit(1)).unionByName(stale.withColumn(_SIGN, F.lit(-1)))
-        )
-        current = self._current(fitting=changes)
-        if current.holds(batch):
-            return self
-        folders = current.folders + self._write(changes)
-        if small := self._small_patches(folders):
-            merged = self._write(_netted(self._scan(changes.schema, small)))
-            folders = _except(folders, small) + merged
-        return self._publish(current, changes, folders, batch)
+        signed = fresh.withColumn(_SIGN, F.lit(1)).unionByName(stale.withColumn(_SIGN, F.lit(-1)))
+        return self.append(_netted(signed), batch)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped writes, which may be cleared while no job runs."""
@@ -209,8 +203,8 @@ class StoredTable:
         rows = self._scan(schema, self._folders_of(current, days))
         return rows.where(days.contains(self.spec.dated_by))
 
-    def _small_patches(self, folders: list[str]) -> list[str]:
-        """The folders to merge in crowded partitions.
+    def _merge_small(self, schema: StructType, folders: list[str]) -> list[str]:
+        """Merge the folders of crowded partitions, and return the new list of folders.
 
         One that outweighs all smaller ones is spared, so a row is rewritten only as its folder
         doubles, and a long history is left alone.
@@ -218,12 +212,16 @@ class StoredTable:
         partitions, small = defaultdict(list), []
         for folder in folders:
             partitions[self._partition_of(folder)].append(folder)
-        for crowded in (some for some in partitions.values() if len(some) > MAX_PATCHES):
+        for crowded in (some for some in partitions.values() if len(some) > MAX_FOLDERS):
             sizes = {name: Location(self.spark, f"{self.path}/{name}").size() for name in crowded}
             while len(sizes) > 2 and 2 * max(sizes.values()) > sum(sizes.values()):
                 del sizes[max(sizes, key=sizes.get)]
             small += sizes
-        return small
+        if not small:
+            return folders
+        rows = self._scan(schema, small)
+        merged = _netted(rows) if _SIGN in rows.columns else rows
+        return _except(folders, small) + self._write(merged)
 
     def _current(self, fitting: DataFrame | None = None) -> _Version:
         published = _newest_listing(self.spark, self.path)
