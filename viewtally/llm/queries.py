@@ -26,9 +26,8 @@ from viewtally.workspace import materialize
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents as they are."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
