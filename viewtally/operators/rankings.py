@@ -92,8 +92,9 @@ def rank_tags(
     stacked = [*names, _EVERY_VIEW] if share_of == "all" and names else names
     computed = {**(tags if isinstance(tags, Mapping) else {}), _EVERY_VIEW: F.lit("")}
     tagged = stack_tags(views.withColumns(computed), stacked, keep=[*by, *viewer, *ADDITIVE])
-    if viewer:
-        by_viewer = F.col("tag").isin(names if viewer_tags is None else list(viewer_tags))
+    anonymous = set(stacked) - set(names if viewer_tags is None else viewer_tags)
+    if viewer and anonymous:
+        by_viewer = ~F.col("tag").isin(sorted(anonymous))
         tagged = tagged.withColumn("user_id", F.when(by_viewer, F.col("user_id")))
     figures = audience_kpis(tagged, key) if viewer else view_totals(tagged, key)
     scores, ranking = _scores(figures, key, metrics, min_finished), [*by, "tag", "metric"]
