@@ -121,7 +121,7 @@ def near_duplicates(
     other, and a null id names a component only if it has no other id. Other columns are ignored.
 
     Equal sets are collapsed first. Sets that share a band and whose signatures agree form
-    clusters of suspects, and only the suspects' texts are read again, to find the true links
+    clusters of suspects. A second pass picks out the suspects' texts, to find the true links
     within each cluster.
     """
     judged = _judge(docs, method, id_col, text_col)
