@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import bag, documents, odd_rows, prose, read_rows, sha256
+from tests.llm.corpus import bag, documents, odd_rows, plan_of, prose, read_rows, sha256
 from viewtally.llm.line_dedup import SharedLines, drop_shared_lines, keep_bitmaps
 from viewtally.llm.queries import kept_lines
 
@@ -70,5 +70,14 @@ def test_bitmaps_hold_run_lengths(spark):
     assert {row.key.id: row.keep for row in bitmaps} == {1: [2, 3, 1, 1], 2: [0, 1]}
 
 
+@pytest.mark.parametrize(("bound", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_bitmaps_are_broadcast_only_within_their_bound(spark, set_conf, monkeypatch, bound, join):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("viewtally.llm.line_dedup.MAX_BROADCAST_BYTES", bound)
+    found = drop_shared_lines(documents(spark, enumerate([BANNER] * 5)))
+    assert join in plan_of(found)
+    assert [row.text for row in sorted(found.collect())] == ["", "", "", "", BANNER]
+
+
 def test_empty_table(spark):
     assert drop_shared_lines(documents(spark, [])).collect() == []

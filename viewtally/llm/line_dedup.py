@@ -15,6 +15,10 @@ from viewtally.llm.columns import BLANKS, ascii_lower, bind, lines_of, row_key,
 from viewtally.llm.joins import join_groups
 from viewtally.workspace import materialize
 
+# Bitmaps are sent to every executor only if they take at most this many bytes there.
+MAX_BROADCAST_BYTES = 100_000_000
+_BYTES_PER_BITMAP = 160
+
 
 @dataclass(frozen=True)
 class SharedLines:
@@ -72,9 +76,15 @@ def with_bitmaps(
     text_col: str = "text",
     bitmap_col: str = "keep",
 ) -> DataFrame:
-    """Every row with its bitmap from ``keep_bitmaps``, which is empty if it keeps all its lines."""
+    """Every row with its bitmap from ``keep_bitmaps``, which is empty if it keeps all its lines.
+
+    Up to ``MAX_BROADCAST_BYTES`` the bitmaps go to the texts. Beyond that, both are shuffled once.
+    """
     key, runs = spare_name(docs, "key"), spare_name(docs, "runs")
     bitmaps = materialize(keep_bitmaps(docs, rule, id_col=id_col, text_col=text_col))
+    (size,) = bitmaps.select(F.sum(_BYTES_PER_BITMAP + 4 * F.size("keep").cast("long"))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        bitmaps = F.broadcast(bitmaps)
     keyed = docs.withColumn(key, row_key(F.col(id_col), F.col(text_col)))
     joined = keyed.join(bitmaps.toDF(key, runs), key, "left")
     return joined.withColumn(bitmap_col, F.coalesce(runs, F.array())).drop(key, runs)
