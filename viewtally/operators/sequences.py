@@ -6,6 +6,8 @@ ordered within blocks of time, which only a row or two per block link.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -101,25 +103,29 @@ def catch_ups(starts: DataFrame, within_days: int = CATCH_UP_DAYS) -> DataFrame:
     """Match every live start with the same viewer's next on-demand start of that title.
 
     ``starts`` has ``user_id``, ``title``, ``first_event`` and ``is_live``. This is an as-of join
-    done with a running minimum, so the two kinds are never paired off with each other. Time is cut
-    into blocks as long as a match may take, and each block borrows the next one's first catch-up.
+    done with a running minimum, so the two kinds are never paired off with each other. Starts are
+    sorted within their clock hour, which borrows the first catch-up of all later hours.
     """
-    block = ["user_id", "title", "block"]
-    placed = starts.withColumn("block", elapsed("first_event", f"{within_days} DAYS"))
+    pair, hour = ["user_id", "title"], ["user_id", "title", "clock_hour"]
+    first_on_demand = F.expr("min(if(is_live, NULL, first_event))")
+    placed = starts.withColumn("clock_hour", elapsed("first_event", "1 HOUR"))
     borrowed = (
-        placed.where("NOT is_live")
-        .groupBy("user_id", "title", F.expr("block - 1 AS block"), "is_live")
-        .agg(F.expr("min(first_event) AS first_event"))
-    )
-    later = (
-        Window.partitionBy(*block)
-        .orderBy(F.desc("first_event"), F.desc("is_live"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        placed.groupBy(*hour)
+        .agg(first_on_demand.alias("earliest"), F.expr("bool_or(is_live) AS has_live"))
+        .withColumn("first_event", F.min("earliest").over(_later(pair, "clock_hour")))
+        .where("has_live AND first_event IS NOT NULL")
+        .selectExpr(*hour, "first_event", "false AS is_live")
     )
     return (
         placed.unionByName(borrowed)
-        .withColumn("caught_up_at", F.expr("min(if(is_live, NULL, first_event))").over(later))
+        .withColumn("caught_up_at", first_on_demand.over(_later(hour, "first_event", "is_live")))
         .where(f"is_live AND caught_up_at <= first_event + INTERVAL {within_days} DAYS")
         .selectExpr("user_id", "title", "first_event AS live_at", "caught_up_at")
         .distinct()
     )
+
+
+def _later(group: Sequence[str], *order: str) -> WindowSpec:
+    """The group's rows after the current one. Sorted backwards, a running aggregate covers them."""
+    backwards = Window.partitionBy(*group).orderBy(*map(F.desc, order))
+    return backwards.rowsBetween(Window.unboundedPreceding, -1)
