@@ -1,3 +1,4 @@
+import itertools
 import sys
 import unicodedata
 
@@ -37,6 +38,17 @@ def test_every_assigned_character_is_split_as_the_library_does(vocabulary, libra
     assert vocabulary.encode([text]).to_pylist() == [library_encoder.encode_ordinary(text)]
 
 
+def test_all_short_runs_of_spaces_are_split_as_the_library_does(vocabulary, library_encoder):
+    runs = (itertools.product(" \n\xa0\u3000's.я", repeat=length) for length in range(6))
+    texts = [text for run in itertools.chain(*runs) for text in ("".join(run), "next")]
+    assert vocabulary.encode(texts).to_pylist() == list(map(library_encoder.encode_ordinary, texts))
+
+
+def test_another_pattern_may_reach_across_words():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a b": 256}
+    assert Vocabulary(ranks, r"[^,]+|,").encode(["a b,a"]).to_pylist() == [[256, 44, 97]]
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 17, 20_000])
 def test_the_hash_is_minimal_and_perfect(count):
     keys = [str(n).encode() for n in range(count)]
@@ -57,7 +69,8 @@ def test_sample_digests_match_the_library(spark, sample_dir, library_encoder):
         ids = library_encoder.encode_ordinary(text)
         expected.append((doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)))
     digests = token_digests(spark, sample_dir)
-    assert plan_of(digests).count("encode(") == 1
+    plan = plan_of(digests)
+    assert plan.count("ArrowEvalPython") == plan.count("encode_and_decode(") == 1
     assert bag(digests.collect()) == bag(expected)
 
 

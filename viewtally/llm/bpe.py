@@ -28,7 +28,8 @@ _REMEMBERED = 400_000
 _REMEMBERED_BYTES = 48
 
 _IDS = pa.list_(pa.int32())
-_VERIFIED = pa.struct([("token_ids", _IDS), ("round_trip", pa.bool_())])
+_VERIFIED = [pa.field("token_ids", _IDS), pa.field("round_trip", pa.bool_())]
+_DECODED = pa.field("decoded", pa.binary())
 
 
 class Vocabulary:
@@ -161,17 +162,21 @@ def decode_ids(
     return rows.withColumn(bytes_col, sliced_udf(decode, pa.binary())(ids_col))
 
 
-def encode_verified(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+def encode_verified(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", *, with_decoded: bool = False
+) -> DataFrame:
     """As ``encode_texts``, with ``round_trip`` saying that the ids decode to the text again.
 
-    One Python worker per task does both, and the decoded bytes never leave it.
+    One Python worker per task does both. The bytes leave it, as ``decoded``, only if asked for.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    fields = [*_VERIFIED, _DECODED] if with_decoded else _VERIFIED
 
     def encode_and_decode(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts.to_pylist())
-        intact = pc.equal(shared.value.decode(ids), texts.cast(pa.binary()))
-        return pa.StructArray.from_arrays([ids, intact], fields=list(_VERIFIED))
+        decoded = shared.value.decode(ids)
+        intact = pc.equal(decoded, texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, intact, decoded][: len(fields)], fields=fields)
 
-    once = sliced_udf(encode_and_decode, _VERIFIED).asNondeterministic()
+    once = sliced_udf(encode_and_decode, pa.struct(fields)).asNondeterministic()
     return with_fields(docs, once(text_of(text_col)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm import quality
-from viewtally.llm.bpe import Vocabulary, decode_ids, encode_texts
+from viewtally.llm.bpe import Vocabulary, encode_verified
 from viewtally.llm.columns import lines_of, text_of, with_fields
 from viewtally.llm.credentials import BASE_DETECTORS, scan_credentials
 from viewtally.llm.embedding_dedup import near_duplicate_vectors
@@ -120,9 +120,9 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.load(RANKS_FILE, tokenizer_dir)
-    encoded = encode_texts(read_documents(spark, data_dir), vocabulary)
+    encoded = encode_verified(read_documents(spark, data_dir), vocabulary, with_decoded=True)
     ids = F.col("token_ids")
-    return decode_ids(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
