@@ -1,10 +1,12 @@
 import itertools
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, component_ids, documents, odd_rows, prose, read_rows, words
+from viewtally.llm import minhash, tiles
 from viewtally.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from viewtally.llm.queries import document_duplicates
 
@@ -76,6 +78,19 @@ def test_groups_of_many_blocks_lose_no_link(spark):
     assert bag(found.collect()) == brute_force(rows, 5)
 
 
+def test_pages_of_one_template_are_split_by_rare_shingles_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_STRAY_BLOCKS", 2)
+    monkeypatch.setattr(minhash, "hub_groups", Mock(wraps=minhash.hub_groups))
+    template, loose = prose(104, 10), words(100, 11)
+    texts = [f"{template} {prose(8 + seed % 30, seed)}" for seed in range(100, 400)]
+    texts += [f"{text} again" for text in texts[::7]]
+    texts += [edited(loose, 1 + seed % 3, seed) for seed in range(30)]
+    rows = [*zip(random.Random(1).sample(range(9000), len(texts)), texts), *odd_rows()]
+    found = near_duplicates(documents(spark, rows), MinHash(block_rows=16))
+    assert bag(found.collect()) == brute_force(rows, 5)
+    minhash.hub_groups.assert_called_once()
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     base = words(200, 7)
     rows = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,12 +17,14 @@ from viewtally.llm.batches import offsets_of, sliced_udf
 from viewtally.llm.columns import row_key, spare_name, text_of
 from viewtally.llm.components import collapse_copies, with_keepers
 from viewtally.llm.joins import join_groups, screen
+from viewtally.llm.prefix_filter import hub_groups
 from viewtally.llm.tiles import Similar, link_within_groups
 from viewtally.workspace import materialize
 
 _SKETCH = pa.struct(
     [("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("signature", pa.binary())]
 )
+_SET = pa.list_(pa.int64())
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
 
@@ -65,6 +68,10 @@ class MinHash:
         hashes.sort()
         return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
+    def shingle_sets(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``shingles``, as signed longs."""
+        return pa.array([self.shingles(text).view(np.int64) for text in texts.to_pylist()], _SET)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit fingerprint of the set, and 16 bits of every minimum."""
         shape = (2, self.bands * self.band_hashes, 1)
@@ -122,7 +129,8 @@ def near_duplicates(
 
     Equal sets are collapsed first. Sets that share a band and whose signatures agree form
     clusters of suspects. A second pass picks out the suspects' texts, to find the true links
-    within each cluster.
+    within each cluster. A large cluster of texts that are alike but mostly not linked is first
+    split by their rare shingles, which loses no link.
     """
     judged = _judge(docs, method, id_col, text_col)
     return judged.select(F.col("key.id").alias(id_col), "n_shingles", "component_id", "kept")
@@ -155,9 +163,10 @@ def _judge(docs: DataFrame, method: MinHash, id_col: str, text_col: str) -> Data
     sketched = texts.select("key", sliced_udf(method.sketch, _SKETCH)("payload").alias("sketch"))
     rows = materialize(sketched.select("key", "sketch.*"))
     nodes = collapse_copies(rows, "n_shingles", "signature")
-    clusters = link_within_groups(_bucket_members(nodes, method), method.match_signatures)
+    buckets = _bucket_members(nodes, method)
+    clusters = link_within_groups(buckets, method.match_signatures, _suspect_all)
     suspects = _cluster_members(clusters.join(nodes, "node"), texts, method)
-    components = link_within_groups(suspects, method.match_texts)
+    components = link_within_groups(suspects, method.match_texts, partial(_link_by_rarity, method))
     return with_keepers(rows.drop("signature"), nodes, components)
 
 
@@ -188,8 +197,26 @@ def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
 def _cluster_members(clustered: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The members of the clusters of suspects, each with one text that has its shingle set."""
     suspects = materialize(clustered.selectExpr("component AS group", "node", "key", "n_shingles"))
-    load = F.greatest(F.count("*") / method.block_rows, F.sum("n_shingles") / method.block_shingles)
-    sizes = suspects.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    members = join_groups(suspects, materialize(sizes), "group", "node")
+    members = _with_blocks(suspects, method)
     fetched = screen(texts, suspects, "key").dropDuplicates(["key"]).join(members, "key")
     return materialize(fetched.select("group", "blocks", "node", "payload"))
+
+
+def _suspect_all(diffuse: DataFrame) -> DataFrame:
+    """Make one cluster of each bucket that signatures cannot sort out; the texts will decide."""
+    return diffuse.select("node", "largest")
+
+
+def _link_by_rarity(method: MinHash, diffuse: DataFrame) -> DataFrame:
+    """The true components of the members of diffuse clusters."""
+    texts = materialize(diffuse.select("node", "payload"))
+    sets = texts.select("node", sliced_udf(method.shingle_sets, _SET)("payload").alias("shingles"))
+    members = _with_blocks(materialize(hub_groups(sets, method.percent)), method)
+    return link_within_groups(materialize(members.join(texts, "node")), method.match_texts)
+
+
+def _with_blocks(members: DataFrame, method: MinHash) -> DataFrame:
+    """Give the saved members the number of ``blocks`` that the texts of their group fill."""
+    load = F.greatest(F.count("*") / method.block_rows, F.sum("n_shingles") / method.block_shingles)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
+    return join_groups(members, materialize(sizes), "group", "node")

@@ -24,6 +24,9 @@ Matcher = Callable[[list[bytes]], Similar]
 # The blocks of a group form a tree in which a block has this many children.
 _BRANCHES = 16
 
+# A group is copied once for each of its blocks of strays. With more than this many it is diffuse.
+MAX_STRAY_BLOCKS = 16
+
 
 def pair_blocks(
     members: DataFrame, loose: Column, loose_blocks: Column, other_blocks: Column
@@ -61,7 +64,11 @@ def local_roots(nodes: np.ndarray, similar: Similar) -> np.ndarray:
     return roots
 
 
-def link_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    matcher: Matcher,
+    link_diffuse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The connected components of all matching pairs of nodes that share a group.
 
     ``members`` is a saved table of ``group``, the number of ``blocks`` that the group needs, a
@@ -70,6 +77,9 @@ def link_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     First each block is compared within itself and with a few envoys from its child blocks, which
     connects a group of near copies with linear work. Then the strays, which that left outside
     their group's largest component, are compared with the whole group, so no link is lost.
+
+    That would take quadratic work in a diffuse group. Given ``link_diffuse``, its members go there
+    instead, with a node of that ``largest`` component, and the pairs that come back are linked.
     """
     components = connected_components(_star_edges(_with_envoys(members), matcher))
     split = members.where("blocks > 1")
@@ -84,9 +94,12 @@ def link_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     if unsettled.isEmpty():
         return components
     rest = labelled(join_groups(split, unsettled, "group", "node"))
-    stray = F.col("component") != F.col("largest")
-    second = pair_blocks(rest, stray, F.col("stray_blocks"), F.col("other_blocks"))
-    bridges = materialize(_star_edges(second.withColumn("node", F.col("component")), matcher))
+    diffuse = F.col("stray_blocks") > MAX_STRAY_BLOCKS
+    if link_diffuse is None or unsettled.where(diffuse).isEmpty():
+        found = _stray_edges(rest, matcher)
+    else:
+        found = _stray_edges(rest.where(~diffuse), matcher).union(link_diffuse(rest.where(diffuse)))
+    bridges = materialize(found)
     if bridges.isEmpty():
         return components
     return connected_components(bridges.union(components))
@@ -97,11 +110,18 @@ def _deal(blocks: Column) -> Column:
 
 
 def _with_envoys(members: DataFrame) -> DataFrame:
-    """Put each member in the tile of its block, and one in ``_BRANCHES`` in the parent's too."""
+    """Put each member in the tile of its block, and one in ``_BRANCHES`` in the parent's too.
+
+    A group's hub, the node after which it is numbered, goes to all its tiles.
+    """
     block = _deal(F.col("blocks"))
     envoy = (block > 0) & (F.pmod(F.hash("node", "group"), F.lit(_BRANCHES)) == 0)
-    tiles = F.when(envoy, F.array(block, F.floor((block - 1) / _BRANCHES)))
-    return members.withColumn("tile", F.explode(tiles.otherwise(F.array(block))))
+    tiles = (
+        F.when(F.col("node") == F.col("group"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        .when(envoy, F.array(block, F.floor((block - 1) / _BRANCHES)))
+        .otherwise(F.array(block))
+    )
+    return members.withColumn("tile", F.explode(tiles))
 
 
 def _unsettled_groups(labelled: DataFrame) -> DataFrame:
@@ -121,6 +141,13 @@ def _unsettled_groups(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _stray_edges(unsettled: DataFrame, matcher: Matcher) -> DataFrame:
+    """Edges between components, from comparing every stray with its whole group."""
+    stray = F.col("component") != F.col("largest")
+    tiled = pair_blocks(unsettled, stray, F.col("stray_blocks"), F.col("other_blocks"))
+    return _star_edges(tiled.withColumn("node", F.col("component")), matcher)
+
+
 def _star_edges(tiled: DataFrame, matcher: Matcher) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()
