@@ -15,7 +15,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from viewtally.jobs import all_jobs, plain_sql
 from viewtally.operators.rankings import rank_tags
 from viewtally.operators.reach import daily_audience
-from viewtally.operators.skew import lookup_join, split_busiest
+from viewtally.operators.skew import busy_keys, lookup_join, split_busiest
 from viewtally.periods import Period
 from viewtally.plans.summaries import audience_summary
 from viewtally.settings import REPORTING_SPAN
@@ -122,6 +122,13 @@ def test_a_busy_key_and_null_keys_are_spread_over_the_tasks(spark, set_conf):
     assert max(row["count"] for row in per_task.collect()) < 60_000 / 5
 
 
+@pytest.mark.parametrize("tasks", ["4000", "1000000"])
+def test_a_wider_shuffle_makes_smaller_shares_busy(spark, set_conf, tasks):
+    set_conf("spark.sql.shuffle.partitions", tasks)
+    rows = spark.range(1_000_000).selectExpr("IF(id % 400 < 100, id % 400, id) AS user_id")
+    assert set(range(100)) <= set(busy_keys(rows, ["user_id"])["user_id"])
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -13,6 +13,9 @@ from viewtally.workspace import materialize
 BUSY_SHARE = 0.02
 LANES = 128
 
+# In a wide shuffle, so is any key with more rows than this many tasks get on average.
+BUSY_TASKS = 4
+
 # At most this many keys are split off, and only those with more than this many rows.
 MAX_SPLIT_KEYS = 10_000
 MIN_SPLIT_ROWS = 1000
@@ -35,12 +38,13 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str], share: float = BUSY_SHARE) -> dict[str, list]:
-    """Per key column, up to ``1 / share`` values, among them all that hold more than that share.
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """Per key column, up to ``MAX_SPLIT_KEYS`` values, among them all that would fill a task.
 
-    They are estimated from one row in fifty. A wrong guess changes how work is spread, never a
-    result.
+    The more tasks there are, the smaller the share that makes a value busy. Shares are estimated
+    from one row in fifty. A wrong guess changes how work is spread, never a result.
     """
+    share = max(min(BUSY_SHARE, BUSY_TASKS / shuffle_width(rows)), 1 / MAX_SPLIT_KEYS)
     found = rows.select(*keys).sample(0.02, seed=0).freqItems(list(keys), share).first()
     return {key: sorted(set(values) - {None}) for key, values in zip(keys, found)}
 
