@@ -25,9 +25,15 @@ def condense_twice(
 
     ``is_first`` tells the two kinds of row apart. A row has nulls in the other kind's columns.
     """
-    grouped = views.groupingSets([[*by, *first], [*by, *second]], *by, *first, *second)
-    totals = (F.expr(f"sum({count}) AS {count}") for count in ADDITIVE)
-    return grouped.agg(*totals, (F.grouping(first[0]) == 0).alias("is_first"))
+    # Grouping sets would shuffle the copies even if the views are already partitioned by ``by``.
+    copies = views.withColumn("is_first", F.expr("explode(array(true, false))"))
+    blanked = {
+        **{column: F.expr(f"if(is_first, `{column}`, NULL)") for column in first},
+        **{column: F.expr(f"if(is_first, NULL, `{column}`)") for column in second},
+    }
+    key = [*by, *first, *second]
+    totals = condense(copies.withColumns(blanked), [*key, "is_first"])
+    return totals.select(*key, *ADDITIVE, "is_first")
 
 
 def view_totals(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:

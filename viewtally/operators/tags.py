@@ -30,7 +30,13 @@ def stack_tags(views: DataFrame, tags: Tags, keep: Sequence[str]) -> DataFrame:
     arrays = [name for name in names if isinstance(views.schema[name].dataType, ArrayType)]
     elements = {name: f"explode(array_distinct(`{name}`)) AS tag_value" for name in arrays}
     parts = [views.selectExpr(*keep, f"'{name}' AS tag", elements[name]) for name in arrays]
-    plain = [F.expr(f"string(`{name}`) AS `{name}`") for name in names if name not in arrays]
+    plain = [f"{_quoted(name)}, string(`{name}`)" for name in names if name not in arrays]
     if plain:
-        parts.append(views.unpivot(list(keep), plain, "tag", "tag_value"))
+        # After unpivot, Spark would no longer know how the views are partitioned.
+        stacked = f"stack({len(plain)}, {', '.join(plain)}) AS (tag, tag_value)"
+        parts.append(views.selectExpr(*keep, stacked))
     return reduce(DataFrame.union, parts).where("tag_value IS NOT NULL")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.measures import ADDITIVE
 from viewtally.functions.text import slug
 from viewtally.operators.clock import hour_counts, time_profile
+from viewtally.operators.gathering import LANE, gather_viewers
 from viewtally.operators.grids import fill_grid
 from viewtally.operators.kpis import condense, condense_twice
 from viewtally.operators.rankings import rank_tags, top_programs_by_views, views_by_action
@@ -135,15 +136,18 @@ def daily_tag_kpis(
     """
     require_known("tags", tags, TAGS)
     days, out_dir = report_days(span, first_day, last_day), output_folder(spark, out_dir)
-    views = Inputs(spark, data_dir, span).views(days)
-    tagged = stack_tags(views, tags, keep=["day", "hour", "user_id", *ADDITIVE])
+    inputs = Inputs(spark, data_dir, span)
+    views = gather_viewers(
+        inputs.views(days), ["hour", *tags], inputs.tasks(days), ["day"], (days & span).days
+    )
+    tagged = stack_tags(views, tags, keep=["day", "hour", "user_id", LANE, *ADDITIVE])
     key = ["tag", "day", "tag_value"]
 
     def total(count: str) -> Column:
         return F.expr(f"coalesce(sum(if(is_first, {count}, 0)), 0) AS {count}")
 
     figures = (
-        condense_twice(tagged, key, ["user_id"], ["hour"])
+        condense_twice(tagged, [*key, LANE], ["user_id"], ["hour"])
         .groupBy(*key)
         .agg(
             total("started_views"),

@@ -12,12 +12,17 @@ from viewtally.functions.dates import start_day, start_hour, start_month, week_e
 from viewtally.functions.measures import own_counts
 from viewtally.periods import DaySet, Period, Weeks
 from viewtally.settings import REPORTING_SPAN, WEEK_ENDS_ON
+from viewtally.sources.filesystem import Location
 from viewtally.sources.footers import first_file_lacking
 from viewtally.sources.schemas import INPUT_TABLES, SchemaError, require_schema
+from viewtally.workspace import task_count
 
 # A large interactions table should be partitioned by this column, the date of first_event.
 DATE_PARTITION = "event_date"
 
+# The stored bytes of some 300,000 views, which one task can hold even with a copy for every tag.
+BYTES_PER_TASK = 6 * 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -72,6 +77,12 @@ class Inputs:
         days = weeks.period if ends is None else ends.widened(before=6)
         return self.views(days).withColumn("week_end", week_end("day", weeks.weekday))
 
+    def tasks(self, days: Period = Period()) -> int:
+        """How many tasks should share the views of ``days``, judging by the size of the table."""
+        stored = Location(self.spark, self.path("interactions")).size()
+        share = (days & self.span).days / self.span.days
+        return task_count(self.spark, stored * share, BYTES_PER_TASK)
+
     @property
     def weeks(self) -> Weeks:
         """The weeks that end within the span."""

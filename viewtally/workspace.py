@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -76,6 +77,11 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in running]
 
 
+def task_count(spark: SparkSession, amount: float, per_task: int) -> int:
+    """Enough tasks for each to get about ``per_task`` of ``amount``, and for all cores to work."""
+    return max(ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="viewtally-", ignore_cleanup_errors=True)
