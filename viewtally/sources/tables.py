@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from viewtally.periods import DaySet, Period
 from viewtally.sources.filesystem import Location
+from viewtally.sources.parcels import unseen
 from viewtally.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -136,9 +137,14 @@ class StoredTable:
     def insert_new(self, rows: DataFrame, days: Period | DaySet | None = None) -> StoredTable:
         """Add the rows whose key is not stored yet; stored rows never change.
 
-        ``days``, which must cover all of ``rows``, narrows the search for stored keys.
+        ``days``, which must cover all of ``rows``, narrows the search for stored keys. A dated
+        table that is not ``compact`` also adds only one of several rows with the same key, and
+        that key must determine a row's day.
         """
-        if self.exists():
+        if self.spec.key and self.spec.dated_by and not self.spec.compact:
+            stored = self.read(days) if self.exists() else rows.limit(0)
+            rows = unseen(rows, stored, self.spec.key, self.spec.dated_by)
+        elif self.exists():
             rows = _without_keys(rows, self.read(days), self.spec.key)
         return self.append(rows)
 

@@ -15,7 +15,9 @@ from viewtally.sources.tables import TableSpec
 from viewtally.streaming.deliveries import Deliveries
 from viewtally.workspace import output_folder, side_by_side
 
-LANDED_VIEWS = TableSpec("landed_views", key=["view_id"], dated_by="first_event", grain="day")
+LANDED_VIEWS = TableSpec(
+    "landed_views", key=["view_id"], dated_by="first_event", grain="day", compact=False
+)
 UNLANDED_ROWS = TableSpec("quarantine/landed_views")
 
 
@@ -43,8 +45,8 @@ def stream_ingest_dedup(
     def absorb(rows: DataFrame, batch: int) -> None:
         def land() -> None:
             views = rows.where("status IS NULL").select(*VIEW.names)
-            once_each = views.distinct().withColumn("view_id", view_id())
-            landed.insert_new(once_each, DaySet.of(views, "first_event"))
+            identified = views.withColumn("view_id", view_id())
+            landed.insert_new(identified, DaySet.of(views, "first_event"))
 
         def set_aside() -> None:
             quarantine.append(rows.where("status IS NOT NULL"), batch)
