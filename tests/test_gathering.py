@@ -64,3 +64,17 @@ def test_daily_tags_are_copied_only_after_the_views_are_dealt(spark, messy_dir,
     monkeypatch.setattr("viewtally.operators.gathering._LANES_PER_TASK", 100)
     checked(spark, messy_dir, "daily_tag_kpis")
     assert found == [f"day, viewer_lane, {tasks}", "tag, day, tag_value, 8"]
+
+
+def test_a_stream_broadcasts_no_viewer_days(spark, messy_dir, monkeypatch):
+    plans = []
+
+    def saved(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("viewtally.streaming.kpis.materialize", saved)
+    checked(spark, messy_dir, "stream_weekly_audience")
+    plan = "".join(plans)
+    assert set(re.findall(r"(\w+Join) .*LeftAnti", plan)) == {"SortMergeJoin"}
+    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) == {"HashAggregate"}

@@ -117,7 +117,7 @@ class StoredTable:
         if not self.exists():
             return rows.limit(0)
         stored = self._stored(days)
-        found = stored.join(rows.select(*on), list(on), "left_semi")
+        found = stored.join(rows.select(*on).distinct(), list(on), "left_semi")
         return _standing(found.select(stored.columns))
 
     def overwrite(self, rows: DataFrame) -> StoredTable:

@@ -16,11 +16,14 @@ from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import TAGS, require_known
 from viewtally.sources.tables import StoredTable, TableSpec
 from viewtally.streaming.deliveries import Deliveries
-from viewtally.workspace import materialize
+from viewtally.workspace import materialize, task_count
 
 WEEKLY_AUDIENCE = TableSpec("live/weekly_audience", key=["day"], dated_by="day")
 TIER_DAYS = TableSpec("live/by_tier", key=["day", "tier"], dated_by="day")
 
+# About this many pairs of viewer and day are sorted in one task.
+VIEWER_DAYS_PER_TASK = 500_000
+
 _CHURN_COUNTS = ("weekly_active_users", "previous_users", "lapsed_users")
 _TAG_COUNTS = (
     "started_views",
@@ -86,10 +89,14 @@ def stream_weekly_audience(
         days = DaySet.of(active)
         known = ledger.matching(active, ["user_id"], days.widened(CHURN_LOOKBACK, CHURN_LOOKBACK))
         known, changed = materialize(known), days.widened(after=CHURN_LOOKBACK)
-        new = active.join(known, active.columns, "left_anti")
+        tasks = task_count(spark, active.count() + known.count(), VIEWER_DAYS_PER_TASK)
+        # These pairs compress so well that Spark would broadcast millions of them.
+        earlier = known.repartition(tasks, *active.columns).hint("merge")
+        new = active.repartition(tasks, *active.columns).join(earlier, active.columns, "left_anti")
+        new = materialize(new)
 
         def counts(viewer_days: DataFrame, sign: int) -> DataFrame:
-            figures = weekly_churn(viewer_days, span.widened(after=1))
+            figures = weekly_churn(viewer_days.repartition(tasks, "user_id"), span.widened(after=1))
             return figures.select("day", *((sign * F.col(n)).alias(n) for n in _CHURN_COUNTS))
 
         stored = [report.read(changed)] if report.exists() else []
