@@ -78,3 +78,8 @@ def test_a_stream_broadcasts_no_viewer_days(spark, messy_dir, monkeypatch):
     plan = "".join(plans)
     assert set(re.findall(r"(\w+Join) .*LeftAnti", plan)) == {"SortMergeJoin"}
     assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) == {"HashAggregate"}
+
+
+def test_device_changes_are_shuffled_once_to_enough_tasks(spark, messy_dir, tasks):
+    accounts = checked(spark, messy_dir, "shared_accounts")
+    assert shuffles(accounts) == [f"user_id, clock_day, {tasks}", "user_id, 8"]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import elapsed
+from viewtally.operators.gathering import merge_nearby
+from viewtally.operators.skew import shuffle_width
 from viewtally.periods import Period
 
 # Microseconds in a second and in an hour.
@@ -13,19 +15,19 @@ _SECOND = 1_000_000
 _HOUR = 3600 * _SECOND
 
 
-def device_concurrency(views: DataFrame, span: Period) -> DataFrame:
+def device_concurrency(views: DataFrame, span: Period, tasks: int | None = None) -> DataFrame:
     """Per user, the most devices ever active at once, since when, and the seconds with one or more.
 
     ``active_seconds`` had at least one device and ``shared_seconds`` at least two. Views are cut at
-    clock hours, and starts and ends at the same instant are summed before the shuffle, so even a
-    venue's views are sorted only an hour at a time.
+    clock hours and dealt by user and day to ``tasks`` tasks, so even a venue's views are spread
+    over many of them.
     """
-    in_hour = "PARTITION BY user_id, clock_hour"
-    playing = f"sum(change) OVER ({in_hour}, device ORDER BY instant)"
+    in_hour = "PARTITION BY user_id, clock_day, clock_hour"
+    playing = f"sum(change) OVER ({in_hour}, device ORDER BY instant ROWS UNBOUNDED PRECEDING)"
     peak_at = "min_by(instant, (-devices, instant)) * INTERVAL 1 MICROSECOND"
     return (
-        _changes(views, span)
-        .repartition("user_id", "clock_hour")
+        _changes(views, span, tasks or shuffle_width(views))
+        # A device's switches at one instant add up to the same in any order.
         .withColumn("switch", F.expr(f"int({playing} > 0) - int({playing} > change)"))
         .selectExpr(
             "user_id",
@@ -43,20 +45,20 @@ def device_concurrency(views: DataFrame, span: Period) -> DataFrame:
     )
 
 
-def _changes(views: DataFrame, span: Period) -> DataFrame:
-    """Starts less ends per user, hour, device and microsecond. All views end with the hour."""
+def _changes(views: DataFrame, span: Period, tasks: int) -> DataFrame:
+    """Starts (1) and ends (-1) by user, hour, device and microsecond. Views end with the hour."""
     seconds = span.days * 86_400
     ends = f"least(starts + least(duration, {seconds}) * {_SECOND}, {seconds * _SECOND})"
     first, last = f"clock_hour * {_HOUR}", f"(clock_hour + 1) * {_HOUR}"
     hours = f"explode(sequence(starts DIV {_HOUR}, (ends - 1) DIV {_HOUR}))"
     both_ends = f"stack(2, greatest(starts, {first}), 1, least(ends, {last}), -1)"
+    played = views.dropna(subset=["user_id", "device"]).where("duration > 0")
     return (
-        views.dropna(subset=["user_id", "device"])
-        .where("duration > 0")
+        merge_nearby(played, ["user_id", "device", "first_event", "duration"])
         .withColumn("starts", elapsed("first_event", "1 MICROSECOND", span.start))
         .withColumn("ends", F.expr(ends))
         .selectExpr("*", f"{hours} AS clock_hour")
+        .withColumn("clock_day", F.expr("clock_hour DIV 24"))
+        .repartition(tasks, "user_id", "clock_day")
         .selectExpr("*", f"{both_ends} AS (instant, change)")
-        .groupBy("user_id", "clock_hour", "device", "instant")
-        .agg(F.expr("sum(change) AS change"))
     )

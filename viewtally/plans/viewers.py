@@ -83,5 +83,6 @@ def shared_accounts(
 
     The audience figures count each of them as one viewer.
     """
-    accounts = device_concurrency(Inputs(spark, data_dir, span).views(), span)
+    inputs = Inputs(spark, data_dir, span)
+    accounts = device_concurrency(inputs.views(), span, inputs.tasks())
     return accounts.where(f"peak_devices >= {min_devices}")
