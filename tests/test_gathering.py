@@ -83,3 +83,8 @@ def test_a_stream_broadcasts_no_viewer_days(spark, messy_dir, monkeypatch):
 def test_device_changes_are_shuffled_once_to_enough_tasks(spark, messy_dir, tasks):
     accounts = checked(spark, messy_dir, "shared_accounts")
     assert shuffles(accounts) == [f"user_id, clock_day, {tasks}", "user_id, 8"]
+
+
+def test_subtotals_are_copied_in_enough_tasks(spark, messy_dir, tasks):
+    cube = checked(spark, messy_dir, "kpi_cube")
+    assert shuffles(cube) == [f"viewer_lane, {tasks}", "level, action_type, device, category, 8"]

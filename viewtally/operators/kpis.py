@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import HOURS
 from viewtally.functions.measures import ADDITIVE, minutes_per, ratio, totals_of, whole_minutes
+from viewtally.operators.gathering import gather_viewers, viewer_key
 from viewtally.operators.grids import each_of
+from viewtally.operators.skew import shuffle_width
 
 
 def condense(views: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,7 +54,7 @@ def audience_kpis(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``minutes_per_user`` in using only the views whose user and duration are both known.
     """
     totals = (
-        condense(views, [*by, "user_id"])
+        condense(views, [*by, *viewer_key(views)])
         .groupBy(*by)
         .agg(
             *totals_of(*ADDITIVE),
@@ -101,21 +103,21 @@ def with_share(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     return counts.withColumn("share", ratio(value, total))
 
 
-def subtotals(views: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def subtotals(views: DataFrame, dimensions: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Totals and exact viewers for every subset of ``dimensions``.
 
     ``level`` has one digit per dimension, 1 where the row is grouped by it; this tells a subtotal
-    from a null value. Views are condensed and gathered by viewer before they are copied to every
-    level, so the copies are counted where they are made and never shuffled.
+    from a null value. Views are gathered by viewer in ``tasks`` tasks and condensed before they are
+    copied to every level, so the copies are counted where they are made and never shuffled.
     """
     levels = ["".join(digits) for digits in product("01", repeat=len(dimensions))]
     blanked = {
         column: F.expr(f"if(substring(level, {digit}, 1) = '1', `{column}`, NULL)")
         for digit, column in enumerate(dimensions, start=1)
     }
+    gathered = gather_viewers(views, dimensions, tasks or shuffle_width(views))
     cells = (
-        condense(views, [*dimensions, "user_id"])
-        .repartition("user_id")
+        condense(gathered, [*dimensions, *viewer_key(gathered)])
         .withColumn("level", each_of(levels))
         .withColumns(blanked)
     )

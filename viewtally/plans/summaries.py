@@ -46,7 +46,8 @@ def kpi_cube(
 ) -> DataFrame:
     """Audience figures for every combination of some tags, with all subtotals."""
     require_known("tags", dimensions, TAGS)
-    return subtotals(Inputs(spark, data_dir, span).views(), dimensions).select(
+    inputs = Inputs(spark, data_dir, span)
+    return subtotals(inputs.views(), dimensions, inputs.tasks()).select(
         "level", *dimensions, "started_views", "viewers", "total_seconds", "completion_ratio"
     )
 
