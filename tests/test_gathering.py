@@ -88,3 +88,9 @@ def test_device_changes_are_shuffled_once_to_enough_tasks(spark, messy_dir, task
 def test_subtotals_are_copied_in_enough_tasks(spark, messy_dir, tasks):
     cube = checked(spark, messy_dir, "kpi_cube")
     assert shuffles(cube) == [f"viewer_lane, {tasks}", "level, action_type, device, category, 8"]
+
+
+def test_weekly_tags_are_copied_only_after_the_views_are_dealt(spark, messy_dir, tasks):
+    first, *later = shuffles(checked(spark, messy_dir, "weekly_tag_rankings"))
+    assert first == f"week_end, viewer_lane, {tasks}"
+    assert not any("user_id" in keys for keys in later)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ADDITIVE, ratio, whole_minutes
+from viewtally.operators.gathering import viewer_key
 from viewtally.operators.kpis import audience_kpis, view_totals, with_share
 from viewtally.operators.tags import Tags, stack_tags
 from viewtally.sources.schemas import require_known
@@ -87,7 +88,7 @@ def rank_tags(
     """
     require_known("metrics", metrics, METRICS)
     key = [*by, "tag", "tag_value"]
-    viewer = ["user_id"] if "user_minutes" in metrics else []
+    viewer = viewer_key(views) if "user_minutes" in metrics else []
     names = list(tags)
     stacked = [*names, _EVERY_VIEW] if share_of == "all" and names else names
     computed = {**(tags if isinstance(tags, Mapping) else {}), _EVERY_VIEW: F.lit("")}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.operators.catalog import top_assets
 from viewtally.operators.filters import in_segment
+from viewtally.operators.gathering import gather_viewers
 from viewtally.operators.rankings import (
     LATE_NIGHT_HOURS,
     METRICS,
@@ -21,6 +22,7 @@ from viewtally.operators.rankings import (
 from viewtally.periods import Period
 from viewtally.settings import ON_DEMAND, REPORTING_SPAN
 from viewtally.sources.inputs import Inputs
+from viewtally.sources.schemas import require_known
 
 _WEEK = ("week_end",)
 
@@ -36,7 +38,11 @@ def weekly_tag_rankings(
     span: Period = REPORTING_SPAN,
 ) -> DataFrame:
     """Each week's top values of each tag by views, minutes, completion and time per viewer."""
-    views = Inputs(spark, data_dir, span).views()
+    inputs = Inputs(spark, data_dir, span)
+    views = inputs.views()
+    require_known("tags", tags, views.columns)
+    if "user_minutes" in metrics:
+        views = gather_viewers(views, tags, inputs.tasks(), _WEEK, groups=span.days // 7)
     return rank_tags(views, tags, metrics, limit, _WEEK, min_finished, share_of="all")
 
 
