@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.building import deliver, view, write_inputs
 from tests.comparing import assert_same_rows, rows_of
+from viewtally.plans.erasure import STORED_VIEWS, erase_viewers
 from viewtally.sources import parcels
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.tables import StoredTable
@@ -39,3 +40,16 @@ def test_landing_shuffles_views_once_and_only_in_parcels(spark, tmp_path, out_di
     deliver(tmp_path, [view("u1", "2017-05-01"), view("u2", "2017-05-01")])
     assert rows_of(stream_ingest_dedup(spark, write_inputs(tmp_path), out_dir), "views") == [(2,)]
     assert found == [["address"], ["address"]]
+
+
+def test_gathered_days_keep_every_row_unchanged(spark, messy_dir):
+    rows = Inputs(spark, messy_dir).table("interactions")
+    assert_same_rows(parcels.gather_days(rows, "first_event").collect(), rows.collect())
+
+
+def test_an_erasure_shuffles_views_once_and_only_in_parcels(spark, tmp_path, out_dir, monkeypatch):
+    found = shuffles_into(STORED_VIEWS, monkeypatch)
+    rows = [view(user, "2017-05-01", title="A") for user in ("kept", "gone")]
+    data_dir = write_inputs(tmp_path, interactions=rows, subscribers=[{"user_id": "kept"}])
+    assert rows_of(erase_viewers(spark, data_dir, out_dir), "viewers") == [(1,)]
+    assert found == [["address"], []]

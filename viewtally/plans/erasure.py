@@ -14,12 +14,14 @@ from viewtally.operators.skew import lookup_join
 from viewtally.periods import DaySet, Period
 from viewtally.settings import REPORTING_SPAN
 from viewtally.sources.inputs import Inputs, as_views
+from viewtally.sources.parcels import gather_days
 from viewtally.sources.tables import StoredTable, TableSpec
 from viewtally.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
-STORED_VIEWS = TableSpec("erasable/views", dated_by="filed_on", grain="day")
+# The rows are gathered by day when they are first stored, so rewriting a day needs no shuffle.
+STORED_VIEWS = TableSpec("erasable/views", dated_by="filed_on", grain="day", compact=False)
 TITLE_DAYS = TableSpec("erasable/title_by_day", ["day", "title"], dated_by="day", grain="day")
 
 # Rows without a start are filed under this day.
@@ -46,7 +48,8 @@ def erase_viewers(
     views, report = STORED_VIEWS.at(spark, out_dir), TITLE_DAYS.at(spark, out_dir)
     if not views.exists():
         filed_on = F.coalesce(start_day(), F.lit(_UNDATED))
-        views.overwrite(inputs.table("interactions").withColumn("filed_on", filed_on))
+        rows = inputs.table("interactions").withColumn("filed_on", filed_on)
+        views.overwrite(gather_days(rows, "filed_on"))
     stored = views.read()
     if not report.exists():
         report.overwrite(_title_days(stored, span))

@@ -27,6 +27,18 @@ ROWS_PER_TASK = 1_000_000
 _PACKED_BATCHES = 10
 
 
+def gather_days(rows: DataFrame, dated_by: str) -> DataFrame:
+    """The same rows, with those of one day together in as few tasks as its size allows."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                yield from pq.ParquetFile(parcel.as_buffer()).iter_batches(use_threads=False)
+
+    parcels = _packed(rows.withColumn("_address", F.xxhash64(F.to_date(dated_by))))
+    return parcels.hint("rebalance", "address").mapInArrow(unpack, rows.schema)
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str], dated_by: str) -> DataFrame:
     """One of ``rows`` for every key that ``stored`` lacks, nulls counting as equal.
 
