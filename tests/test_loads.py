@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import arrow_table, deliver, frame, numbered, view, write_inputs
@@ -198,3 +199,23 @@ def test_the_channel_list_as_a_text_file(spark, tmp_path, empty_dir, out_dir):
     stored = loads.load_channel_file(spark, empty_dir, out_dir, text_path=str(path))
     assert rows_of(stored) == [("c1", "New", 2)]
     assert rows_of(loads.quarantine_of(loads.CHANNELS).at(spark, out_dir).read()) == [(2, "short")]
+
+
+def test_months_are_written_side_by_side_with_the_callers_options(
+    spark, messy_dir, out_dir, set_conf, monkeypatch
+):
+    option, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    open_files = []
+
+    def recorded(writer, path, partitionBy):
+        if partitionBy:
+            open_files.append(int(writer._spark.conf.get(option)))
+        write(writer, path, partitionBy=partitionBy)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    set_conf("spark.sql.parquet.compression.codec", "gzip")
+    archive = ViewArchive(spark, out_dir).load(Inputs(spark, messy_dir).table("interactions"))
+    files = archive.read().inputFiles()
+    assert min(open_files) >= len(files) > 1
+    assert all(file.endswith(".gz.parquet") for file in files)
+    assert spark.conf.get(option) == "0"

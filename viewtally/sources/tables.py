@@ -18,10 +18,12 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +43,9 @@ _SIGN = "_sign"
 # The small folders that a stream adds to a partition are merged once it has more than this many.
 MAX_FOLDERS = 12
 
+# A task writes to at most this many partitions at once; beyond that, Spark sorts what is left.
+MAX_OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -263,6 +268,8 @@ class StoredTable:
             rows = rows.hint("rebalance", *partition)
             if spec.key:
                 rows = rows.sortWithinPartitions(*partition, *spec.key)
+        elif partition:
+            rows = _with_open_files(rows)
         rows.write.parquet(f"{self.path}/{write}", partitionBy=partition or None)
         folders = self._folders_in(write)
         self._own_folders.update(f"{self.path}/{folder}" for folder in folders)
@@ -301,6 +308,26 @@ def _newest_listing(spark: SparkSession, path: str) -> dict | None:
     return json.loads((versions / names[-1]).read_text()) if names else None
 
 
+def _with_open_files(rows: DataFrame) -> DataFrame:
+    """The rows, to be written with one open file per partition.
+
+    By default a task sorts all its rows by partition first, and so holds its whole input. The
+    option is one of the session, so it is set on a copy, where it reaches no other job.
+    """
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    writing = spark.newSession()
+    for option, value in spark.conf.getAll.items() - writing.conf.getAll.items():
+        # Options of the whole application cannot be set, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            writing.conf.set(option, value)
+    writing.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    rows.createGlobalTempView(name)
+    try:
+        return writing.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _netted(signed: DataFrame) -> DataFrame:
     """Signed rows without those that cancel each other."""
     totals = signed.groupBy(signed.drop(_SIGN).columns).agg(F.sum(_SIGN).alias(_SIGN))
