@@ -7,7 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import arrow_table, deliver, frame, numbered, view, write_inputs
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from viewtally.jobs import plain_sql
 from viewtally.operators.subscribers import conform_subscribers
 from viewtally.periods import Period
 from viewtally.plans import loads
@@ -219,3 +220,9 @@ def test_months_are_written_side_by_side_with_the_callers_options(
     assert min(open_files) >= len(files) > 1
     assert all(file.endswith(".gz.parquet") for file in files)
     assert spark.conf.get(option) == "0"
+
+
+def test_a_load_with_more_months_than_open_files_loses_no_row(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("viewtally.sources.tables.MAX_OPEN_FILES", 2)
+    job = loads.load_monthly_interactions
+    assert assert_matches_sql(job(spark, messy_dir), plain_sql(job), messy_dir) > 0
