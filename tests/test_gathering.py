@@ -3,13 +3,17 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_matches_sql, rows_of
 from viewtally.jobs import all_jobs, plain_sql
 from viewtally.operators.gathering import merge_nearby
+from viewtally.plans import daily, profiles
+from viewtally.sources.inputs import Inputs
 from viewtally.workspace import materialize
 
 
@@ -94,3 +98,24 @@ def test_weekly_tags_are_copied_only_after_the_views_are_dealt(spark, messy_dir,
     first, *later = shuffles(checked(spark, messy_dir, "weekly_tag_rankings"))
     assert first == f"week_end, viewer_lane, {tasks}"
     assert not any("user_id" in keys for keys in later)
+
+
+def test_the_reports_of_one_run_share_their_common_figures(spark, messy_dir, out_dir, monkeypatch):
+    scans, read = spark.sparkContext.accumulator(0), Inputs._read
+
+    # The table is small enough to reach this function as one batch per scan.
+    @F.arrow_udf("boolean")
+    def counted(starts: pa.Array) -> pa.Array:
+        scans.add(1)
+        return starts.is_valid()
+
+    def read_counted(inputs, table):
+        rows = read(inputs, table)
+        return rows.where(counted("first_event")) if table == "interactions" else rows
+
+    title, channel = profiles.STAGES
+    monkeypatch.setattr(Inputs, "_read", read_counted)
+    monkeypatch.setitem(profiles.STAGES, title, [[daily.daily_title_dashboard]])
+    monkeypatch.setitem(profiles.STAGES, channel, [[daily.daily_channel_dashboard]])
+    assert profiles.run_profile_reports(spark, messy_dir, out_dir).count() == 2
+    assert 0 < scans.value <= 4

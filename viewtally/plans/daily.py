@@ -171,6 +171,11 @@ def report_days(span: Period, first_day: date | None, last_day: date | None) ->
     return Period.through(first_day or span.start, last_day or span.end)
 
 
+def shared_figures(inputs: Inputs, days: Period) -> list[DataFrame]:
+    """What several daily reports compute alike from all the views. Each has a few rows per day."""
+    return [_headlines(inputs, days), top_programs_by_views(inputs.views(days), by=["day"])]
+
+
 def _headlines(inputs: Inputs, days: Period) -> DataFrame:
     audience = daily_audience(inputs.views(days.widened(before=CHURN_LOOKBACK)), days)
     growth = subscriber_growth(conform_subscribers(inputs.table("subscribers")), days)

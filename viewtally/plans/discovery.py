@@ -138,6 +138,11 @@ def channel_discovery(
         return store_sections(CHANNEL_DISCOVERY.at(spark, out_dir), named, boards)
 
 
+def all_time_programs(inputs: Inputs) -> DataFrame:
+    """The longest watched programmes of the whole span, which every profile lists."""
+    return top_programs_by_minutes(inputs.views(), limit=20)
+
+
 def _cached_recent(
     inputs: Inputs, anchor: date, genres: Sequence[str], more_tags: Sequence[str] = ()
 ) -> AbstractContextManager[DataFrame]:
@@ -173,7 +178,7 @@ def _view_boards(
     """The boards that are ranked straight from the views."""
     week = _week_of(recent, anchor)
     month = in_segment(recent.where(Period.month(anchor).contains("day")), "category", genres)
-    all_time = top_programs_by_minutes(inputs.views(), limit=20)
+    all_time = all_time_programs(inputs)
     channel = ["channel_id", "channel_name"]
     per_genre = top_programs_by_views(month, by=["category"], channel=channel).selectExpr(
         "'top-' || category AS section",

@@ -6,6 +6,7 @@ import hashlib
 import inspect
 import json
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -19,7 +20,7 @@ from viewtally.settings import CHANNEL_PROFILE, REPORTING_SPAN, TITLE_PROFILE, P
 from viewtally.sources.filesystem import Location
 from viewtally.sources.inputs import Inputs
 from viewtally.sources.schemas import require_known
-from viewtally.workspace import output_folder, side_by_side
+from viewtally.workspace import cached, output_folder, side_by_side
 
 # A stage needs the tables of the stages before it. Its own jobs write different tables.
 STAGES: dict[str, list[list[Job]]] = {
@@ -100,7 +101,12 @@ def run_profile_reports(
             due = [job for job in jobs if _receipt(name, job) not in finished]
             side_by_side(spark, [partial(run_job, stage, job) for job in due])
 
-    side_by_side(spark, [partial(run_profile, name) for name in names])
+    shared = daily.shared_figures(inputs, daily.report_days(inputs.span, first_day, anchor))
+    with ExitStack() as held:
+        # Spark answers every job that asks for one of these from a single computation.
+        for figures in (*shared, discovery.all_time_programs(inputs)):
+            held.enter_context(cached(figures))
+        side_by_side(spark, [partial(run_profile, name) for name in names])
     return spark.read.schema(_RECEIPT).json(receipts.path)
 
 
